@@ -14,7 +14,7 @@ against the parsed value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.text import strip_whitespace
@@ -73,3 +73,33 @@ def json_object_fields(line: Column | str, keys: list[str]) -> list[Column]:
     wrapped = parse_wrapped(line)
     valid = is_json_object_line(line)
     return [F.when(valid, json_field_text(line, wrapped, k)).alias(k) for k in keys]
+
+
+def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame:
+    """Add ``_blank``, ``_valid`` and one text column per key.
+
+    Each line is stripped and parsed once, in its own projection, so the
+    per-field extraction reuses the parsed value instead of re-parsing.
+    """
+    stripped = df.withColumn("_line_text", stripped_line(line_col))
+    wrapped = stripped.withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_line_text"), F.lit(f',"{_SENTINEL}"]'))))
+    text, doc = F.col("_line_text"), F.col("_wrapped")
+    valid = F.coalesce(
+        (F.instr(text, _SENTINEL) == 0)
+        & F.try_variant_get(doc, "$[0]", "map<string,variant>").isNotNull()
+        & (F.try_variant_get(doc, "$[1]", "string") == F.lit(_SENTINEL))
+        & F.try_variant_get(doc, "$[2]", "variant").isNull(),
+        F.lit(False))
+    flagged = wrapped.withColumn("_blank", F.coalesce(text == "", F.lit(True))).withColumn("_valid", valid)
+    fields = [F.when(F.col("_valid"), _field_from(text, doc, k)).alias(k) for k in keys]
+    return flagged.select(*[F.col(c) for c in df.columns], "_blank", "_valid", *fields)
+
+
+def _field_from(text: Column, doc: Column, key: str) -> Column:
+    as_text = F.try_variant_get(doc, f"$[0].{key}", "string")
+    # A number token appears unquoted right after its key; take its literal
+    # text when it agrees with the parsed value.
+    literal = F.regexp_extract(text, rf'"{key}"\s*:\s*({_NUMBER_LITERAL})\s*[,}}]', 1)
+    agrees = (literal != "") & (literal.try_cast("double") == as_text.try_cast("double"))
+    return F.when(agrees, literal).otherwise(as_text)

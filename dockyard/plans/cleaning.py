@@ -38,6 +38,32 @@ from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 
 _KEEP = [ROW_ID, RAW, REASON]
 
+# Rows whose key is already stored are skipped, not rejected, when a load is
+# re-runnable; their reason starts with this prefix.
+SKIPPED = "skipped:stored_key"
+
+
+def is_rejected():
+    return F.col(REASON).isNotNull() & ~F.col(REASON).startswith("skipped:")
+
+
+def is_skipped():
+    return F.coalesce(F.col(REASON).startswith("skipped:"), F.lit(False))
+
+
+def _key_rule(t: DataFrame, keys: list[str], stored_keys: DataFrame | None, reason: str,
+              stored_key_action: str) -> DataFrame:
+    """Keys repeated among rows still clean reject all of them; a key already
+    stored rejects the row, or skips it when ``stored_key_action="skip"``."""
+    if stored_key_action not in ("reject", "skip"):
+        raise ValueError("stored_key_action must be 'reject' or 'skip'")
+    if stored_key_action == "skip" and stored_keys is not None:
+        t = mark_key_conflicts(t, keys, F.lit(False), stored_keys, "_dup", "_in_store")
+        t = tag(t, SKIPPED, F.col("_in_store")).drop("_dup", "_in_store")
+        stored_keys = None
+    t = mark_key_conflicts(t, keys, tagging.is_clean(), stored_keys, "_dup", "_in_store")
+    return tag(t, reason, F.col("_dup") | F.col("_in_store")).drop("_dup", "_in_store")
+
 
 def _raw(name: str):
     return F.col(f"{RAW}.{name}")
@@ -49,7 +75,7 @@ def landing_rows(tagged: DataFrame, spec: TableSpec) -> DataFrame:
         *[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
 
 
-def tag_customers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject") -> DataFrame:
     """Tag a customer delivery. ``stored`` is the landed customers table, if any."""
     t = tagging.start(raw)
     t = t.select(
@@ -75,8 +101,7 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     t = tag(t, "not_null:signup_date", F.col("signup_date").isNull())
 
     stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
-    t = mark_key_conflicts(t, ["customer_id"], tagging.is_clean(), stored_ids, "_dup", "_in_store")
-    t = tag(t, "duplicate_key:customer_id", F.col("_dup") | F.col("_in_store"))
+    t = _key_rule(t, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
     if stored is not None:
         stored_emails = stored.select(F.col("email").alias("_se")).filter(F.col("_se").isNotNull()).distinct()
         t = mark_has_parent(t, "email", stored_emails, "_se", flag="_email_stored")
@@ -84,7 +109,8 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return t.select(*_KEEP, *CUSTOMERS.column_names)
 
 
-def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
+               stored_key_action: str = "reject") -> DataFrame:
     """Tag an order delivery against ``customer_keys`` (distinct ``customer_id``)."""
     t = tagging.start(raw)
     t = t.select(
@@ -103,13 +129,13 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
     t = tag(t, "not_null:order_id", F.col("order_id").isNull())
     t = tag(t, "not_null:order_ts", F.col("order_ts").isNull())
     stored_ids = stored.select("order_id") if stored is not None else None
-    t = mark_key_conflicts(t, ["order_id"], tagging.is_clean(), stored_ids, "_dup", "_in_store")
-    t = tag(t, "duplicate_key:order_id", F.col("_dup") | F.col("_in_store"))
+    t = _key_rule(t, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
     t = t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
     return t.select(*_KEEP, *ORDERS.column_names)
 
 
-def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
+                    stored_key_action: str = "reject") -> DataFrame:
     """Tag an order-line delivery against ``order_keys`` (distinct ``order_id``)."""
     t = tagging.start(raw)
     t = t.select(
@@ -129,8 +155,7 @@ def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | N
     t = tag(t, "not_null:sku", F.col("sku").isNull())
     t = tag(t, "not_null:unit_price", F.col("unit_price").isNull())
     stored_keys = stored.select("order_id", "line_no") if stored is not None else None
-    t = mark_key_conflicts(t, ["order_id", "line_no"], tagging.is_clean(), stored_keys, "_dup", "_in_store")
-    t = tag(t, "duplicate_key:order_id,line_no", F.col("_dup") | F.col("_in_store"))
+    t = _key_rule(t, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
     return t.select(*_KEEP, *ORDER_ITEMS.column_names)
 
 
@@ -167,18 +192,19 @@ def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str) -> DataFr
 
 def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: DataFrame,
             stored_customers: DataFrame | None = None, stored_orders: DataFrame | None = None,
-            stored_order_items: DataFrame | None = None, materialize=None) -> TaggedSet:
+            stored_order_items: DataFrame | None = None, materialize=None,
+            stored_key_action: str = "reject") -> TaggedSet:
     """Tag a whole delivery set parents first, cascading rejections to children.
 
     ``materialize`` (optional) turns a tagged parent into a stored copy before
     its children read it, so each parent is computed once and lineage is cut.
     """
     keep = materialize or (lambda df, name: df)
-    customers = keep(tag_customers(raw_customers, stored_customers), "customers")
+    customers = keep(tag_customers(raw_customers, stored_customers, stored_key_action), "customers")
     orders = keep(tag_orders(raw_orders, parent_keys(customers, stored_customers, "customer_id"),
-                             stored_orders), "orders")
+                             stored_orders, stored_key_action), "orders")
     items = keep(tag_order_items(raw_order_items, parent_keys(orders, stored_orders, "order_id"),
-                                 stored_order_items), "order_items")
+                                 stored_order_items, stored_key_action), "order_items")
     return TaggedSet(customers, orders, items)
 
 
@@ -256,3 +282,73 @@ def clean_all_tables_job(spark, tables_dir: str) -> DataFrame:
     tables = {name: _read(spark, tables_dir, name) for name in roles}
     stored = {k: _read(spark, tables_dir, f"landed_{k}") for k in ("customers", "orders", "order_items")}
     return clean_all_tables(tables, roles, stored)
+
+
+def reject_records(tagged: TaggedSet) -> DataFrame:
+    """Every rejected delivery row of a set: table, first failing reason, raw row as JSON."""
+    parts = [tagging.reject_records(frame.filter(is_rejected()), name) for name, frame in tagged.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def store_rejects(spark, tagged: TaggedSet, path: str) -> DataFrame:
+    """Write the rejects of a delivery set to a Parquet table at ``path`` and return it."""
+    reject_records(tagged).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per table and reason (reasons that never occur have no row)."""
+    return rejects.groupBy("table_name", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+def store_rejects_job(spark, tables_dir: str) -> DataFrame:
+    from dockyard.session import fresh_dir
+    import os
+    return store_rejects(spark, tag_delivery_set(spark, tables_dir), os.path.join(fresh_dir(spark, "rejects"), "rejects"))
+
+
+def reject_summary_job(spark, tables_dir: str) -> DataFrame:
+    return reject_summary(reject_records(tag_delivery_set(spark, tables_dir)))
+
+
+def tag_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Tag rows with a NULL key column as ``not_null:<first such column>``."""
+    t = tagging.start(df)
+    for k in keys:
+        t = tag(t, f"not_null:{k}", F.col(k).isNull())
+    return t
+
+
+def reject_missing_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]], rejects_path: str | None = None
+                        ) -> DataFrame:
+    """Per table, rows kept and rows moved to the rejects for a NULL key.
+
+    When ``rejects_path`` is given the rejected rows are written there with
+    their reason and raw values.
+    """
+    tagged = {name: tag_missing_keys(df, keys[name]) for name, df in tables.items()}
+    if rejects_path:
+        parts = [tagging.reject_records(t, name) for name, t in tagged.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.mode("errorifexists").parquet(rejects_path)
+    counts = [t.agg(F.count(F.when(tagging.is_clean(), 1)).cast("bigint").alias("clean_rows"),
+                    F.count(F.when(~tagging.is_clean(), 1)).cast("bigint").alias("rejected_rows"))
+              .select(F.lit(name).alias("table_name"), "clean_rows", "rejected_rows") for name, t in tagged.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def reject_missing_keys_job(spark, tables_dir: str) -> DataFrame:
+    from dockyard.session import fresh_dir
+    import os
+    tables = {"customers": _read(spark, tables_dir, "raw_customers"), "orders": _read(spark, tables_dir, "raw_orders"),
+              "order_items": _read(spark, tables_dir, "raw_order_items")}
+    keys = {"customers": ["customer_id"], "orders": ["order_id"], "order_items": ["order_id", "line_no"]}
+    return reject_missing_keys(tables, keys, os.path.join(fresh_dir(spark, "missing_keys"), "rejects"))

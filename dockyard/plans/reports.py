@@ -267,3 +267,24 @@ def approx_distinct_customers_per_month_job(spark, tables_dir: str) -> DataFrame
 
 def approx_order_value_quantiles_job(spark, tables_dir: str) -> DataFrame:
     return approx_order_value_quantiles(_landed(spark, tables_dir, "orders"))
+
+
+def feed_arrival_lag_quantiles(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC arrival day: message count and approximate median and 95th
+    percentile of seconds between order time and arrival."""
+    from dockyard.functions import parse_utc_timestamp
+    from dockyard.sources.feed import parse_lines
+    parsed = parse_lines(feed.select("received_at", "line"), fields=["order_ts"])
+    messages = parsed.filter(F.col("_valid")).select(
+        "received_at", parse_utc_timestamp("order_ts").alias("_ts")).filter(F.col("_ts").isNotNull())
+    lag = (F.unix_micros("received_at") - F.unix_micros("_ts")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    return (messages.groupBy(utc_date("received_at").alias("received_date"))
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
+            .select("received_date", "messages", F.col("_q")[0].alias("lag_p50_seconds"),
+                    F.col("_q")[1].alias("lag_p95_seconds")))
+
+
+def feed_arrival_lag_quantiles_job(spark, tables_dir: str) -> DataFrame:
+    from dockyard.sources.tables import read_table
+    return feed_arrival_lag_quantiles(read_table(spark, tables_dir, "order_feed"))

@@ -1,0 +1,75 @@
+"""Idempotent sinks for micro-batches: per-batch partitions and key-merged tables."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "batch_id"
+BUCKET_COL = "bucket"
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``, replacing a
+    previous attempt of the same batch and leaving other batches alone."""
+    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COL).parquet(path))
+
+
+def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id`` (a re-run batch ignores its own rows)."""
+    df = read_if_exists(spark, path)
+    return None if df is None else df.filter(F.col(BATCH_COL) < batch_id)
+
+
+class KeyedStateTable:
+    """A table holding the current value of each key, merged batch by batch.
+
+    Rows are spread over ``buckets`` partitions by a hash of the key. Merging a
+    batch rewrites only the buckets its keys fall into, with the stored rows of
+    those buckets minus the changed keys plus the changed rows. The changed rows
+    carry each key's full new value, so replaying a batch writes the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64, staging: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+        self.staging = staging or path.rstrip("/") + "_staging"
+
+    def bucket_of(self, col: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.path)
+
+    def merge(self, changed: DataFrame) -> None:
+        changed = changed.withColumn(BUCKET_COL, self.bucket_of(self.key))
+        current = self.read()
+        if current is None:
+            merged = changed
+        else:
+            touched = changed.select(BUCKET_COL).distinct()
+            kept = (current.join(touched, BUCKET_COL, "left_semi")
+                    .join(changed.select(self.key), self.key, "left_anti"))
+            merged = kept.unionByName(changed.select(*current.columns))
+        # The merged buckets are written aside first: a table cannot be
+        # overwritten while the same job still reads it.
+        stage = os.path.join(self.staging, uuid.uuid4().hex)
+        merged.write.partitionBy(BUCKET_COL).parquet(stage)
+        (self.spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(self.path))
