@@ -21,7 +21,7 @@ from dockyard.functions import utc_date
 from dockyard.operators import tagging
 from dockyard.plans import cleaning, reports
 from dockyard.plans.specs import LANDING_TABLES, SPECS
-from dockyard.session import ensure_checkpoint_dir, fresh_dir, work_dir
+from dockyard.session import ensure_checkpoint_dir, fresh_dir, session_conf, work_dir
 
 REJECTS_TABLE = "rejects"
 METRICS_TABLE = "daily_metrics"
@@ -258,7 +258,7 @@ def refresh_daily_metrics(store: LandingStore, new_orders: DataFrame, new_items:
     changed = keep(fresh.join(current.join(touched_dates, "date", "left_semi"),
                               ["date", "orders_count", "total_revenue", "average_order_value"], "left_anti"),
                    "changed")
-    (fresh.select("orders_count", "total_revenue", "average_order_value", "date").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(store.report_name(METRICS_TABLE)))
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        (fresh.select("orders_count", "total_revenue", "average_order_value", "date").write
+         .mode("overwrite").insertInto(store.report_name(METRICS_TABLE)))
     return changed
