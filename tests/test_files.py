@@ -40,11 +40,13 @@ def test_csv_binds_by_header_name(spark, tmp_path):
 
 
 def test_spark_written_parts_round_trip(spark, tmp_path):
-    src = spark.createDataFrame([("1", 'a "q", b', "x\ny"), ("2", "", None), ("3", "NA", "plain")], "a string, b string, c string")
+    src = spark.createDataFrame([("1", 'a "q", b', "x\ny"), ("2", "", None), ("3", "NA", " padded\t")],
+                                "a string, b string, c string")
     out = os.path.join(tmp_path, "parts.csv")
-    (src.repartition(3).write.option("header", True).option("escape", '"').option("emptyValue", "").csv(out))
+    (src.repartition(3).write.option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     got = sorted(tuple(r) for r in files.csv_scan(spark, out, ["a", "b", "c"]).collect())
-    assert got == [("1", 'a "q", b', "x\ny"), ("2", None, None), ("3", "NA", "plain")]
+    assert got == [("1", 'a "q", b', "x\ny"), ("2", None, None), ("3", "NA", " padded\t")]
 
 
 def test_jsonl_scan_drops_or_fails_on_bad_lines(spark, tmp_path):
