@@ -22,18 +22,20 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_utc_timestamp(c: Column | str) -> Column:
-    """Text to a UTC instant (TimestampType), NULL when it does not parse."""
+    """Text to a UTC instant (TimestampType), NULL when it does not parse.
+
+    One regular expression checks the shape; the text is then put in the form
+    Spark's own cast reads (dashes in the date, ``T`` midnight for a bare date,
+    ``Z`` when no offset is given, so the session zone never applies) and the
+    cast checks the calendar.
+    """
     text = strip_whitespace(c)
-    day = F.regexp_replace(F.regexp_extract(text, TIMESTAMP_PATTERN, 1), "/", "-")
-    clock = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(text, TIMESTAMP_PATTERN, 3)
-    zone = F.regexp_extract(text, TIMESTAMP_PATTERN, 4)
-    canonical = F.concat(
-        day, F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        fraction,
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
+    dashed = F.translate(text, "/", "-")
+    has_clock = F.length(text) > 10
+    has_zone = text.endswith("Z") | (has_clock & F.substring(text, -6, 1).isin("+", "-"))
+    canonical = (F.when(~has_clock, F.concat(dashed, F.lit("T00:00:00Z")))
+                 .when(has_zone, dashed)
+                 .otherwise(F.concat(dashed, F.lit("Z"))))
     return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))
 
 

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockyard.operators.partitioning import spread_small_scan
+
 REASON = "_reason"
 RAW = "_raw"
 ROW_ID = "_rid"
@@ -22,8 +24,9 @@ def with_row_id(df: DataFrame) -> DataFrame:
     """Stamp each delivered row with an id, once, right over the scan.
 
     The id is only used to match a row with itself after an aggregation, so it
-    needs to be unique, not dense. Stamped over a file scan it is the same on
-    every recomputation.
+    needs to be unique, not dense. Stamped directly over a file scan it is the
+    same on every recomputation; a delivery that comes out of a shuffle should
+    be materialised first (see :func:`dockyard.plans.cleaning.tag_all`).
     """
     if ROW_ID in df.columns:
         return df
@@ -33,7 +36,10 @@ def with_row_id(df: DataFrame) -> DataFrame:
 def start(df: DataFrame) -> DataFrame:
     """Begin tagging a delivery: row id, raw copy of every column, no reason yet."""
     raw_cols = [c for c in df.columns if c != ROW_ID]
-    df = with_row_id(df)
+    # Ids are stamped over the scan itself, before any redistribution, so every
+    # branch that re-reads the delivery sees the same id on the same row.
+    if ROW_ID not in df.columns:
+        df = spread_small_scan(with_row_id(df))
     return df.select(F.col(ROW_ID), F.struct(*[F.col(c) for c in raw_cols]).alias(RAW),
                      *[F.col(c) for c in raw_cols], F.lit(None).cast("string").alias(REASON))
 

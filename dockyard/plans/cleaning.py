@@ -75,8 +75,17 @@ def landing_rows(tagged: DataFrame, spec: TableSpec) -> DataFrame:
         *[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
 
 
-def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject") -> DataFrame:
-    """Tag a customer delivery. ``stored`` is the landed customers table, if any."""
+def _no_copy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject",
+                  materialize=_no_copy) -> DataFrame:
+    """Tag a customer delivery. ``stored`` is the landed customers table, if any.
+
+    ``materialize`` (see :func:`tag_all`) stores the typed delivery once, so the
+    rule branches below read it instead of re-parsing the raw text.
+    """
     t = tagging.start(raw)
     t = t.select(
         *_KEEP,
@@ -87,7 +96,7 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
         empty_to_null(_raw("country_code")).alias("country_code"),
         empty_to_null(_raw("is_active")).alias("_is_active_text"),
     ).withColumn("is_active", parse_boolean("_is_active_text"))
-    t = t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
+    t = materialize(t.withColumn("customer_id", F.col("_customer_id").try_cast("int")), "customers_typed")
 
     order = [F.col("signup_date"), F.col("_customer_id"), F.col("full_name"),
              _raw("country_code"), _raw("is_active"), _raw("signup_date"), _raw("email")]
@@ -110,7 +119,7 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
 
 
 def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
-               stored_key_action: str = "reject") -> DataFrame:
+               stored_key_action: str = "reject", materialize=_no_copy) -> DataFrame:
     """Tag an order delivery against ``customer_keys`` (distinct ``customer_id``)."""
     t = tagging.start(raw)
     t = t.select(
@@ -122,6 +131,7 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
         parse_decimal(_raw("total_amount")).alias("total_amount"),
         _raw("currency").cast("string").alias("currency"),
     )
+    t = materialize(t, "orders_typed")
     t = tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
     keys = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
     t = mark_has_parent(t, "_customer_id", keys, "_ck", flag="_has_customer")
@@ -135,7 +145,7 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
 
 
 def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
-                    stored_key_action: str = "reject") -> DataFrame:
+                    stored_key_action: str = "reject", materialize=_no_copy) -> DataFrame:
     """Tag an order-line delivery against ``order_keys`` (distinct ``order_id``)."""
     t = tagging.start(raw)
     t = t.select(
@@ -147,6 +157,7 @@ def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | N
         F.abs(parse_decimal(_raw("unit_price"))).alias("unit_price"),
         _raw("category").cast("string").alias("category"),
     )
+    t = materialize(t, "order_items_typed")
     t = tag(t, "nonpositive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0))
     keys = order_keys.select(F.col("order_id").cast("bigint").alias("_ok"))
     t = mark_has_parent(t, "order_id", keys, "_ok", flag="_has_order")
@@ -193,18 +204,24 @@ def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str) -> DataFr
 def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: DataFrame,
             stored_customers: DataFrame | None = None, stored_orders: DataFrame | None = None,
             stored_order_items: DataFrame | None = None, materialize=None,
-            stored_key_action: str = "reject") -> TaggedSet:
+            stored_key_action: str = "reject", keep_tagged: bool = False) -> TaggedSet:
     """Tag a whole delivery set parents first, cascading rejections to children.
 
-    ``materialize`` (optional) turns a tagged parent into a stored copy before
-    its children read it, so each parent is computed once and lineage is cut.
+    ``materialize(df, name)`` (optional) stores a frame once in the shared work
+    folder and returns a scan of the copy. It is applied to each typed
+    delivery (parsing happens once and row ids become stable) and to each
+    parent's key set (a child reads a small key table instead of recomputing
+    the parent). With ``keep_tagged`` the tagged tables themselves are stored
+    too, as a load needs before it writes anything.
     """
-    keep = materialize or (lambda df, name: df)
-    customers = keep(tag_customers(raw_customers, stored_customers, stored_key_action), "customers")
-    orders = keep(tag_orders(raw_orders, parent_keys(customers, stored_customers, "customer_id"),
-                             stored_orders, stored_key_action), "orders")
-    items = keep(tag_order_items(raw_order_items, parent_keys(orders, stored_orders, "order_id"),
-                                 stored_order_items, stored_key_action), "order_items")
+    keep = materialize or _no_copy
+    keep_table = keep if keep_tagged else _no_copy
+    customers = keep_table(tag_customers(raw_customers, stored_customers, stored_key_action, keep), "customers")
+    customer_keys = keep(parent_keys(customers, stored_customers, "customer_id"), "customer_keys")
+    orders = keep_table(tag_orders(raw_orders, customer_keys, stored_orders, stored_key_action, keep), "orders")
+    order_keys = keep(parent_keys(orders, stored_orders, "order_id"), "order_keys")
+    items = keep_table(tag_order_items(raw_order_items, order_keys, stored_order_items, stored_key_action, keep),
+                       "order_items")
     return TaggedSet(customers, orders, items)
 
 
@@ -215,8 +232,15 @@ def _read(spark, tables_dir, name):
     return read_table(spark, tables_dir, name)
 
 
+def work_copies(spark):
+    """A materialiser writing under a fresh folder of the shared work folder."""
+    from dockyard.plans.landing import materializer
+    return materializer(spark, "cleaning")
+
+
 def tag_delivery_set(spark, tables_dir: str, materialize=None) -> TaggedSet:
     """Tag the three raw deliveries of a folder against its landed tables."""
+    materialize = materialize or work_copies(spark)
     return tag_all(_read(spark, tables_dir, "raw_customers"), _read(spark, tables_dir, "raw_orders"),
                    _read(spark, tables_dir, "raw_order_items"), _read(spark, tables_dir, "landed_customers"),
                    _read(spark, tables_dir, "landed_orders"), _read(spark, tables_dir, "landed_order_items"),
@@ -224,7 +248,8 @@ def tag_delivery_set(spark, tables_dir: str, materialize=None) -> TaggedSet:
 
 
 def clean_customers_job(spark, tables_dir: str) -> DataFrame:
-    tagged = tag_customers(_read(spark, tables_dir, "raw_customers"), _read(spark, tables_dir, "landed_customers"))
+    tagged = tag_customers(_read(spark, tables_dir, "raw_customers"), _read(spark, tables_dir, "landed_customers"),
+                           materialize=work_copies(spark))
     return landing_rows(tagged, CUSTOMERS)
 
 
@@ -246,7 +271,7 @@ def union_rejects_job(spark, tables_dir: str) -> DataFrame:
 
 
 def clean_all_tables(tables: dict[str, DataFrame], roles: dict[str, str],
-                     stored: dict[str, DataFrame] | None = None) -> DataFrame:
+                     stored: dict[str, DataFrame] | None = None, materialize=None) -> DataFrame:
     """Clean a delivery set and count clean and rejected rows per input table.
 
     ``roles`` maps an input table name to ``customers``, ``orders``,
@@ -256,7 +281,7 @@ def clean_all_tables(tables: dict[str, DataFrame], roles: dict[str, str],
     stored = stored or {}
     by_role = {role: name for name, role in roles.items() if role != "generic"}
     tagged = tag_all(tables[by_role["customers"]], tables[by_role["orders"]], tables[by_role["order_items"]],
-                     stored.get("customers"), stored.get("orders"), stored.get("order_items"))
+                     stored.get("customers"), stored.get("orders"), stored.get("order_items"), materialize)
     frames = {"customers": tagged.customers, "orders": tagged.orders, "order_items": tagged.order_items}
     parts = []
     for name in sorted(tables):
@@ -281,7 +306,7 @@ def clean_all_tables_job(spark, tables_dir: str) -> DataFrame:
              "marketing_contacts": "generic"}
     tables = {name: _read(spark, tables_dir, name) for name in roles}
     stored = {k: _read(spark, tables_dir, f"landed_{k}") for k in ("customers", "orders", "order_items")}
-    return clean_all_tables(tables, roles, stored)
+    return clean_all_tables(tables, roles, stored, work_copies(spark))
 
 
 def reject_records(tagged: TaggedSet) -> DataFrame:

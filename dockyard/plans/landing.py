@@ -150,7 +150,8 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     # Each tagged table is materialised before anything is appended, so every
     # check sees the stored rows as they were when the load started.
     tagged = cleaning.tag_all(raw_customers, raw_orders, raw_order_items, stored["customers"], stored["orders"],
-                              stored["order_items"], materialize=keep, stored_key_action=stored_key_action)
+                              stored["order_items"], materialize=keep, stored_key_action=stored_key_action,
+                              keep_tagged=True)
     loaded = {name: cleaning.landing_rows(frame, SPECS[name]) for name, frame in tagged.items()}
     assert_landing_constraints(loaded, store)
     rejects = reduce(lambda a, b: a.unionByName(b),

@@ -245,7 +245,7 @@ def stream_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockyard.sources.tables import read_table
     keep = materializer(spark, "feed_ingest_inputs")
     landed = read_table(spark, tables_dir, "landed_customers")
-    tagged = cleaning.tag_customers(read_table(spark, tables_dir, "raw_customers"), landed)
+    tagged = cleaning.tag_customers(read_table(spark, tables_dir, "raw_customers"), landed, materialize=keep)
     keys = keep(cleaning.parent_keys(tagged, landed, "customer_id"), "customer_keys")
     ingest = FeedIngest(spark, fresh_dir(spark, "feed_ingest"), keys, read_table(spark, tables_dir, "landed_orders"))
     ingest.start(_feed(spark, tables_dir))
