@@ -24,19 +24,31 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_utc_timestamp(c: Column | str) -> Column:
     """Text to a UTC instant (TimestampType), NULL when it does not parse.
 
-    One regular expression checks the shape; the text is then put in the form
-    Spark's own cast reads (dashes in the date, ``T`` midnight for a bare date,
-    ``Z`` when no offset is given, so the session zone never applies) and the
-    cast checks the calendar.
+    One regular expression checks the shape. The shape fixes where every field
+    sits, so the instant is computed with substrings and integer arithmetic:
+    the date is validated by a date cast, and clock, fraction and offset are
+    added as microseconds. No time-zone lookup is made per value, and the
+    session zone never applies.
     """
     text = strip_whitespace(c)
-    dashed = F.translate(text, "/", "-")
-    has_clock = F.length(text) > 10
-    has_zone = text.endswith("Z") | (has_clock & F.substring(text, -6, 1).isin("+", "-"))
-    canonical = (F.when(~has_clock, F.concat(dashed, F.lit("T00:00:00Z")))
-                 .when(has_zone, dashed)
-                 .otherwise(F.concat(dashed, F.lit("Z"))))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))
+    n = F.length(text)
+    day = F.translate(F.substring(text, 1, 10), "/", "-").try_cast("date")
+    has_clock = n > 10
+    ends_z = text.endswith("Z")
+    has_offset = has_clock & F.substring(text, -6, 1).isin("+", "-")
+    zone_len = F.when(ends_z, 1).when(has_offset, 6).otherwise(0)
+
+    def part(pos, length):
+        return F.substring(text, pos, length).cast("int")
+
+    clock = F.when(has_clock, part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2)).otherwise(0)
+    fraction_digits = F.substring(text, 21, F.greatest(n - 20 - zone_len, F.lit(0)))
+    fraction = F.when(has_clock & (F.substring(text, 20, 1) == "."),
+                      F.rpad(fraction_digits, 6, "0").cast("int")).otherwise(0)
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    offset = F.when(has_offset, sign * (part(-5, 2) * 3600 + part(-2, 2) * 60)).otherwise(0)
+    micros = ((F.unix_date(day).cast("bigint") * 86_400 + clock - offset) * 1_000_000 + fraction)
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & day.isNotNull(), F.timestamp_micros(micros))
 
 
 def utc_date(ts: Column | str) -> Column:

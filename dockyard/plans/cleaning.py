@@ -22,8 +22,6 @@ order_items
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,12 +180,33 @@ def clean_generic(df: DataFrame) -> DataFrame:
     return out
 
 
-@dataclass
 class TaggedSet:
-    """Tagged frames of one delivery set, parents first."""
-    customers: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
+    """Tagged frames of one delivery set, parents first.
+
+    Each table is built on first use, so a job that needs only the orders
+    never parses the order lines.
+    """
+
+    def __init__(self, build_customers, build_orders, build_order_items):
+        self._builders = {"customers": build_customers, "orders": build_orders, "order_items": build_order_items}
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self._get("order_items")
 
     def items(self):
         return [("customers", self.customers), ("orders", self.orders), ("order_items", self.order_items)]
@@ -216,13 +235,22 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
     """
     keep = materialize or _no_copy
     keep_table = keep if keep_tagged else _no_copy
-    customers = keep_table(tag_customers(raw_customers, stored_customers, stored_key_action, keep), "customers")
-    customer_keys = keep(parent_keys(customers, stored_customers, "customer_id"), "customer_keys")
-    orders = keep_table(tag_orders(raw_orders, customer_keys, stored_orders, stored_key_action, keep), "orders")
-    order_keys = keep(parent_keys(orders, stored_orders, "order_id"), "order_keys")
-    items = keep_table(tag_order_items(raw_order_items, order_keys, stored_order_items, stored_key_action, keep),
-                       "order_items")
-    return TaggedSet(customers, orders, items)
+    tagged: TaggedSet
+
+    def customers():
+        return keep_table(tag_customers(raw_customers, stored_customers, stored_key_action, keep), "customers")
+
+    def orders():
+        keys = keep(parent_keys(tagged.customers, stored_customers, "customer_id"), "customer_keys")
+        return keep_table(tag_orders(raw_orders, keys, stored_orders, stored_key_action, keep), "orders")
+
+    def order_items():
+        keys = keep(parent_keys(tagged.orders, stored_orders, "order_id"), "order_keys")
+        return keep_table(tag_order_items(raw_order_items, keys, stored_order_items, stored_key_action, keep),
+                          "order_items")
+
+    tagged = TaggedSet(customers, orders, order_items)
+    return tagged
 
 
 # Jobs over a folder of tables -------------------------------------------------------------
