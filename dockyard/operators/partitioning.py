@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_small_scan(df: DataFrame, minimum: int | None = None) -> DataFrame:
+def spread_small_scan(df: DataFrame, by: list[str] | None = None, minimum: int | None = None) -> DataFrame:
     """Spread a frame with fewer partitions than the cluster has cores.
 
     A delivery stored as a single row group is read by one task; the cleaning
     expressions that follow (regular expressions, JSON parsing) would then run
-    on one core. Such a frame is redistributed round-robin first. Frames that
+    on one core. Such a frame is hash-partitioned on ``by`` (all columns when
+    omitted) first: deterministic like a round-robin split, but without the
+    local sort Spark adds to make round-robin repeatable. Frames that
     already have enough splits, as large deliveries do, are returned unchanged,
     so no shuffle is added where the scan is parallel anyway. Streaming frames
     are returned unchanged.
@@ -21,4 +23,4 @@ def spread_small_scan(df: DataFrame, minimum: int | None = None) -> DataFrame:
     wanted = minimum or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted)
+    return df.repartition(wanted, *(by or df.columns))

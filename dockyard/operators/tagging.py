@@ -39,7 +39,7 @@ def start(df: DataFrame) -> DataFrame:
     # Ids are stamped over the scan itself, before any redistribution, so every
     # branch that re-reads the delivery sees the same id on the same row.
     if ROW_ID not in df.columns:
-        df = spread_small_scan(with_row_id(df))
+        df = spread_small_scan(with_row_id(df), by=[ROW_ID])
     return df.select(F.col(ROW_ID), F.struct(*[F.col(c) for c in raw_cols]).alias(RAW),
                      *[F.col(c) for c in raw_cols], F.lit(None).cast("string").alias(REASON))
 

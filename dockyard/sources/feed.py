@@ -13,12 +13,13 @@ ORDER_FIELDS = ["order_id", "customer_id", "order_ts", "status", "total_amount",
 
 def parse_lines(df: DataFrame, line_col: str = "line", fields: list[str] = ORDER_FIELDS) -> DataFrame:
     """Add ``_blank``, ``_valid`` and one text column per field (NULL unless valid)."""
-    return parse_json_lines(spread_small_scan(df), line_col, fields)
+    return parse_json_lines(spread_small_scan(df, by=[line_col]), line_col, fields)
 
 
 def malformed_lines(feed: DataFrame) -> DataFrame:
     """Non-empty lines that are not one strict JSON object, with file and line number."""
-    checked = parse_json_lines(spread_small_scan(feed.select("file_name", "line_number", "line")), "line", [])
+    lines = spread_small_scan(feed.select("file_name", "line_number", "line"), by=["file_name", "line_number"])
+    checked = parse_json_lines(lines, "line", [])
     return checked.filter(~F.col("_blank") & ~F.col("_valid")).select("file_name", "line_number", "line")
 
 

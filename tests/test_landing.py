@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from dockyard.plans import cleaning, landing, reports
+from dockyard.plans import cleaning, landing, quality, reports
 from dockyard.plans.specs import LANDING_TABLES
 from dockyard.sources.tables import read_table
 
@@ -58,8 +58,7 @@ def test_load_appends_clean_rows_and_rejects_the_rest(spark, tables_dir):
     rejects = store.table(landing.REJECTS_TABLE)
     assert rejects.count() == sum(s.rejected_rows for s in summary.values())
     audit = {r.constraint_name: r.violations for r in
-             __import__("dockyard.plans.quality", fromlist=["audit_landing"]).audit_landing(
-                 {s.name: store.table(s.name) for s in LANDING_TABLES}).collect()}
+             quality.audit_landing({s.name: store.table(s.name) for s in LANDING_TABLES}).collect()}
     assert all(v == 0 for v in audit.values()), audit
     sample = rejects.filter(F.col("table_name") == "orders").first()
     assert set(json.loads(sample.raw_json)) == {"order_id", "customer_id", "order_ts", "status",
