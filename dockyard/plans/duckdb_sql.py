@@ -489,3 +489,8 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ["raw_customers", "raw_orders", "raw_order_items", "order_feed", "marketing_contacts",
               "landed_customers", "landed_orders", "landed_order_items"])
+
+
+def delivery_pipeline_ctes() -> str:
+    """The WITH body tagging customers (cust_r2), orders (ord_r2) and lines (item_r2)."""
+    return f"{_TAGGED_CUSTOMERS}, {_TAGGED_ORDERS}, {_TAGGED_ITEMS}"

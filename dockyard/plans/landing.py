@@ -51,15 +51,25 @@ class LandingStore:
     def report_name(self, view: str) -> str:
         return f"{self.reporting}.{view}"
 
+    def path(self, namespace: str, table: str) -> str:
+        return os.path.join(self.location, f"{namespace}.db", table)
+
     def create(self) -> None:
-        """Create the namespaces and landing tables when absent; never touch existing ones."""
+        """Create the namespaces and landing tables when absent; never touch existing ones.
+
+        Tables are defined over fixed folders under ``location``, so a new
+        session (or a catalog that does not persist) finds the stored rows again
+        instead of colliding with them.
+        """
         for ns in (self.landing, self.reporting):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} "
                            f"LOCATION '{os.path.join(self.location, ns + '.db')}'")
         for spec in LANDING_TABLES:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) USING parquet")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) USING parquet "
+                           f"LOCATION '{self.path(self.landing, spec.name)}'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(REJECTS_TABLE)} "
-                       f"(table_name STRING, reason STRING, raw_json STRING) USING parquet")
+                       f"(table_name STRING, reason STRING, raw_json STRING) USING parquet "
+                       f"LOCATION '{self.path(self.landing, REJECTS_TABLE)}'")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name))
@@ -235,7 +245,8 @@ def publish_report_views(store: LandingStore) -> DataFrame:
 def write_daily_metrics(store: LandingStore) -> None:
     """Build the stored daily metrics table from the landing tables, one partition per date."""
     metrics = reports.daily_metrics(store.table("orders"), store.table("order_items"))
-    metrics.write.mode("errorifexists").partitionBy("date").saveAsTable(store.report_name(METRICS_TABLE))
+    (metrics.write.mode("errorifexists").partitionBy("date")
+     .option("path", store.path(store.reporting, METRICS_TABLE)).saveAsTable(store.report_name(METRICS_TABLE)))
 
 
 def refresh_daily_metrics(store: LandingStore, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
