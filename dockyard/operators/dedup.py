@@ -20,6 +20,22 @@ def nulls_last_key(c: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
+def group_winner_ids(df: DataFrame, group: Column | str, order: list[Column | str],
+                     flag: str = "_first") -> DataFrame:
+    """Row ids of the first row of each non-NULL ``group`` value by ``order``
+    (ascending, NULLs last, row id last), as ``(row id, flag=True)``."""
+    group = F.col(group) if isinstance(group, str) else group
+    fields = []
+    for i, c in enumerate(order):
+        null_flag, value = nulls_last_key(c)
+        fields += [null_flag.alias(f"n{i}"), value.alias(f"v{i}")]
+    fields.append(F.col(ROW_ID).alias("rid"))
+    return (df.filter(group.isNotNull())
+            .groupBy(group.alias("_group"))
+            .agg(F.min(F.struct(*fields)).alias("_w"))
+            .select(F.col("_w.rid").alias(ROW_ID), F.lit(True).alias(flag)))
+
+
 def mark_group_winner(df: DataFrame, group: Column | str, order: list[Column | str],
                       flag: str = "_first") -> DataFrame:
     """Add boolean ``flag``: true on exactly one row per non-NULL ``group`` value,
@@ -27,15 +43,7 @@ def mark_group_winner(df: DataFrame, group: Column | str, order: list[Column | s
     group value is NULL, false elsewhere."""
     df = with_row_id(df)
     group = F.col(group) if isinstance(group, str) else group
-    fields = []
-    for i, c in enumerate(order):
-        null_flag, value = nulls_last_key(c)
-        fields += [null_flag.alias(f"n{i}"), value.alias(f"v{i}")]
-    fields.append(F.col(ROW_ID).alias("rid"))
-    winners = (df.filter(group.isNotNull())
-               .groupBy(group.alias("_group"))
-               .agg(F.min(F.struct(*fields)).alias("_w"))
-               .select(F.col("_w.rid").alias(ROW_ID), F.lit(True).alias(flag)))
+    winners = group_winner_ids(df, group, order, flag)
     return (df.join(winners, ROW_ID, "left")
             .withColumn(flag, F.when(group.isNull(), F.lit(None).cast("boolean"))
                         .otherwise(F.coalesce(F.col(flag), F.lit(False)))))

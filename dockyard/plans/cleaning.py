@@ -29,7 +29,7 @@ from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email,
                                 normalize_status, parse_boolean, parse_decimal, parse_utc_date,
                                 parse_utc_timestamp, parse_whole_int)
 from dockyard.operators import tagging
-from dockyard.operators.dedup import mark_group_winner
+from dockyard.operators.dedup import group_winner_ids
 from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts
 from dockyard.operators.tagging import RAW, REASON, ROW_ID, tag
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
@@ -77,6 +77,18 @@ def _no_copy(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _narrow(t: DataFrame, *cols) -> DataFrame:
+    """The columns the rules need, with no reason yet: every rule join below
+    shuffles this narrow frame, not the delivered rows."""
+    return t.select(ROW_ID, *cols, F.lit(None).cast("string").alias(REASON))
+
+
+def _apply_decisions(t: DataFrame, decided: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach each row's reason, decided on the narrow frame, with one join on the row id."""
+    return (t.drop(REASON).join(decided.select(ROW_ID, REASON), ROW_ID, "inner")
+            .select(*_KEEP, *columns))
+
+
 def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject",
                   materialize=_no_copy) -> DataFrame:
     """Tag a customer delivery. ``stored`` is the landed customers table, if any.
@@ -98,22 +110,28 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
 
     order = [F.col("signup_date"), F.col("_customer_id"), F.col("full_name"),
              _raw("country_code"), _raw("is_active"), _raw("signup_date"), _raw("email")]
-    t = mark_group_winner(t, "email", order, flag="_first")
-    t = tag(t, "duplicate_email", F.col("email").isNotNull() & ~F.col("_first"))
-    t = tag(t, "invalid_email", ~is_valid_email("email"))
-    t = tag(t, "bad_type:country_code", F.length("country_code") != 2)
-    t = tag(t, "bad_type:is_active", F.col("_is_active_text").isNotNull() & F.col("is_active").isNull())
-    t = tag(t, "bad_type:customer_id", F.col("_customer_id").isNotNull() & F.col("customer_id").isNull())
-    t = tag(t, "not_null:customer_id", F.col("customer_id").isNull())
-    t = tag(t, "not_null:signup_date", F.col("signup_date").isNull())
+    n = _narrow(t, "email", "customer_id",
+                (~is_valid_email("email")).alias("_invalid_email"),
+                (F.length("country_code") != 2).alias("_bad_country"),
+                (F.col("_is_active_text").isNotNull() & F.col("is_active").isNull()).alias("_bad_active"),
+                (F.col("_customer_id").isNotNull() & F.col("customer_id").isNull()).alias("_bad_id"),
+                F.col("signup_date").isNull().alias("_no_signup"))
+    n = n.join(group_winner_ids(t, "email", order, flag="_first"), ROW_ID, "left")
+    n = tag(n, "duplicate_email", F.col("email").isNotNull() & F.col("_first").isNull())
+    n = tag(n, "invalid_email", F.col("_invalid_email"))
+    n = tag(n, "bad_type:country_code", F.col("_bad_country"))
+    n = tag(n, "bad_type:is_active", F.col("_bad_active"))
+    n = tag(n, "bad_type:customer_id", F.col("_bad_id"))
+    n = tag(n, "not_null:customer_id", F.col("customer_id").isNull())
+    n = tag(n, "not_null:signup_date", F.col("_no_signup"))
 
     stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
-    t = _key_rule(t, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
+    n = _key_rule(n, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
     if stored is not None:
         stored_emails = stored.select(F.col("email").alias("_se")).filter(F.col("_se").isNotNull()).distinct()
-        t = mark_has_parent(t, "email", stored_emails, "_se", flag="_email_stored")
-        t = tag(t, "duplicate_key:email", F.col("_email_stored"))
-    return t.select(*_KEEP, *CUSTOMERS.column_names)
+        n = mark_has_parent(n, "email", stored_emails, "_se", flag="_email_stored")
+        n = tag(n, "duplicate_key:email", F.col("_email_stored"))
+    return _apply_decisions(t, n, CUSTOMERS.column_names)
 
 
 def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
@@ -130,16 +148,19 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
         _raw("currency").cast("string").alias("currency"),
     )
     t = materialize(t, "orders_typed")
-    t = tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
+    n = _narrow(t, "order_id", "_customer_id",
+                (~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False))).alias("_bad_status"),
+                F.col("order_ts").isNull().alias("_no_ts"))
+    n = tag(n, "invalid_status", F.col("_bad_status"))
     keys = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
-    t = mark_has_parent(t, "_customer_id", keys, "_ck", flag="_has_customer")
-    t = tag(t, "missing_customer", ~F.col("_has_customer"))
-    t = tag(t, "not_null:order_id", F.col("order_id").isNull())
-    t = tag(t, "not_null:order_ts", F.col("order_ts").isNull())
+    n = mark_has_parent(n, "_customer_id", keys, "_ck", flag="_has_customer")
+    n = tag(n, "missing_customer", ~F.col("_has_customer"))
+    n = tag(n, "not_null:order_id", F.col("order_id").isNull())
+    n = tag(n, "not_null:order_ts", F.col("_no_ts"))
     stored_ids = stored.select("order_id") if stored is not None else None
-    t = _key_rule(t, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
+    n = _key_rule(n, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
     t = t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
-    return t.select(*_KEEP, *ORDERS.column_names)
+    return _apply_decisions(t, n, ORDERS.column_names)
 
 
 def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
@@ -156,16 +177,19 @@ def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | N
         _raw("category").cast("string").alias("category"),
     )
     t = materialize(t, "order_items_typed")
-    t = tag(t, "nonpositive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0))
+    n = _narrow(t, "order_id", "line_no",
+                (F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("_bad_quantity"),
+                F.col("sku").isNull().alias("_no_sku"), F.col("unit_price").isNull().alias("_no_price"))
+    n = tag(n, "nonpositive_quantity", F.col("_bad_quantity"))
     keys = order_keys.select(F.col("order_id").cast("bigint").alias("_ok"))
-    t = mark_has_parent(t, "order_id", keys, "_ok", flag="_has_order")
-    t = tag(t, "missing_order", ~F.col("_has_order"))
-    t = tag(t, "not_null:line_no", F.col("line_no").isNull())
-    t = tag(t, "not_null:sku", F.col("sku").isNull())
-    t = tag(t, "not_null:unit_price", F.col("unit_price").isNull())
+    n = mark_has_parent(n, "order_id", keys, "_ok", flag="_has_order")
+    n = tag(n, "missing_order", ~F.col("_has_order"))
+    n = tag(n, "not_null:line_no", F.col("line_no").isNull())
+    n = tag(n, "not_null:sku", F.col("_no_sku"))
+    n = tag(n, "not_null:unit_price", F.col("_no_price"))
     stored_keys = stored.select("order_id", "line_no") if stored is not None else None
-    t = _key_rule(t, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
-    return t.select(*_KEEP, *ORDER_ITEMS.column_names)
+    n = _key_rule(n, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
+    return _apply_decisions(t, n, ORDER_ITEMS.column_names)
 
 
 def clean_generic(df: DataFrame) -> DataFrame:

@@ -274,3 +274,24 @@ def refresh_daily_metrics(store: LandingStore, new_orders: DataFrame, new_items:
         (fresh.select("orders_count", "total_revenue", "average_order_value", "date").write
          .mode("overwrite").insertInto(store.report_name(METRICS_TABLE)))
     return changed
+
+
+# The whole batch job ---------------------------------------------------------------------
+
+@dataclass
+class PipelineResult:
+    rows_read: DataFrame
+    load: LoadResult
+
+
+def run_pipeline(spark: SparkSession, manifest: dict[str, str], store: LandingStore | None = None,
+                 stored_key_action: str = "reject") -> PipelineResult:
+    """Read a manifest (``customers``, ``orders``, ``order_items`` to paths), count
+    the rows read, clean and load them parents first, and publish the views."""
+    from dockyard.sources import files
+    from dockyard.sources.feed import ORDER_FIELDS
+    tables = files.ingest_manifest(spark, manifest, {"orders": ORDER_FIELDS})
+    store = store or LandingStore(spark)
+    load = load_deliveries(store, tables["customers"], tables["orders"], tables["order_items"],
+                           stored_key_action=stored_key_action)
+    return PipelineResult(files.rows_read(tables), load)

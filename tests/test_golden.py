@@ -131,3 +131,18 @@ def test_load_and_reports(spark, tagged, sample):
                                     publish=False)
     assert all(r.loaded_rows == 0 for r in again.summary.collect())
     assert store.table("customers").count() == 4
+
+
+def test_run_pipeline_from_manifest(spark, tmp_path):
+    paths = {"customers": os.path.join(tmp_path, "customers.csv"), "orders": os.path.join(tmp_path, "orders.jsonl"),
+             "order_items": os.path.join(tmp_path, "order_items.csv")}
+    for name, text in (("customers", CUSTOMERS_CSV), ("orders", ORDERS_JSONL), ("order_items", ITEMS_CSV)):
+        with open(paths[name], "w") as f:
+            f.write(text)
+    suffix = uuid.uuid4().hex[:8]
+    store = landing.LandingStore(spark, landing=f"landing_{suffix}", reporting=f"structured_{suffix}")
+    result = landing.run_pipeline(spark, paths, store)
+    assert {r.table_name: r.rows_read for r in result.rows_read.collect()} == \
+        {"customers": 6, "orders": 10, "order_items": 12}
+    assert {r.table_name: r.loaded_rows for r in result.load.summary.collect()} == \
+        {"customers": 4, "orders": 7, "order_items": 8}
