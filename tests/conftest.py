@@ -22,6 +22,14 @@ def data_root() -> str:
     return _data_root()
 
 
+def tables_folder(root: str, name: str) -> str:
+    """A test-data folder under ``root``; the test is skipped when it is absent."""
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="dockyard-tests-")

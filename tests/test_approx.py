@@ -12,11 +12,12 @@ from dockyard.functions import parse_utc_timestamp, utc_date, utc_month
 from dockyard.plans import reports
 from dockyard.sources.feed import parse_lines
 from dockyard.sources.tables import read_table
+from tests.conftest import tables_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables_dir(request, data_root):
-    return os.path.join(data_root, request.param)
+    return tables_folder(data_root, request.param)
 
 
 def _within_rank(values, reported, q):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockyard.operators import tagging
 from dockyard.plans import cleaning, quality, reports
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tests.conftest import tables_folder
 
 D = decimal.Decimal
 CUSTOMER_SCHEMA = ("customer_id bigint, email string, full_name string, signup_date string, "
@@ -122,8 +123,8 @@ def test_top_k_ties_broken_by_key(spark):
 
 
 def test_results_do_not_depend_on_row_order_or_partitioning(spark, data_root):
+    folder = tables_folder(data_root, "odd")
     import os
-    folder = os.path.join(data_root, "odd")
     raw = spark.read.parquet(os.path.join(folder, "raw_customers.parquet"))
     stored = spark.read.parquet(os.path.join(folder, "landed_customers.parquet"))
     once = sorted(map(tuple, cleaning.landing_rows(cleaning.tag_customers(raw, stored), CUSTOMERS).collect()), key=repr)

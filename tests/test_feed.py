@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dockyard.functions import ALLOWED_STATUSES
+from tests.conftest import tables_folder
 from dockyard.plans import cleaning
 from dockyard.sources.feed import ORDER_FIELDS, malformed_lines, parse_lines
 from dockyard.sources.tables import read_table
@@ -37,7 +38,7 @@ def _text(v):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables_dir(request, data_root):
-    return os.path.join(data_root, request.param)
+    return tables_folder(data_root, request.param)
 
 
 def test_malformed_lines_match_python_json(spark, tables_dir):

@@ -118,7 +118,7 @@ def test_strict_json_lines(spark):
 
 
 def test_duckdb_statements_agree_with_spark_on_edge_cases(spark, tmp_path):
-    """The DuckDB fragments used by the reference statements parse like the Spark expressions."""
+    """The DuckDB fragments used by the comparison statements parse like the Spark expressions."""
     values = list(TIMESTAMP_CASES) + [c[0] for c in NUMBER_CASES] + [" Complete ", " x "]
     pdf = _one_column(spark, values)
     spark_rows = pdf.select("s", F.unix_micros(parse_utc_timestamp("s")).alias("t"), parse_whole_int("s").alias("q"),

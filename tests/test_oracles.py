@@ -13,6 +13,7 @@ import pytest
 from dockyard.plans import cleaning, fields, quality, reports
 from dockyard.plans import duckdb_sql as S
 from tests.compare import assert_same_rows
+from tests.conftest import tables_folder
 
 CASES = {
     "normalize_email": (fields.normalize_email_job, S.NORMALIZED_EMAILS_SQL),
@@ -72,8 +73,6 @@ ORDERED = {"top_10_skus", "top_10_customers_lifetime_spend", "duplicate_customer
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_statement(spark, data_root, folder, name):
-    tables_dir = os.path.join(data_root, folder)
-    if not os.path.isdir(tables_dir):
-        pytest.skip(f"{tables_dir} is absent")
+    tables_dir = tables_folder(data_root, folder)
     job, statement = CASES[name]
     assert_same_rows(job(spark, tables_dir), tables_dir, statement, ordered=name in ORDERED)
