@@ -154,10 +154,10 @@ def latest_state_columns() -> list:
 class CurrentOrderState:
     """Current state of each order from the feed, merged into a table by order id."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 1_000_000):
         self.spark = spark
         self.root = root
-        self.table = KeyedStateTable(spark, os.path.join(root, "state"), "order_id", buckets)
+        self.table = KeyedStateTable(spark, os.path.join(root, "state"), "order_id", bucket_width)
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         return _per_order(feed, F.max, ["customer_id", "order_ts", "status", "total_amount", "currency"])
@@ -193,10 +193,10 @@ class DailyOrderCounts:
 
     ALLOWANCE_DAYS = 2
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 1_000_000):
         self.spark = spark
         self.root = root
-        self.table = KeyedStateTable(spark, os.path.join(root, "first_messages"), "order_id", buckets)
+        self.table = KeyedStateTable(spark, os.path.join(root, "first_messages"), "order_id", bucket_width)
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         return _per_order(feed, F.min, ["order_ts", "total_amount"])

@@ -38,21 +38,24 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 class KeyedStateTable:
     """A table holding the current value of each key, merged batch by batch.
 
-    Rows are spread over ``buckets`` partitions by a hash of the key. Merging a
-    batch rewrites only the buckets its keys fall into, with the stored rows of
-    those buckets minus the changed keys plus the changed rows. The changed rows
-    carry each key's full new value, so replaying a batch writes the same table.
+    Rows are partitioned into buckets of ``bucket_width`` consecutive key
+    values. Keys grow in new ranges and feed messages are mostly about recent
+    orders, so a batch touches few buckets; merging it rewrites only those, with
+    their stored rows minus the changed keys plus the changed rows. The changed
+    rows carry each key's full new value, so replaying a batch writes the same
+    table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64, staging: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str, bucket_width: int = 1_000_000,
+                 staging: str | None = None):
         self.spark = spark
         self.path = path
         self.key = key
-        self.buckets = buckets
+        self.bucket_width = bucket_width
         self.staging = staging or path.rstrip("/") + "_staging"
 
     def bucket_of(self, col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+        return F.floor(F.col(col) / F.lit(self.bucket_width)).cast("bigint")
 
     def read(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.path)

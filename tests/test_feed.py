@@ -81,7 +81,7 @@ def test_current_order_state_matches_brute_force(spark, tables_dir):
                 latest[m.order_id] = m
     want = {k: (v.customer_id, v.order_ts, v.status, v.total_amount, v.currency, v.received_at, counts[k])
             for k, v in latest.items()}
-    state = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), buckets=4)
+    state = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), bucket_width=50)
     state.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     got = {r.order_id: (r.customer_id, r.order_ts, r.status, r.total_amount, r.currency, r.last_received_at,
                         r.messages) for r in state.current().collect()}
@@ -102,7 +102,7 @@ def _split_feed(spark, tables_dir, parts: int) -> str:
 def test_state_survives_restart_between_batches(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     parts = _split_feed(spark, tables_dir, 3)
-    single = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), buckets=4)
+    single = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), bucket_width=50)
     single.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     want = sorted(map(tuple, single.current().collect()))
 
@@ -112,8 +112,8 @@ def test_state_survives_restart_between_batches(spark, data_root):
     for p in range(1, 4):
         spark.read.parquet(os.path.join(parts, f"in_{p}")).write.parquet(os.path.join(landing_dir, f"part={p}"))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-        streams.CurrentOrderState(spark, root, buckets=4).start(stream)
-    got = sorted(map(tuple, streams.CurrentOrderState(spark, root, buckets=4).current().collect()))
+        streams.CurrentOrderState(spark, root, bucket_width=50).start(stream)
+    got = sorted(map(tuple, streams.CurrentOrderState(spark, root, bucket_width=50).current().collect()))
     assert got == want
 
 
@@ -136,7 +136,7 @@ def test_daily_order_counts_match_brute_force(spark, tables_dir):
             c[2] += m.total_amount or 0
         else:
             c[1] += 1
-    job = streams.DailyOrderCounts(spark, tempfile.mkdtemp(prefix="daily-"), buckets=4)
+    job = streams.DailyOrderCounts(spark, tempfile.mkdtemp(prefix="daily-"), bucket_width=50)
     job.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     got = {r.order_date: [r.orders_count, r.late_orders, r.amount] for r in job.counts().collect()}
     assert got == want
