@@ -6,7 +6,6 @@ that allows them.
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
