@@ -494,3 +494,11 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
 def delivery_pipeline_ctes() -> str:
     """The WITH body tagging customers (cust_r2), orders (ord_r2) and lines (item_r2)."""
     return f"{_TAGGED_CUSTOMERS}, {_TAGGED_ORDERS}, {_TAGGED_ITEMS}"
+
+
+HOT_KEY_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, "
+    f"count(*) AS rows, count(*) / (SELECT count(*) FROM {t}) AS share FROM {t} GROUP BY {c} "
+    f"ORDER BY rows DESC, key_value NULLS FIRST LIMIT 5)"
+    for t, c in [("raw_customers", "email"), ("raw_orders", "customer_id"), ("raw_order_items", "order_id"),
+                 ("raw_order_items", "sku")])

@@ -276,3 +276,24 @@ def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["raw_customers", "raw_orders", "raw_order_items", "order_feed", "marketing_contacts",
              "landed_customers", "landed_orders", "landed_order_items"]
     return row_counts({t: read_table(spark, tables_dir, t) for t in names})
+
+
+HOT_KEY_COLUMNS = [("raw_customers", "email"), ("raw_orders", "customer_id"), ("raw_order_items", "order_id"),
+                   ("raw_order_items", "sku")]
+
+
+def hot_keys(df: DataFrame, column: str, table_name: str, k: int = 5) -> DataFrame:
+    """The k values of ``column`` on the most rows (NULL counts as a value), with
+    their share of the table, ties by value; the groups a join or aggregation on
+    this key would put into one task."""
+    counts = df.groupBy(F.col(column).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    top = counts.orderBy(F.col("rows").desc(), F.col("key_value").asc_nulls_first()).limit(k)
+    return top.select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "key_value",
+        F.col("rows").cast("bigint").alias("rows"), (F.col("rows") / total).alias("share"))
+
+
+def hot_key_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = [hot_keys(read_table(spark, tables_dir, t), c, t) for t, c in HOT_KEY_COLUMNS]
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -64,6 +64,7 @@ CASES = {
     "raw_column_profile": (quality.raw_column_profile_job, S.RAW_COLUMN_PROFILE_SQL),
     "duplicate_delivery_rows": (quality.duplicate_delivery_rows_job, S.REPEATED_DELIVERY_ROWS_SQL),
     "table_row_counts": (quality.table_row_counts_job, S.TABLE_ROW_COUNTS_SQL),
+    "hot_key_profile": (quality.hot_key_profile_job, S.HOT_KEY_PROFILE_SQL),
 }
 
 ORDERED = {"top_10_skus", "top_10_customers_lifetime_spend", "duplicate_customers_by_email"}
