@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are designed around. Adaptive execution re-plans
 # joins at run time (broadcasting a side only once its measured size is under
@@ -36,19 +36,15 @@ def build_session(master: str = "local[*]", app_name: str = "dockyard",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and job tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must
-    be on shared storage). Only a local-mode session without that setting gets
-    a private temporary folder, created once per session.
+    This is the location named by ``spark.checkpoint.dir``, scheme included; on
+    a cluster it must be storage that every executor reaches. Only a local-mode
+    session without that setting gets a private temporary folder, created once
+    per session.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running dockyard jobs")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_WORK_DIRS:
@@ -79,8 +75,17 @@ def session_conf(spark: SparkSession, key: str, value: str):
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the work folder for one run of a job."""
-    path = os.path.join(work_dir(spark), purpose, uuid.uuid4().hex)
-    if not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique location under the work folder for one run of a job.
+
+    Only the name is made here; whoever writes to it creates the folder through
+    Spark, so any storage that Spark reaches will do.
+    """
+    return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a Parquet table in the work folder: computed once, cut off from
+    its lineage, and readable again after an executor is lost."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
