@@ -208,7 +208,7 @@ def _merged(runs: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def documents_with_index_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def documents_with_test_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many of its words come from benchmark items, and from which."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = mark_passages(spark, docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
