@@ -100,3 +100,25 @@ def group_starts(sorted_keys: np.ndarray) -> np.ndarray:
     if not len(sorted_keys):
         return np.zeros(0, dtype=np.int64)
     return np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str, least: int = 0) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no run of equal keys is torn apart.
+
+    Pieces have at least ``least`` rows, except the last.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        changed = held and held[-1].column(key)[-1].as_py() != keys[0]
+        if changed or cut:
+            ready = [*held, batch.slice(0, cut)] if cut else held
+            if sum(x.num_rows for x in ready) >= least:
+                yield pa.Table.from_batches(ready)
+                held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
