@@ -34,8 +34,8 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     folder, so passes don't pile up in the lineage; the number of passes grows
     with the logarithm of the longest chain of links.
     """
-    links = (edges.select(F.greatest(a, b).cast("bigint").alias("src"), F.least(a, b).cast("bigint").alias("dst"))
-             .filter(F.col("src") > F.col("dst")).distinct())
+    links = write_and_read(edges.select(F.greatest(a, b).cast("bigint").alias("src"), F.least(a, b).cast("bigint").alias("dst"))
+                           .filter(F.col("src") > F.col("dst")).distinct(), "components")
     mark = None
     while True:
         links = write_and_read(_attach(_attach(links, up=True), up=False), "components")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockyard.llm.slabs import mix64
+from dockyard.session import write_and_read
 
 SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BITS = 1 << 20
@@ -156,8 +157,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", te
     empty result.
     """
     suspects = _suspects(spark, docs, doc_id, text, min_chars, filter_bits)
-    shared = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
-              .filter(F.col("n") >= min_docs).select("key", "keeper"))
+    # Stored, so the join below can split a line that very many documents share.
+    shared = write_and_read(suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+                            .filter(F.col("n") >= min_docs).select("key", "keeper"), "shared_lines")
     dropped = (suspects.join(shared, "key").filter(~F.coalesce(F.col("id") == F.col("keeper"), F.col("keeper").isNull()))
                .groupBy(F.col("id").alias("_line_owner")).agg(F.collect_set("key").alias("_shared_line_keys")))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
