@@ -8,7 +8,6 @@ by their full text, counted exactly, and dropped from all documents but one.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,12 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockyard.llm.slabs import mix64
+from dockyard.llm.seen_twice import maybe_in, seen_twice
 from dockyard.session import write_and_read
 
 SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BITS = 1 << 20
-FLUSH_KEYS = 4_000_000
 
 
 def line_key(line: bytes) -> bytes:
@@ -43,83 +40,12 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(found, categorize=False) if keys else np.zeros(0, np.uint64)
 
 
-def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two filter positions for each hash."""
-    return np.stack([hashes % np.uint64(bits), mix64(hashes) % np.uint64(bits)], axis=1).astype(np.int64)
-
-
-def _partial_filters(min_chars: int, bits: int):
-    """Per task: the filters of its own documents, in compressed slices."""
-
-    def rows(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        seen, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        once, twice = np.unique(_places(seen, bits)), np.unique(_places(seen[counts > 1], bits))
-        packed = []
-        for k in range(max(1, bits // SLICE_BITS)):
-            own = []
-            for found in (once, twice):
-                lo, hi = np.searchsorted(found, [k * SLICE_BITS, (k + 1) * SLICE_BITS])
-                slice_ = np.zeros(min(bits, SLICE_BITS), dtype=bool)
-                slice_[found[lo:hi] - k * SLICE_BITS] = True
-                own.append(zlib.compress(np.packbits(slice_).tobytes(), 1) if hi > lo else b"")
-            if own[0]:
-                packed.append((k, *own))
-        if packed:
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in packed], pa.int32()),
-                                              *(pa.array([x[i] for x in packed], pa.binary()) for i in (1, 2))],
-                                             ["slice", "once", "twice"])
-
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held = [], 0
-        for batch in batches:
-            hashes.append(_hashes([key for text in batch.column(0) for key in long_keys(text.as_py(), min_chars)]))
-            held += len(hashes[-1])
-            if held >= FLUSH_KEYS:
-                yield from rows(hashes)
-                hashes, held = [], 0
-        if held:
-            yield from rows(hashes)
-
-    return build
-
-
-def _merge_filters(bits: int):
-    """Fold partial filters one by one; what two of them share was seen twice."""
-    empty = bytes(min(bits, SLICE_BITS) // 8)
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, list[np.ndarray]] = {}
+def _suspects(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, min_chars: int, bits: int) -> DataFrame:
+    def line_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for row in batch.to_pylist():
-                once, twice = (np.frombuffer(zlib.decompress(row[x]) if row[x] else empty, np.uint8)
-                               for x in ("once", "twice"))
-                if row["slice"] in seen:
-                    had = seen[row["slice"]]
-                    had[1] |= twice | (had[0] & once)
-                    had[0] |= once
-                else:
-                    seen[row["slice"]] = [once.copy(), twice.copy()]
-        for k, (_, twice) in seen.items():
-            if twice.any():
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([twice.tobytes()], pa.binary())],
-                                                 ["slice", "twice"])
-
-    return merge
-
-
-def repeated_line_filter(docs: DataFrame, text: str, min_chars: int, bits: int) -> np.ndarray:
-    """Packed bits of the filter of line keys that two or more documents may share."""
-    parts = docs.select(text).mapInArrow(_partial_filters(min_chars, bits), "slice int, once binary, twice binary")
-    merged = parts.repartition("slice").mapInArrow(_merge_filters(bits), "slice int, twice binary")
-    out = np.zeros(bits // 8, dtype=np.uint8)
-    size = min(bits, SLICE_BITS) // 8
-    for row in merged.toLocalIterator():
-        out[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["twice"], np.uint8)
-    return out
+            yield _hashes([key for text in batch.column(0) for key in long_keys(text.as_py(), min_chars)])
 
-
-def _suspects(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, min_chars: int, bits: int) -> DataFrame:
-    known = spark.sparkContext.broadcast(repeated_line_filter(docs, text, min_chars, bits))
+    known = spark.sparkContext.broadcast(seen_twice(docs.select(text), line_hashes, bits))
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,8 +54,7 @@ def _suspects(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, min_
                 own = long_keys(value.as_py(), min_chars)
                 keys.extend(own)
                 rows.extend([i] * len(own))
-            at = _places(_hashes(keys), bits)
-            hit = np.flatnonzero(((known.value[at >> 3] >> (7 - (at & 7))) & 1).all(axis=1))
+            hit = np.flatnonzero(maybe_in(known.value, _hashes(keys)))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([rows[i] for i in hit], pa.int64())),
                                               pa.array([keys[i].decode() for i in hit], pa.string())], ["id", "key"])
 

@@ -127,7 +127,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     # before the page, so the wide rows are shuffled once.
     both = rows.withColumn("first", F.lit(None).cast("bigint")).unionByName(
         revisits.withColumns({"url": F.lit(None).cast("string"), "payload": F.lit(None).cast("string")}))
-    spread = (both.withColumn("shard", shard("id")).repartition(max(1, len(borders.value) + 1), "shard")
+    spread = (both.withColumn("shard", shard("id")).repartitionById(len(borders.value) + 1, "shard")
               .sortWithinPartitions("shard", F.col("id").asc_nulls_first(), F.col("payload").isNotNull(), "digest", "url")
               .select("shard", "id", "url", "payload", "digest", "first"))
 
