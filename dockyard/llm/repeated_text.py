@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockyard.llm.seen_twice import maybe_in, seen_twice
-from dockyard.llm.slabs import flat_bytes, slabs, span_hashes, whole_runs
+from dockyard.llm.slabs import flat_bytes, mix64, rolling_hashes, slabs, whole_runs
 
 GRAM = 32
 STEP = 16
@@ -38,7 +38,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return none, none, none, none.astype(np.uint64)
     at = np.arange(len(data) - GRAM + 1)
-    hashes = span_hashes(data, at, at + GRAM)
+    hashes = rolling_hashes(data, GRAM)
     low = np.uint64((1 << len(data).bit_length()) - 1)
     least = (hashes & ~low) | at.astype(np.uint64)
     window, reach = length - GRAM + 1, 1
@@ -74,29 +74,46 @@ def repeats(body: np.ndarray, begin: np.ndarray, many: np.ndarray, anchor: np.nd
     row = np.repeat(np.arange(len(many)), many)
     step = np.arange(upto[-1]) - upto[row]
     # Samples lie STEP bytes apart, counted from the anchor.
-    ahead = (anchor[row] - step) % STEP
-    sample = begin[row] + step + ahead
-    owner = np.zeros(len(row), dtype=np.int64)
-    known, which = np.unique(sample, return_inverse=True)
+    lead = anchor % STEP
+    count = np.maximum(0, many - 1 - lead + STEP - 1) // STEP + 1
+    numbers = np.concatenate([[0], np.cumsum(count)])
+    place = np.arange(numbers[-1]) - np.repeat(numbers[:-1], count)
+    sample = np.repeat(begin + lead, count) + place * STEP
     spans = np.lib.stride_tricks.sliding_window_view(np.append(body, np.zeros(length, np.uint8)), length - STEP)
-    rank = np.unique(np.ascontiguousarray(spans[known]).view(f"V{length - STEP}").ravel(), return_inverse=True)[1][which]
+    ranks = np.unique(np.ascontiguousarray(spans[sample]).view(f"V{length - STEP}").ravel(), return_inverse=True)[1]
+    ahead = (anchor[row] - step) % STEP
+    rank = ranks[numbers[row] + (step + ahead - lead[row]) // STEP]
     # The bytes before the sample and those after its span: STEP in all.
     rest = np.arange(STEP)[None, :]
     rest = body[(begin[row] + step)[:, None] + rest + (rest >= ahead[:, None]) * (length - STEP)]
     words = np.ascontiguousarray(rest).view(np.uint64)
-    head = rank * STEP + ahead
-    order = np.lexsort((words[:, 1], words[:, 0], head))
+    columns = ((rank * STEP + ahead).astype(np.uint64), words[:, 0], words[:, 1])
+    # One sort by all three; equal neighbours are then compared exactly.
+    order = np.argsort(mix64(columns[0] + mix64(columns[1] + mix64(columns[2]))), kind="stable")
     same = np.ones(len(order), dtype=bool)
     same[:1] = False
-    for column in (head, words[:, 0], words[:, 1]):
-        same[1:] &= column[order][1:] == column[order][:-1]
+    for column in columns:
+        column = column[order]
+        same[1:] &= column[1:] == column[:-1]
     leader = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    owner = np.zeros(len(row), dtype=np.int64)
     owner[order] = order[leader]
     return owner
 
 
-def _sorted_out(rows: dict[str, np.ndarray], bodies: pa.Array, length: int, keep: bool) -> Iterator[pa.RecordBatch]:
+def _several(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    _, at, count = np.unique(keys, return_inverse=True, return_counts=True)
+    return count[at] > 1
+
+
+def _sorted_out(table: pa.Table, length: int, keep: bool) -> Iterator[pa.RecordBatch]:
     """Cut what has an earlier copy among these rows; with ``keep``, pass on rows that still have first copies."""
+    if not table.num_rows:
+        return
+    table = table.combine_chunks()
+    rows = {k: table.column(k).to_numpy() for k in ("key", "id", "sign", "start", "anchor")}
+    bodies = table.column("body").combine_chunks()
     order = np.lexsort((rows["start"], rows["sign"], rows["id"]))
     rows, bodies = {k: v[order] for k, v in rows.items()}, bodies.take(pa.array(order))
     body, begin = flat_bytes(bodies.cast(pa.large_binary()).view(pa.large_string()))
@@ -115,7 +132,9 @@ def _sorted_out(rows: dict[str, np.ndarray], bodies: pa.Array, length: int, keep
     if len(starts):
         runs = np.add.reduceat(apart.astype(np.int64), starts)
         own = row[starts]
-        yield _found(rows["key"][own], rows["id"][own], rows["sign"][own], rows["start"][own] + step[starts], np.zeros(len(own), np.int32),
+        # Results need no partner any more, so they spread over all tasks.
+        spread = mix64(rows["id"][own] ^ rows["start"][own]).view(np.int64)
+        yield _found(spread, rows["id"][own], rows["sign"][own], rows["start"][own] + step[starts], np.zeros(len(own), np.int32),
                      pa.nulls(len(own), pa.binary()), runs + length - 1)
     if keep:
         left = np.flatnonzero(np.bincount(row, ~apart, len(many)) > 0)
@@ -130,9 +149,10 @@ def _candidates(known, length: int):
     """Per task: strings around repeated anchors, after sorting out copies within the task."""
 
     def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held).combine_chunks()
-        yield from _sorted_out({k: table.column(k).to_numpy() for k in ("key", "id", "sign", "start", "anchor")},
-                               table.column("body").combine_chunks(), length, keep=True)
+        table = pa.Table.from_batches(held)
+        several = _several(table.column("key").to_numpy())
+        yield from table.filter(pa.array(~several)).to_batches()
+        yield from _sorted_out(table.filter(pa.array(several)), length, keep=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -161,15 +181,9 @@ def _compare(length: int):
         for table in whole_runs(batches, "key", ROWS):
             cut = table.column("cut").to_numpy()
             if (cut > 0).any():
-                yield from (x for x in table.filter(pa.array(cut > 0)).combine_chunks().to_batches())
-            keys = table.column("key").to_numpy()
-            open_ = cut == 0
-            _, at, count = np.unique(keys[open_], return_inverse=True, return_counts=True)
-            several = np.flatnonzero(open_)[count[at] > 1]
-            if len(several):
-                rows = table.take(pa.array(several)).combine_chunks()
-                yield from _sorted_out({k: rows.column(k).to_numpy() for k in ("key", "id", "sign", "start", "anchor")},
-                                       rows.column("body").combine_chunks(), length, keep=False)
+                yield from table.filter(pa.array(cut > 0)).to_batches()
+            table = table.filter(pa.array(cut == 0))
+            yield from _sorted_out(table.filter(pa.array(_several(table.column("key").to_numpy()))), length, keep=False)
 
     return run
 

@@ -95,11 +95,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def group_starts(sorted_keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    if not len(sorted_keys):
-        return np.zeros(0, dtype=np.int64)
-    return np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` consecutive bytes."""
+    up, down = _powers(1 << max(21, int(len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_KEYS[data] * up[:len(data)], out=sums[1:])
+    out = sums[width:] - sums[:-width]
+    out *= down[:len(out)]
+    return mix64(out)
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str, least: int = 0) -> Iterator[pa.Table]:
