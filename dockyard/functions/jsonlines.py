@@ -2,104 +2,54 @@
 
 A line is valid when, after stripping surrounding whitespace, it is exactly one
 JSON object in strict JSON: double-quoted keys and strings, no NaN, no leading
-zeros, no trailing comma and nothing after the closing brace.
+zeros, no trailing comma and nothing after the closing brace. If a key is
+repeated, its last value counts.
 
-Spark's JSON parsers stop after the first complete value and ignore what
-follows, so the line is parsed inside a two-element array whose second element
-is a sentinel string. Only a line that is one complete value followed by
-nothing yields exactly ``[object, sentinel]``. Number values are taken from the
-line's own text so that ``1.50`` stays ``1.50``; the text is cross-checked
-against the parsed value.
+Spark's JSON parser stops after the first complete value and ignores what
+follows. So the line is parsed as the first of two array elements; the second
+holds a digest of the line, which no line can contain. Only a line that is one
+complete object followed by nothing yields exactly these two elements.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.text import strip_whitespace
 
-_SENTINEL = "dockyard:end-of-line"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_END = "digest of the line"
 _NUMBER_LITERAL = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def stripped_line(line: Column | str) -> Column:
-    return strip_whitespace(line)
-
-
-def is_blank_line(line: Column | str) -> Column:
-    """True for NULL, empty and whitespace-only lines."""
-    return F.coalesce(stripped_line(line) == "", F.lit(True))
-
-
-def parse_wrapped(line: Column | str) -> Column:
-    """Variant of ``[line, sentinel]``; NULL when that text is not valid JSON."""
-    text = stripped_line(line)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
-
-
-def is_json_object_line(line: Column | str) -> Column:
-    """True when the line is exactly one strict JSON object."""
-    text = stripped_line(line)
-    wrapped = parse_wrapped(line)
-    return F.coalesce(
-        (F.instr(text, _SENTINEL) == 0)
-        & F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
-        F.lit(False))
-
-
-def json_field_text(line: Column | str, wrapped: Column, key: str) -> Column:
-    """Text of one top-level field: string content, number literal as written,
-    nested values as JSON text; JSON null and absent keys give NULL."""
-    value = F.try_variant_get(wrapped, f"$[0].{key}", "variant")
-    as_text = F.try_variant_get(wrapped, f"$[0].{key}", "string")
-    kind = F.schema_of_variant(value)
-    is_number = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    literal = F.regexp_extract(stripped_line(line),
-                               rf'"{key}"\s*:\s*({_NUMBER_LITERAL})\s*[,}}]', 1)
-    literal_matches = (literal != "") & (
-        literal.try_cast("double") == F.try_variant_get(wrapped, f"$[0].{key}", "double"))
-    return F.when(is_number & literal_matches, literal).otherwise(as_text)
-
-
-def json_object_fields(line: Column | str, keys: list[str]) -> list[Column]:
-    """One text column per key for valid object lines (NULL for other lines)."""
-    wrapped = parse_wrapped(line)
-    valid = is_json_object_line(line)
-    return [F.when(valid, json_field_text(line, wrapped, k)).alias(k) for k in keys]
-
-
 def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame:
-    """Add ``_blank``, ``_valid`` and one text column per key.
+    """Add ``_blank``, ``_valid`` and one text column per top-level key.
 
-    Each line is stripped and parsed once, in its own projection, so the
-    per-field extraction reuses the parsed value instead of re-parsing.
+    A JSON string gives its content, a number its text as written, a nested
+    value its JSON text; JSON null and absent keys give NULL. Columns of lines
+    that are not valid are NULL. Each line is parsed once.
     """
-    stripped = df.withColumn("_line_text", stripped_line(line_col))
-    wrapped = stripped.withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_line_text"), F.lit(f',"{_SENTINEL}"]'))))
-    text, doc = F.col("_line_text"), F.col("_wrapped")
-    valid = F.coalesce(
-        (F.instr(text, _SENTINEL) == 0)
-        & F.try_variant_get(doc, "$[0]", "map<string,variant>").isNotNull()
-        & (F.try_variant_get(doc, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.try_variant_get(doc, "$[2]", "variant").isNull(),
-        F.lit(False))
-    flagged = wrapped.withColumn("_blank", F.coalesce(text == "", F.lit(True))).withColumn("_valid", valid)
-    fields = [F.when(F.col("_valid"), _field_from(text, doc, k)).alias(k) for k in keys]
-    return flagged.select(*[F.col(c) for c in df.columns], "_blank", "_valid", *fields)
-
-
-def _field_from(text: Column, doc: Column, key: str) -> Column:
-    as_text = F.try_variant_get(doc, f"$[0].{key}", "string")
-    # A number token appears unquoted right after its key; take its literal
-    # text when it agrees with the parsed value.
-    literal = F.regexp_extract(text, rf'"{key}"\s*:\s*({_NUMBER_LITERAL})\s*[,}}]', 1)
-    agrees = (literal != "") & (literal.try_cast("double") == as_text.try_cast("double"))
-    return F.when(agrees, literal).otherwise(as_text)
+    text, digest = F.col("_line_text"), F.md5("_line_text")
+    fields = "".join(f", `{k}`: variant" for k in keys)
+    parsed = (df.withColumn("_line_text", strip_whitespace(line_col))
+              .withColumn("_parsed", F.from_json(
+                  F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]')),
+                  f"array<struct<`{_END}`: string{fields}>>", _STRICT)))
+    first, second = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
+    valid = F.coalesce((F.size("_parsed") == 2) & first.isNotNull() & (second[_END] == digest), F.lit(False))
+    flagged = parsed.withColumn("_blank", F.coalesce(text == "", F.lit(True))).withColumn("_valid", valid)
+    columns = [F.when(F.col("_valid"), _field_text(text, first[k], k)).alias(k) for k in keys]
+    return flagged.select(*[F.col(c) for c in df.columns], "_blank", "_valid", *columns)
+
+
+def _field_text(line: Column, value: Column, key: str) -> Column:
+    as_text = F.try_variant_get(value, "$", "string")
+    is_number = F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.lit(False))
+    # The parser drops trailing zeros of numbers, so the spelling comes from the
+    # line: that of the last number after such a key with exactly this value.
+    spelled = F.regexp_extract_all(line, F.lit(rf'"{re.escape(key)}"\s*:\s*({_NUMBER_LITERAL})\s*[,}}]'), 1)
+    exact = F.filter(spelled, lambda x: x.try_cast("decimal(38,10)") == as_text.try_cast("decimal(38,10)"))
+    return F.when(is_number, F.coalesce(F.try_element_at(exact, F.lit(-1)), as_text)).otherwise(as_text)

@@ -36,19 +36,6 @@ def group_winner_ids(df: DataFrame, group: Column | str, order: list[Column | st
             .select(F.col("_w.rid").alias(ROW_ID), F.lit(True).alias(flag)))
 
 
-def mark_group_winner(df: DataFrame, group: Column | str, order: list[Column | str],
-                      flag: str = "_first") -> DataFrame:
-    """Add boolean ``flag``: true on exactly one row per non-NULL ``group`` value,
-    the first by ``order`` (ascending, NULLs last, row id last); NULL where the
-    group value is NULL, false elsewhere."""
-    df = with_row_id(df)
-    group = F.col(group) if isinstance(group, str) else group
-    winners = group_winner_ids(df, group, order, flag)
-    return (df.join(winners, ROW_ID, "left")
-            .withColumn(flag, F.when(group.isNull(), F.lit(None).cast("boolean"))
-                        .otherwise(F.coalesce(F.col(flag), F.lit(False)))))
-
-
 def keep_first_per_group(df: DataFrame, group: Column | str, order: list[Column | str],
                          count_col: str | None = None) -> DataFrame:
     """One row per non-NULL group value, the first by ``order``; optionally with

@@ -22,7 +22,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                       for c in df.columns])
     stacked = df.select(F.explode(pairs).alias("p")).select("p.*")
     per_value = stacked.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    # A row without weight for each column, so an empty table has a profile too.
+    columns = df.sparkSession.createDataFrame([(c, c in text_cols, None, 0) for c in df.columns], per_value.schema)
+    return per_value.unionByName(columns).groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n")).otherwise(0)).alias("empty_count"),

@@ -8,12 +8,9 @@ filters over the same frame, so together they always equal the input.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.operators.partitioning import spread_small_scan
 
 REASON = "_reason"
 RAW = "_raw"
@@ -36,11 +33,7 @@ def with_row_id(df: DataFrame) -> DataFrame:
 def start(df: DataFrame) -> DataFrame:
     """Begin tagging a delivery: row id, raw copy of every column, no reason yet."""
     raw_cols = [c for c in df.columns if c != ROW_ID]
-    # Ids are stamped over the scan itself, before any redistribution, so every
-    # branch that re-reads the delivery sees the same id on the same row.
-    if ROW_ID not in df.columns:
-        df = spread_small_scan(with_row_id(df), by=[ROW_ID])
-    return df.select(F.col(ROW_ID), F.struct(*[F.col(c) for c in raw_cols]).alias(RAW),
+    return with_row_id(df).select(F.col(ROW_ID), F.struct(*[F.col(c) for c in raw_cols]).alias(RAW),
                      *[F.col(c) for c in raw_cols], F.lit(None).cast("string").alias(REASON))
 
 
@@ -73,10 +66,3 @@ def reject_records(tagged: DataFrame, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"),
         F.col(REASON).alias("reason"),
         F.to_json(F.col(RAW), {"ignoreNullFields": "false"}).alias("raw_json"))
-
-
-def union_rejects(frames: list[DataFrame], template: DataFrame) -> DataFrame:
-    """Union-all of reject sets by column name; an empty frame shaped like
-    ``template`` when there are none."""
-    empty = template.limit(0)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames, empty)

@@ -10,7 +10,7 @@ Rule order per table (first failure wins):
 
 customers
     duplicate_email, invalid_email, bad_type:country_code, bad_type:is_active,
-    bad_type:customer_id, not_null:customer_id, not_null:signup_date,
+    not_null:customer_id, not_null:signup_date,
     duplicate_key:customer_id, duplicate_key:email
 orders
     invalid_status, missing_customer, not_null:order_id, not_null:order_ts,
@@ -51,16 +51,18 @@ def is_skipped():
 
 def _key_rule(t: DataFrame, keys: list[str], stored_keys: DataFrame | None, reason: str,
               stored_key_action: str) -> DataFrame:
-    """Keys repeated among rows still clean reject all of them; a key already
-    stored rejects the row, or skips it when ``stored_key_action="skip"``."""
+    """Keys repeated among rows still clean reject all of them. A key already
+    stored rejects the row too, unless such rows are to be skipped: then
+    ``_in_store`` marks them for :func:`_skip_stored`, after all other rules."""
     if stored_key_action not in ("reject", "skip"):
         raise ValueError("stored_key_action must be 'reject' or 'skip'")
-    if stored_key_action == "skip" and stored_keys is not None:
-        t = mark_key_conflicts(t, keys, F.lit(False), stored_keys, "_dup", "_in_store")
-        t = tag(t, SKIPPED, F.col("_in_store")).drop("_dup", "_in_store")
-        stored_keys = None
     t = mark_key_conflicts(t, keys, tagging.is_clean(), stored_keys, "_dup", "_in_store")
-    return tag(t, reason, F.col("_dup") | F.col("_in_store")).drop("_dup", "_in_store")
+    return tag(t, reason, F.col("_dup") if stored_key_action == "skip" else F.col("_dup") | F.col("_in_store"))
+
+
+def _skip_stored(t: DataFrame, stored_key_action: str) -> DataFrame:
+    """Skip rows whose only fault is that their key is already stored."""
+    return tag(t, SKIPPED, F.col("_in_store")) if stored_key_action == "skip" else t
 
 
 def _raw(name: str):
@@ -114,24 +116,23 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
                 (~is_valid_email("email")).alias("_invalid_email"),
                 (F.length("country_code") != 2).alias("_bad_country"),
                 (F.col("_is_active_text").isNotNull() & F.col("is_active").isNull()).alias("_bad_active"),
-                (F.col("_customer_id").isNotNull() & F.col("customer_id").isNull()).alias("_bad_id"),
                 F.col("signup_date").isNull().alias("_no_signup"))
     n = n.join(group_winner_ids(t, "email", order, flag="_first"), ROW_ID, "left")
     n = tag(n, "duplicate_email", F.col("email").isNotNull() & F.col("_first").isNull())
     n = tag(n, "invalid_email", F.col("_invalid_email"))
     n = tag(n, "bad_type:country_code", F.col("_bad_country"))
     n = tag(n, "bad_type:is_active", F.col("_bad_active"))
-    n = tag(n, "bad_type:customer_id", F.col("_bad_id"))
     n = tag(n, "not_null:customer_id", F.col("customer_id").isNull())
     n = tag(n, "not_null:signup_date", F.col("_no_signup"))
 
     stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
     n = _key_rule(n, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
     if stored is not None:
-        stored_emails = stored.select(F.col("email").alias("_se")).filter(F.col("_se").isNotNull()).distinct()
-        n = mark_has_parent(n, "email", stored_emails, "_se", flag="_email_stored")
-        n = tag(n, "duplicate_key:email", F.col("_email_stored"))
-    return _apply_decisions(t, n, CUSTOMERS.column_names)
+        owners = stored.filter("email is not null").groupBy("email").agg(
+            F.min("customer_id").alias("_first_owner"), F.max("customer_id").alias("_last_owner"))
+        n = n.join(owners, "email", "left")
+        n = tag(n, "duplicate_key:email", (F.col("_first_owner") != F.col("customer_id")) | (F.col("_last_owner") != F.col("customer_id")))
+    return _apply_decisions(t, _skip_stored(n, stored_key_action), CUSTOMERS.column_names)
 
 
 def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
@@ -160,7 +161,7 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
     stored_ids = stored.select("order_id") if stored is not None else None
     n = _key_rule(n, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
     t = t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
-    return _apply_decisions(t, n, ORDERS.column_names)
+    return _apply_decisions(t, _skip_stored(n, stored_key_action), ORDERS.column_names)
 
 
 def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
@@ -189,7 +190,7 @@ def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | N
     n = tag(n, "not_null:unit_price", F.col("_no_price"))
     stored_keys = stored.select("order_id", "line_no") if stored is not None else None
     n = _key_rule(n, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
-    return _apply_decisions(t, n, ORDER_ITEMS.column_names)
+    return _apply_decisions(t, _skip_stored(n, stored_key_action), ORDER_ITEMS.column_names)
 
 
 def clean_generic(df: DataFrame) -> DataFrame:

@@ -143,7 +143,6 @@ cust_r1 AS (
          WHEN NOT {_valid_email('e')} THEN 'invalid_email'
          WHEN cc IS NOT NULL AND length(cc) <> 2 THEN 'bad_type:country_code'
          WHEN ia_text IS NOT NULL AND ia IS NULL THEN 'bad_type:is_active'
-         WHEN cid IS NOT NULL AND TRY_CAST(cid AS INTEGER) IS NULL THEN 'bad_type:customer_id'
          WHEN cid IS NULL THEN 'not_null:customer_id'
          WHEN sd IS NULL THEN 'not_null:signup_date' END AS r1
   FROM cust_typed),
@@ -272,13 +271,16 @@ order_rev AS (
   WHERE o.status IN ('placed', 'shipped')
   GROUP BY o.order_id, o.customer_id, o.order_ts, o.currency)"""
 
-CUSTOMER_LIFETIME_SPEND_SQL = f"""
-WITH {_ORDER_REVENUE_CTE}
-SELECT CAST(c.customer_id AS INTEGER) AS customer_id, c.email, c.full_name,
-       CAST(sum(r.order_revenue) AS DECIMAL(14,2)) AS lifetime_spend,
-       CAST(count(DISTINCT r.order_id) AS INTEGER) AS orders_count
-FROM order_rev r JOIN landed_customers c ON c.customer_id = r.customer_id
-GROUP BY c.customer_id, c.email, c.full_name"""
+CUSTOMER_LIFETIME_SPEND_SQL = """
+WITH line_totals AS (
+  SELECT order_id, sum(quantity * unit_price) AS amount FROM landed_order_items GROUP BY order_id),
+buyers AS (
+  SELECT customer_id, sum(amount) AS spend, count(*) AS orders
+  FROM landed_orders JOIN line_totals USING (order_id)
+  WHERE status = 'placed' OR status = 'shipped' GROUP BY customer_id)
+SELECT CAST(customer_id AS INTEGER) AS customer_id, email, full_name,
+       CAST(spend AS DECIMAL(14,2)) AS lifetime_spend, CAST(orders AS INTEGER) AS orders_count
+FROM buyers JOIN landed_customers USING (customer_id)"""
 
 TOP_10_CUSTOMERS_LIFETIME_SPEND_SQL = f"""
 SELECT * FROM ({CUSTOMER_LIFETIME_SPEND_SQL}) ORDER BY lifetime_spend DESC, customer_id LIMIT 10"""
@@ -497,8 +499,8 @@ def delivery_pipeline_ctes() -> str:
 
 
 HOT_KEY_PROFILE_SQL = "\nUNION ALL ".join(
-    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, "
-    f"count(*) AS rows, count(*) / (SELECT count(*) FROM {t}) AS share FROM {t} GROUP BY {c} "
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({k} AS VARCHAR) AS key_value, "
+    f"count(*) AS rows, count(*) / (SELECT count(*) FROM {t}) AS share FROM {t} GROUP BY {k} "
     f"ORDER BY rows DESC, key_value NULLS FIRST LIMIT 5)"
-    for t, c in [("raw_customers", "email"), ("raw_orders", "customer_id"), ("raw_order_items", "order_id"),
-                 ("raw_order_items", "sku")])
+    for t, c, k in [("raw_customers", "email", _email("email")), ("raw_orders", "customer_id", "customer_id"),
+                    ("raw_order_items", "order_id", "order_id"), ("raw_order_items", "sku", "sku")])

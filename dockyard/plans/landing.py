@@ -10,6 +10,7 @@ only then appends, parents first. A failed check writes nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 from functools import reduce
@@ -67,16 +68,26 @@ class LandingStore:
         for spec in LANDING_TABLES:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) USING parquet "
                            f"LOCATION '{self.path(self.landing, spec.name)}'")
+        # An empty write makes the folder, so its partitions can be looked up.
+        rejects = self.path(self.landing, REJECTS_TABLE)
+        (self.spark.createDataFrame([], "table_name string, reason string, raw_json string, delivery string")
+         .write.mode("append").partitionBy("delivery").parquet(rejects))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(REJECTS_TABLE)} "
-                       f"(table_name STRING, reason STRING, raw_json STRING) USING parquet "
-                       f"LOCATION '{self.path(self.landing, REJECTS_TABLE)}'")
+                       f"(table_name STRING, reason STRING, raw_json STRING, delivery STRING) USING parquet "
+                       f"PARTITIONED BY (delivery) LOCATION '{rejects}'")
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(REJECTS_TABLE)}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name))
 
     def declared_columns(self) -> DataFrame:
-        """One row per declared landing column: its type and nullability."""
-        rows = [(spec.name, c.name, c.data_type, c.nullable) for spec in LANDING_TABLES for c in spec.columns]
+        """One row per column of the landing tables as the catalog has them.
+
+        Parquet tables take every column as nullable; what must not be null is
+        part of the specification, which loads enforce.
+        """
+        rows = [(spec.name, c.name, c.dataType.simpleString(), c.name not in spec.required)
+                for spec in LANDING_TABLES for c in self.table(spec.name).schema]
         return self.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, "
                                                 "nullable boolean")
 
@@ -105,20 +116,43 @@ def materializer(spark: SparkSession, purpose: str):
     return keep
 
 
+def _clashes(new: DataFrame, stored: DataFrame, columns: list[str]) -> int:
+    """How many values of ``columns`` the new rows repeat, among themselves or from the stored rows."""
+    both = (new.select(*columns, F.lit(1).alias("_new")).unionByName(stored.select(*columns, F.lit(0).alias("_new")))
+            .dropna(subset=columns))
+    return both.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), F.sum("_new").alias("_new")).filter("_n > 1 AND _new > 0").count()
+
+
 def assert_landing_constraints(rows: dict[str, DataFrame], store: LandingStore) -> None:
-    """Fail when the rows about to be appended would break a declared constraint."""
+    """Fail when the rows about to be appended would break a declared constraint.
+
+    Not-null columns, checks, primary keys, unique columns and references are
+    all tested on the very rows to be written, together with the stored ones.
+    """
     problems = []
     for spec in LANDING_TABLES:
-        df = rows[spec.name]
+        df, stored = rows[spec.name], store.table(spec.name)
         checks = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null:{c}") for c in spec.required]
         checks += [F.count(F.when(~F.coalesce(F.expr(expr), F.lit(True)), 1)).alias(f"check:{name}")
                    for name, expr in spec.checks.items()]
         counts = df.agg(*checks).first().asDict()
+        for columns in (list(spec.primary_key), *([c] for c in spec.unique)):
+            counts[f"unique:{','.join(columns)}"] = _clashes(df, stored, columns)
+        for column, (parent, key) in spec.foreign_keys.items():
+            known = rows[parent].select(key).unionByName(store.table(parent).select(key)).withColumnRenamed(key, column)
+            counts[f"reference:{column}"] = df.filter(F.col(column).isNotNull()).join(known, column, "left_anti").count()
         problems += [f"{spec.name} {k}: {v}" for k, v in counts.items() if v]
     if problems:
         raise ConstraintViolation("; ".join(problems))
 
 
+def _delivery_name(tagged: cleaning.TaggedSet) -> str:
+    """A name that the same delivered rows always get, in any order."""
+    parts = [frame.agg(F.coalesce(F.sum(F.xxhash64(tagging.RAW).cast("decimal(38,0)")), F.lit(0)).cast("string")).first()[0]
+             for _, frame in tagged.items()]
+    return hashlib.sha256(",".join(parts).encode()).hexdigest()[:16]
+
+
 @dataclass
 class LoadResult:
     summary: DataFrame
@@ -167,7 +201,10 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     rejects = reduce(lambda a, b: a.unionByName(b),
                      [tagging.reject_records(frame.filter(cleaning.is_rejected()), name)
                       for name, frame in tagged.items()])
-    rejects.write.mode("append").saveAsTable(store.name(REJECTS_TABLE))
+    # A repeated load replaces the rejects of its first run.
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        (rejects.withColumn("delivery", F.lit(_delivery_name(tagged))).write.mode("overwrite")
+         .insertInto(store.name(REJECTS_TABLE)))
     for spec in LANDING_TABLES:
         store.append(spec.name, loaded[spec.name])
     if publish:
@@ -179,50 +216,47 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
 # Report views -----------------------------------------------------------------------------
 
 def report_view_sql(store: LandingStore) -> dict[str, str]:
-    """Spark SQL for the five report views over the landing tables."""
-    c, o, i = store.name("customers"), store.name("orders"), store.name("order_items")
+    """Spark SQL for the five report views over the landing tables.
+
+    Lines are summed before they meet their orders or customers, so only one row
+    per order or SKU takes part in a join.
+    """
+    customers, orders, items = (store.name(t) for t in ("customers", "orders", "order_items"))
+
+    def sku_sales(condition: str) -> str:
+        return (f"SELECT sku, sum(quantity) AS units, sum(quantity * unit_price) AS amount FROM {items} "
+                f"WHERE order_id IN (SELECT order_id FROM {orders} WHERE {condition}) GROUP BY sku")
+
     return {
         "sku_revenue": f"""
-            SELECT oi.sku, CAST(sum(oi.quantity) AS BIGINT) AS total_units_sold,
-                   CAST(sum(oi.quantity * oi.unit_price) AS DECIMAL(38,2)) AS total_revenue
-            FROM {i} oi JOIN {o} o ON oi.order_id = o.order_id
-            WHERE o.status != 'cancelled'
-            GROUP BY oi.sku""",
+            SELECT sku, CAST(units AS BIGINT) AS total_units_sold, CAST(amount AS DECIMAL(38,2)) AS total_revenue
+            FROM ({sku_sales("status <> 'cancelled'")})""",
         "top_10_customers_lifetime_spend": f"""
-            WITH order_revenue AS (
-                SELECT o.order_id, o.customer_id, sum(oi.quantity * oi.unit_price) AS order_revenue
-                FROM {o} o JOIN {i} oi ON oi.order_id = o.order_id
-                WHERE o.status IN ('placed', 'shipped')
-                GROUP BY o.order_id, o.customer_id)
-            SELECT CAST(c.customer_id AS INT) AS customer_id, c.email, c.full_name,
-                   CAST(sum(r.order_revenue) AS DECIMAL(14,2)) AS lifetime_spend,
-                   CAST(count(DISTINCT r.order_id) AS INT) AS orders_count
-            FROM order_revenue r JOIN {c} c ON c.customer_id = r.customer_id
-            GROUP BY c.customer_id, c.email, c.full_name
-            ORDER BY lifetime_spend DESC, customer_id
-            LIMIT 10""",
+            WITH line_totals AS (
+                SELECT order_id, sum(quantity * unit_price) AS amount FROM {items} GROUP BY order_id),
+            buyers AS (
+                SELECT customer_id, sum(amount) AS spend, count(*) AS orders
+                FROM {orders} JOIN line_totals USING (order_id)
+                WHERE status = 'placed' OR status = 'shipped' GROUP BY customer_id)
+            SELECT customer_id, email, full_name, CAST(spend AS DECIMAL(14,2)) AS lifetime_spend,
+                   CAST(orders AS INT) AS orders_count
+            FROM buyers JOIN {customers} USING (customer_id)
+            ORDER BY spend DESC, customer_id LIMIT 10""",
         "top_10_skus": f"""
-            SELECT oi.sku, CAST(sum(oi.quantity) AS INT) AS units_sold,
-                   CAST(sum(oi.quantity * oi.unit_price) AS DECIMAL(14,2)) AS revenue
-            FROM {i} oi JOIN {o} o ON o.order_id = oi.order_id
-            WHERE o.status IN ('placed', 'shipped')
-            GROUP BY oi.sku
-            ORDER BY sum(oi.quantity * oi.unit_price) DESC, sum(oi.quantity) DESC, oi.sku
-            LIMIT 10""",
+            SELECT sku, CAST(units AS INT) AS units_sold, CAST(amount AS DECIMAL(14,2)) AS revenue
+            FROM ({sku_sales("status = 'placed' OR status = 'shipped'")})
+            ORDER BY amount DESC, units DESC, sku LIMIT 10""",
         "duplicate_customers_by_email": f"""
-            SELECT lower(email) AS email_lower, CAST(count(*) AS INT) AS duplicate_count,
-                   min(signup_date) AS earliest_signup_date,
-                   transform(array_sort(collect_list(named_struct(
-                       'a', signup_date IS NULL, 'b', signup_date,
-                       'c', customer_id IS NULL, 'd', CAST(customer_id AS BIGINT)))), s -> s.d) AS customer_ids
-            FROM {c}
-            GROUP BY lower(email)
-            HAVING count(*) > 1
-            ORDER BY duplicate_count DESC, email_lower ASC NULLS LAST""",
+            WITH spelled AS (SELECT lower(email) AS email_lower, signup_date, customer_id FROM {customers}),
+            shared AS (SELECT email_lower FROM spelled GROUP BY email_lower HAVING count(*) > 1)
+            SELECT s.email_lower, CAST(count(*) AS INT) AS duplicate_count, min(signup_date) AS earliest_signup_date,
+                   array_sort(collect_list(struct(signup_date, CAST(customer_id AS BIGINT) AS id))).id AS customer_ids
+            FROM spelled s JOIN shared ON s.email_lower <=> shared.email_lower
+            GROUP BY s.email_lower ORDER BY duplicate_count DESC, email_lower NULLS LAST""",
         "orders_missing_customers": f"""
-            SELECT o.order_id, o.customer_id, o.order_ts, o.status, o.total_amount, o.currency
-            FROM {o} o LEFT ANTI JOIN {c} c ON c.customer_id = o.customer_id
-            ORDER BY o.order_ts ASC NULLS LAST""",
+            SELECT order_id, customer_id, order_ts, status, total_amount, currency FROM {orders} o
+            WHERE NOT EXISTS (SELECT 1 FROM {customers} c WHERE c.customer_id = o.customer_id)
+            ORDER BY order_ts NULLS LAST""",
     }
 
 
@@ -285,12 +319,16 @@ class PipelineResult:
 
 
 def run_pipeline(spark: SparkSession, manifest: dict[str, str], store: LandingStore | None = None,
-                 stored_key_action: str = "reject") -> PipelineResult:
+                 stored_key_action: str = "reject", multi_line: bool = False, on_malformed: str = "fail") -> PipelineResult:
     """Read a manifest (``customers``, ``orders``, ``order_items`` to paths), count
-    the rows read, clean and load them parents first, and publish the views."""
+    the rows read, clean and load them parents first, and publish the views.
+
+    ``multi_line`` and ``on_malformed`` are those of
+    :func:`dockyard.sources.files.ingest_manifest`.
+    """
     from dockyard.sources import files
     from dockyard.sources.feed import ORDER_FIELDS
-    tables = files.ingest_manifest(spark, manifest, {"orders": ORDER_FIELDS})
+    tables = files.ingest_manifest(spark, manifest, {"orders": ORDER_FIELDS}, multi_line, on_malformed)
     store = store or LandingStore(spark)
     load = load_deliveries(store, tables["customers"], tables["orders"], tables["order_items"],
                            stored_key_action=stored_key_action)

@@ -295,5 +295,6 @@ def hot_keys(df: DataFrame, column: str, table_name: str, k: int = 5) -> DataFra
 
 
 def hot_key_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [hot_keys(read_table(spark, tables_dir, t), c, t) for t, c in HOT_KEY_COLUMNS]
+    # Emails are grouped as the cleaning groups them, so spellings don't hide a hot one.
+    parts = [hot_keys(read_table(spark, tables_dir, t).select(normalize_email(c).alias(c) if c == "email" else c), c, t) for t, c in HOT_KEY_COLUMNS]
     return reduce(lambda a, b: a.unionByName(b), parts)

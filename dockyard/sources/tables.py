@@ -14,19 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy scan of one table; projections and filters are pushed into it."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-class TableSet:
-    """Named tables under one folder, read lazily on first use."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
-
-    def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)

@@ -63,11 +63,6 @@ def counts_condition() -> F.Column:
                       & F.col("order_id").isNotNull() & F.col("order_ts").isNotNull(), F.lit(False))
 
 
-def counting_messages(feed: DataFrame) -> DataFrame:
-    """Counting messages only (see :func:`counts_condition`)."""
-    return typed_messages(feed).filter(counts_condition())
-
-
 def _per_order(feed: DataFrame, pick, value_cols: list[str]) -> DataFrame:
     """Per order id: ``pick`` (min or max) of the message position and values over
     counting messages, and their count. The condition sits inside the

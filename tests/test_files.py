@@ -7,6 +7,7 @@ import os
 import pytest
 
 from dockyard.operators.columns import standardize_columns
+from dockyard.session import session_conf
 from dockyard.sources import files
 
 # Made-up customer rows for the test, with the awkward cases a CSV must carry.
@@ -26,7 +27,7 @@ def _write(path, text):
 
 def test_csv_keeps_quotes_commas_newlines_and_tokens(spark, tmp_path):
     path = _write(os.path.join(tmp_path, "customers.csv"), TRICKY_CSV)
-    rows = {r.customer_id: r for r in files.csv_scan(spark, path).collect()}
+    rows = {r.customer_id: r for r in files.csv_scan(spark, path, multi_line=True).collect()}
     assert rows["1"].full_name == "O'Neill, Aiko" and rows["1"].country_code == "NA"
     assert rows["2"].full_name == 'He said "hi"' and rows["2"].email is None and rows["2"].is_active is None
     assert rows["3"].full_name == "Line one\nline two" and rows["3"].email == " b@example.com "
@@ -45,7 +46,7 @@ def test_spark_written_parts_round_trip(spark, tmp_path):
     out = os.path.join(tmp_path, "parts.csv")
     (src.repartition(3).write.option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
-    got = sorted(tuple(r) for r in files.csv_scan(spark, out, ["a", "b", "c"]).collect())
+    got = sorted(tuple(r) for r in files.csv_scan(spark, out, ["a", "b", "c"], multi_line=True).collect())
     assert got == [("1", 'a "q", b', "x\ny"), ("2", None, None), ("3", "NA", " padded\t")]
 
 
@@ -53,10 +54,18 @@ def test_jsonl_scan_drops_or_fails_on_bad_lines(spark, tmp_path):
     # made-up order messages for the test; the third is truncated
     text = '{"order_id": 1, "total_amount": 1.50}\n\n{"order_id": "2", "status": null}\n{"order_id": 3, \n'
     path = _write(os.path.join(tmp_path, "orders.jsonl"), text)
-    rows = sorted(tuple(r) for r in files.jsonl_scan(spark, path, ["order_id", "status", "total_amount"]).collect())
+    rows = sorted(tuple(r) for r in files.jsonl_scan(spark, path, ["order_id", "status", "total_amount"], on_malformed="drop").collect())
     assert rows == [("1", None, "1.50"), ("2", None, None)]
-    with pytest.raises(files.MalformedLine):
-        files.jsonl_scan(spark, path, ["order_id"], on_malformed="fail")
+    with pytest.raises(files.MalformedLine, match=r"orders\.jsonl, line 4: .*order_id"):
+        files.ingest_manifest(spark, {"orders": path}, {"orders": ["order_id"]})
+
+
+def test_line_numbers_across_pieces(spark, tmp_path):
+    for name, size in (("a", 700), ("b", 5)):
+        _write(os.path.join(tmp_path, f"{name}.jsonl"), "".join(f"{name} {i + 1}\n" for i in range(size)))
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        got = files.numbered_lines(spark, str(tmp_path)).collect()
+    assert len(got) == 705 and all(r.line == f"{r.file_name[-7]} {r.line_number}" for r in got)
 
 
 def test_reader_is_chosen_by_suffix(spark, tmp_path):

@@ -115,14 +115,55 @@ def test_daily_metrics_refresh_rewrites_only_touched_dates(spark, tables_dir):
             assert r.date in before
 
 
-def test_failed_check_writes_nothing(spark):
+CUSTOMERS = "customer_id bigint, email string, full_name string, signup_date string, country_code string, is_active string"
+ORDERS = "order_id bigint, customer_id bigint, order_ts string, status string, total_amount string, currency string"
+ITEMS = "order_id bigint, line_no int, sku string, quantity string, unit_price string, category string"
+
+
+def _delivery(spark, customers, orders=(), items=()):
+    return [spark.createDataFrame(list(rows), schema) for rows, schema in ((customers, CUSTOMERS), (orders, ORDERS), (items, ITEMS))]
+
+
+def _customer(customer_id, email):
+    return customer_id, email, None, "2024-01-01", None, None
+
+
+def test_only_faultless_rows_are_skipped(spark):
+    store = _store(spark)
+    landing.load_deliveries(store, *_delivery(spark, [_customer(1, "a@one.example"), _customer(2, "b@one.example"), _customer(3, "c@one.example")]), publish=False)
+    # 1 is sent again, 2 with the address of 3, 3 twice under its number, and 4 is new.
+    again = _delivery(spark, [_customer(1, "a@one.example"), _customer(2, "c@one.example"), _customer(3, "d@one.example"), _customer(3, "e@one.example"),
+                              _customer(4, "f@one.example")], [(9, 1, "2024-01-02", "placed", None, None)])
+    seen = []
+    for _ in range(2):
+        summary = {r.table_name: tuple(r)[1:] for r in landing.load_deliveries(store, *again, stored_key_action="skip", publish=False).summary.collect()}
+        rejects = sorted(map(tuple, store.table(landing.REJECTS_TABLE).collect()))
+        seen.append((summary["customers"], _contents(store), rejects))
+    assert seen[0][0] == (1, 1, 3) and seen[1][0] == (0, 2, 3)
+    assert seen[0][1:] == seen[1][1:]
+    assert sorted(r[1] for r in seen[0][2]) == ["duplicate_key:customer_id"] * 2 + ["duplicate_key:email"] + ["not_null:order_ts"] * (len(seen[0][2]) - 3)
+
+
+@pytest.mark.parametrize("fault", ["unique:customer_id", "unique:email", "reference:customer_id", "check:email_lowercase"])
+def test_failed_check_writes_nothing(spark, monkeypatch, fault):
+    """A row that slipped through cleaning stops the load before anything is written."""
     store = _store(spark)
-    bad = spark.createDataFrame([(1, "Upper@Example.com", None, None, None, None)],
-                                "customer_id int, email string, full_name string, signup_date date, "
-                                "country_code string, is_active boolean")
-    empty_orders = spark.createDataFrame([], store.table("orders").schema)
-    empty_items = spark.createDataFrame([], store.table("order_items").schema)
-    with pytest.raises(landing.ConstraintViolation):
-        landing.assert_landing_constraints({"customers": bad, "orders": empty_orders, "order_items": empty_items},
-                                           store)
-    assert store.table("customers").count() == 0
+    landing.load_deliveries(store, *_delivery(spark, [_customer(1, "a@one.example")]), publish=False)
+    before = _contents(store)
+    clean = cleaning.landing_rows
+
+    def leaky(tagged, spec):
+        rows = clean(tagged, spec)
+        if spec.name == "customers" and not fault.startswith("reference"):
+            change = {"unique:customer_id": {"customer_id": F.lit(1)}, "unique:email": {"email": F.lit("a@one.example")},
+                      "check:email_lowercase": {"email": F.upper("email")}}[fault]
+            rows = rows.withColumns(change)
+        elif spec.name == "orders" and fault.startswith("reference"):
+            rows = rows.withColumn("customer_id", F.lit(77))
+        return rows.select(*[F.col(c.name).cast(c.data_type) for c in spec.columns])
+
+    monkeypatch.setattr(cleaning, "landing_rows", leaky)
+    more = _delivery(spark, [_customer(2, "b@one.example"), _customer(5, "e")], [(9, 1, "2024-01-02T00:00:00Z", "placed", None, None)])
+    with pytest.raises(landing.ConstraintViolation, match=fault):
+        landing.load_deliveries(store, *more, publish=False)
+    assert _contents(store) == before and store.table(landing.REJECTS_TABLE).count() == 0
