@@ -29,6 +29,8 @@ RECORDS = ("page_id bigint, url string, record_type string, payload_bytes bigint
            "refers_to bigint, payload string")
 #: Shard borders are taken from about this many ids for each shard.
 IDS_PER_SHARD = 64
+#: Compressed bytes that one task reads back, in whole files.
+TASK_BYTES = 16 << 20
 
 
 def _record_name(page_id: int | None, digest: str) -> str:
@@ -197,7 +199,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield _batch(rows)
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    # File names are few bytes for much work, so the number of tasks follows the files' sizes.
+    tasks = -(-(manifest.agg(F.sum("bytes")).first()[0] or 1) // TASK_BYTES)
+    return manifest.select("file").repartition(tasks).mapInArrow(read, RECORDS)
 
 
 def _row(headers: dict[str, str], block: bytes) -> tuple:
