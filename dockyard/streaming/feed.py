@@ -25,7 +25,7 @@ from dockyard.operators import tagging
 from dockyard.operators.dedup import keep_first_per_group
 from dockyard.operators.keys import mark_has_parent
 from dockyard.plans.specs import ORDERS
-from dockyard.sources.feed import ORDER_FIELDS, parse_lines
+from dockyard.sources.feed import ORDER_FIELDS, malformed_lines, parse_lines
 from dockyard.streaming.state import KeyedStateTable, earlier_batches, read_if_exists, write_batch_partition
 
 MESSAGE_POSITION = ["received_at", "file_name", "line_number"]
@@ -147,7 +147,11 @@ def latest_state_columns() -> list:
 
 
 class CurrentOrderState:
-    """Current state of each order from the feed, merged into a table by order id."""
+    """Current state of each order from the feed, merged into a table by order id.
+
+    Lines that are not one strict JSON object go to the ``quarantine`` folder
+    with their file and line number, through a stream of their own.
+    """
 
     def __init__(self, spark: SparkSession, root: str, bucket_width: int = 1_000_000):
         self.spark = spark
@@ -162,7 +166,13 @@ class CurrentOrderState:
                               "_m.currency", F.col("_m.received_at").alias("last_received_at"), "messages")
         self.table.merge(rows)
 
+    def quarantined(self) -> DataFrame | None:
+        return read_if_exists(self.spark, os.path.join(self.root, "quarantine"))
+
     def start(self, feed: DataFrame, wait: bool = True, trigger_once: bool = True):
+        bad = (malformed_lines(feed).writeStream.format("parquet").option("path", os.path.join(self.root, "quarantine"))
+               .option("checkpointLocation", os.path.join(self.root, "quarantine_checkpoint")))
+        _run((bad.trigger(availableNow=True) if trigger_once else bad).start(), wait)
         writer = (self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self.process_batch)
                   .option("checkpointLocation", os.path.join(self.root, "checkpoint")))
         writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -165,3 +165,12 @@ def test_feed_ingest_appends_each_new_order_once(spark, tables_dir):
     # A second start with the same checkpoint finds nothing new.
     ingest.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     assert ingest.appended().count() == len(want)
+
+
+def test_order_state_quarantines_malformed_lines_once(spark, data_root):
+    tables_dir = tables_folder(data_root, "sf0.001")
+    state = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-quarantine-"))
+    for _ in range(2):
+        state.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
+    want = malformed_lines(spark.read.parquet(os.path.join(tables_dir, "order_feed.parquet"))).collect()
+    assert sorted(map(tuple, state.quarantined().collect())) == sorted(map(tuple, want)) and want
