@@ -22,6 +22,8 @@ order_items
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,31 +77,9 @@ def landing_rows(tagged: DataFrame, spec: TableSpec) -> DataFrame:
         *[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
 
 
-def _no_copy(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
-def _narrow(t: DataFrame, *cols) -> DataFrame:
-    """The columns the rules need, with no reason yet: every rule join below
-    shuffles this narrow frame, not the delivered rows."""
-    return t.select(ROW_ID, *cols, F.lit(None).cast("string").alias(REASON))
-
-
-def _apply_decisions(t: DataFrame, decided: DataFrame, columns: list[str]) -> DataFrame:
-    """Attach each row's reason, decided on the narrow frame, with one join on the row id."""
-    return (t.drop(REASON).join(decided.select(ROW_ID, REASON), ROW_ID, "inner")
-            .select(*_KEEP, *columns))
-
-
-def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject",
-                  materialize=_no_copy) -> DataFrame:
-    """Tag a customer delivery. ``stored`` is the landed customers table, if any.
-
-    ``materialize`` (see :func:`tag_all`) stores the typed delivery once, so the
-    rule branches below read it instead of re-parsing the raw text.
-    """
-    t = tagging.start(raw)
-    t = t.select(
+def typed_customers(raw: DataFrame) -> DataFrame:
+    """A customer delivery with its columns parsed, next to the delivered row."""
+    t = tagging.start(raw).select(
         *_KEEP,
         _raw("customer_id").try_cast("bigint").alias("_customer_id"),
         normalize_email(_raw("email")).alias("email"),
@@ -108,22 +88,21 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
         empty_to_null(_raw("country_code")).alias("country_code"),
         empty_to_null(_raw("is_active")).alias("_is_active_text"),
     ).withColumn("is_active", parse_boolean("_is_active_text"))
-    t = materialize(t.withColumn("customer_id", F.col("_customer_id").try_cast("int")), "customers_typed")
+    return t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
+
 
+def judge_customers(t: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject") -> DataFrame:
+    """Apply the customer rules to :func:`typed_customers`, read from a stored copy
+    so that a row's id is the same in every branch."""
     order = [F.col("signup_date"), F.col("_customer_id"), F.col("full_name"),
              _raw("country_code"), _raw("is_active"), _raw("signup_date"), _raw("email")]
-    n = _narrow(t, "email", "customer_id",
-                (~is_valid_email("email")).alias("_invalid_email"),
-                (F.length("country_code") != 2).alias("_bad_country"),
-                (F.col("_is_active_text").isNotNull() & F.col("is_active").isNull()).alias("_bad_active"),
-                F.col("signup_date").isNull().alias("_no_signup"))
-    n = n.join(group_winner_ids(t, "email", order, flag="_first"), ROW_ID, "left")
+    n = t.join(group_winner_ids(t, "email", order, flag="_first"), ROW_ID, "left")
     n = tag(n, "duplicate_email", F.col("email").isNotNull() & F.col("_first").isNull())
-    n = tag(n, "invalid_email", F.col("_invalid_email"))
-    n = tag(n, "bad_type:country_code", F.col("_bad_country"))
-    n = tag(n, "bad_type:is_active", F.col("_bad_active"))
+    n = tag(n, "invalid_email", ~is_valid_email("email"))
+    n = tag(n, "bad_type:country_code", F.length("country_code") != 2)
+    n = tag(n, "bad_type:is_active", F.col("_is_active_text").isNotNull() & F.col("is_active").isNull())
     n = tag(n, "not_null:customer_id", F.col("customer_id").isNull())
-    n = tag(n, "not_null:signup_date", F.col("_no_signup"))
+    n = tag(n, "not_null:signup_date", F.col("signup_date").isNull())
 
     stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
     n = _key_rule(n, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
@@ -132,14 +111,22 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
             F.min("customer_id").alias("_first_owner"), F.max("customer_id").alias("_last_owner"))
         n = n.join(owners, "email", "left")
         n = tag(n, "duplicate_key:email", (F.col("_first_owner") != F.col("customer_id")) | (F.col("_last_owner") != F.col("customer_id")))
-    return _apply_decisions(t, _skip_stored(n, stored_key_action), CUSTOMERS.column_names)
+    return _skip_stored(n, stored_key_action).select(*_KEEP, *CUSTOMERS.column_names)
 
 
-def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
-               stored_key_action: str = "reject", materialize=_no_copy) -> DataFrame:
-    """Tag an order delivery against ``customer_keys`` (distinct ``customer_id``)."""
-    t = tagging.start(raw)
-    t = t.select(
+def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject",
+                  materialize=None) -> DataFrame:
+    """Tag a customer delivery. ``stored`` is the landed customers table, if any.
+
+    ``materialize`` (see :func:`tag_all`) stores the typed delivery once.
+    """
+    keep = materialize or work_copies(raw.sparkSession)
+    return judge_customers(keep(typed_customers(raw), "customers_typed"), stored, stored_key_action)
+
+
+def typed_orders(raw: DataFrame) -> DataFrame:
+    """An order delivery with its columns parsed, next to the delivered row."""
+    return tagging.start(raw).select(
         *_KEEP,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("customer_id").try_cast("bigint").alias("_customer_id"),
@@ -148,27 +135,32 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
         parse_decimal(_raw("total_amount")).alias("total_amount"),
         _raw("currency").cast("string").alias("currency"),
     )
-    t = materialize(t, "orders_typed")
-    n = _narrow(t, "order_id", "_customer_id",
-                (~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False))).alias("_bad_status"),
-                F.col("order_ts").isNull().alias("_no_ts"))
-    n = tag(n, "invalid_status", F.col("_bad_status"))
+
+
+def judge_orders(t: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
+                 stored_key_action: str = "reject") -> DataFrame:
+    """Apply the order rules to :func:`typed_orders`."""
+    n = tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
     keys = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
     n = mark_has_parent(n, "_customer_id", keys, "_ck", flag="_has_customer")
     n = tag(n, "missing_customer", ~F.col("_has_customer"))
     n = tag(n, "not_null:order_id", F.col("order_id").isNull())
-    n = tag(n, "not_null:order_ts", F.col("_no_ts"))
+    n = tag(n, "not_null:order_ts", F.col("order_ts").isNull())
     stored_ids = stored.select("order_id") if stored is not None else None
     n = _key_rule(n, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
-    t = t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
-    return _apply_decisions(t, _skip_stored(n, stored_key_action), ORDERS.column_names)
+    n = _skip_stored(n, stored_key_action).withColumn("customer_id", F.col("_customer_id").try_cast("int"))
+    return n.select(*_KEEP, *ORDERS.column_names)
 
 
-def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
-                    stored_key_action: str = "reject", materialize=_no_copy) -> DataFrame:
-    """Tag an order-line delivery against ``order_keys`` (distinct ``order_id``)."""
-    t = tagging.start(raw)
-    t = t.select(
+def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
+               stored_key_action: str = "reject") -> DataFrame:
+    """Tag an order delivery against ``customer_keys`` (distinct ``customer_id``)."""
+    return judge_orders(typed_orders(raw), customer_keys, stored, stored_key_action)
+
+
+def typed_order_items(raw: DataFrame) -> DataFrame:
+    """An order-line delivery with its columns parsed, next to the delivered row."""
+    return tagging.start(raw).select(
         *_KEEP,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("line_no").try_cast("int").alias("line_no"),
@@ -177,20 +169,27 @@ def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | N
         F.abs(parse_decimal(_raw("unit_price"))).alias("unit_price"),
         _raw("category").cast("string").alias("category"),
     )
-    t = materialize(t, "order_items_typed")
-    n = _narrow(t, "order_id", "line_no",
-                (F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("_bad_quantity"),
-                F.col("sku").isNull().alias("_no_sku"), F.col("unit_price").isNull().alias("_no_price"))
-    n = tag(n, "nonpositive_quantity", F.col("_bad_quantity"))
+
+
+def judge_order_items(t: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
+                      stored_key_action: str = "reject") -> DataFrame:
+    """Apply the order-line rules to :func:`typed_order_items`."""
+    n = tag(t, "nonpositive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0))
     keys = order_keys.select(F.col("order_id").cast("bigint").alias("_ok"))
     n = mark_has_parent(n, "order_id", keys, "_ok", flag="_has_order")
     n = tag(n, "missing_order", ~F.col("_has_order"))
     n = tag(n, "not_null:line_no", F.col("line_no").isNull())
-    n = tag(n, "not_null:sku", F.col("_no_sku"))
-    n = tag(n, "not_null:unit_price", F.col("_no_price"))
+    n = tag(n, "not_null:sku", F.col("sku").isNull())
+    n = tag(n, "not_null:unit_price", F.col("unit_price").isNull())
     stored_keys = stored.select("order_id", "line_no") if stored is not None else None
     n = _key_rule(n, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
-    return _apply_decisions(t, _skip_stored(n, stored_key_action), ORDER_ITEMS.column_names)
+    return _skip_stored(n, stored_key_action).select(*_KEEP, *ORDER_ITEMS.column_names)
+
+
+def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
+                    stored_key_action: str = "reject") -> DataFrame:
+    """Tag an order-line delivery against ``order_keys`` (distinct ``order_id``)."""
+    return judge_order_items(typed_order_items(raw), order_keys, stored, stored_key_action)
 
 
 def clean_generic(df: DataFrame) -> DataFrame:
@@ -209,33 +208,44 @@ class TaggedSet:
     """Tagged frames of one delivery set, parents first.
 
     Each table is built on first use, so a job that needs only the orders
-    never parses the order lines.
+    never parses the order lines. A builder returns the typed delivery and the
+    tagged frame made from it.
     """
 
-    def __init__(self, build_customers, build_orders, build_order_items):
-        self._builders = {"customers": build_customers, "orders": build_orders, "order_items": build_order_items}
-        self._built: dict[str, DataFrame] = {}
+    def __init__(self, **builders):
+        self._builders = builders
+        self._built: dict[str, tuple[DataFrame, DataFrame]] = {}
 
-    def _get(self, name: str) -> DataFrame:
+    def _get(self, name: str) -> tuple[DataFrame, DataFrame]:
         if name not in self._built:
             self._built[name] = self._builders[name]()
         return self._built[name]
 
     @property
     def customers(self) -> DataFrame:
-        return self._get("customers")
+        return self._get("customers")[1]
 
     @property
     def orders(self) -> DataFrame:
-        return self._get("orders")
+        return self._get("orders")[1]
 
     @property
     def order_items(self) -> DataFrame:
-        return self._get("order_items")
+        return self._get("order_items")[1]
 
     def items(self):
         return [("customers", self.customers), ("orders", self.orders), ("order_items", self.order_items)]
 
+    def delivered(self, name: str) -> DataFrame:
+        """The rows of a table as delivered, in ``_raw``, with their row ids."""
+        return self._get(name)[0].select(ROW_ID, RAW)
+
+    def rejected(self, name: str) -> DataFrame:
+        """Rejected rows as delivered, with their reason. Only here do delivered
+        values meet decisions; clean rows never carry them through a shuffle."""
+        failed = self._get(name)[1].filter(is_rejected()).select(ROW_ID, REASON)
+        return self.delivered(name).join(failed, ROW_ID)
+
 
 def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
     """Distinct keys of a parent: its clean rows plus the stored rows."""
@@ -251,30 +261,33 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
             stored_key_action: str = "reject", keep_tagged: bool = False) -> TaggedSet:
     """Tag a whole delivery set parents first, cascading rejections to children.
 
-    ``materialize(df, name)`` (optional) stores a frame once in the shared work
-    folder and returns a scan of the copy. It is applied to each typed
-    delivery (parsing happens once and row ids become stable) and to each
+    ``materialize(df, name)`` stores a frame once and returns a scan of the
+    copy; by default copies go to the shared work folder. It is applied to each
+    typed delivery (parsing happens once and row ids become stable) and to each
     parent's key set (a child reads a small key table instead of recomputing
-    the parent). With ``keep_tagged`` the tagged tables themselves are stored
-    too, as a load needs before it writes anything.
+    the parent). With ``keep_tagged`` the decisions and landing columns are
+    stored too, without the delivered values, as a load needs before it writes.
     """
-    keep = materialize or _no_copy
-    keep_table = keep if keep_tagged else _no_copy
+    keep = materialize or work_copies(raw_customers.sparkSession)
     tagged: TaggedSet
 
+    def build(name: str, typed: DataFrame, judge, *known):
+        typed = keep(typed, f"{name}_typed")
+        judged = judge(typed, *known, stored_key_action)
+        return typed, keep(judged.drop(RAW), name) if keep_tagged else judged
+
     def customers():
-        return keep_table(tag_customers(raw_customers, stored_customers, stored_key_action, keep), "customers")
+        return build("customers", typed_customers(raw_customers), judge_customers, stored_customers)
 
     def orders():
         keys = keep(parent_keys(tagged.customers, stored_customers, "customer_id"), "customer_keys")
-        return keep_table(tag_orders(raw_orders, keys, stored_orders, stored_key_action, keep), "orders")
+        return build("orders", typed_orders(raw_orders), judge_orders, keys, stored_orders)
 
     def order_items():
         keys = keep(parent_keys(tagged.orders, stored_orders, "order_id"), "order_keys")
-        return keep_table(tag_order_items(raw_order_items, keys, stored_order_items, stored_key_action, keep),
-                          "order_items")
+        return build("order_items", typed_order_items(raw_order_items), judge_order_items, keys, stored_order_items)
 
-    tagged = TaggedSet(customers, orders, order_items)
+    tagged = TaggedSet(customers=customers, orders=orders, order_items=order_items)
     return tagged
 
 
@@ -320,7 +333,7 @@ def clean_generic_table_job(spark, tables_dir: str) -> DataFrame:
 
 def union_rejects_job(spark, tables_dir: str) -> DataFrame:
     """Rejected order lines as delivered, each once, with its first failing rule."""
-    return tagging.rejects_with_raw(tag_delivery_set(spark, tables_dir).order_items)
+    return tagging.rejects_with_raw(tag_delivery_set(spark, tables_dir).rejected("order_items"))
 
 
 def clean_all_tables(tables: dict[str, DataFrame], roles: dict[str, str],
@@ -364,7 +377,7 @@ def clean_all_tables_job(spark, tables_dir: str) -> DataFrame:
 
 def reject_records(tagged: TaggedSet) -> DataFrame:
     """Every rejected delivery row of a set: table, first failing reason, raw row as JSON."""
-    parts = [tagging.reject_records(frame.filter(is_rejected()), name) for name, frame in tagged.items()]
+    parts = [tagging.reject_records(tagged.rejected(name), name) for name in ("customers", "orders", "order_items")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -389,7 +402,10 @@ def store_rejects_job(spark, tables_dir: str) -> DataFrame:
 
 
 def reject_summary_job(spark, tables_dir: str) -> DataFrame:
-    return reject_summary(reject_records(tag_delivery_set(spark, tables_dir)))
+    tagged = tag_delivery_set(spark, tables_dir)
+    parts = [frame.filter(is_rejected()).select(F.lit(name).alias("table_name"), F.col(REASON).alias("reason"))
+             for name, frame in tagged.items()]
+    return reject_summary(reduce(DataFrame.unionByName, parts))
 
 
 def tag_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -148,8 +148,8 @@ def assert_landing_constraints(rows: dict[str, DataFrame], store: LandingStore)
 
 def _delivery_name(tagged: cleaning.TaggedSet) -> str:
     """A name that the same delivered rows always get, in any order."""
-    parts = [frame.agg(F.coalesce(F.sum(F.xxhash64(tagging.RAW).cast("decimal(38,0)")), F.lit(0)).cast("string")).first()[0]
-             for _, frame in tagged.items()]
+    parts = [tagged.delivered(spec.name).agg(F.coalesce(F.sum(F.xxhash64(tagging.RAW).cast("decimal(38,0)")), F.lit(0))
+                                             .cast("string")).first()[0] for spec in LANDING_TABLES]
     return hashlib.sha256(",".join(parts).encode()).hexdigest()[:16]
 
 
@@ -198,9 +198,7 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
                               keep_tagged=True)
     loaded = {name: cleaning.landing_rows(frame, SPECS[name]) for name, frame in tagged.items()}
     assert_landing_constraints(loaded, store)
-    rejects = reduce(lambda a, b: a.unionByName(b),
-                     [tagging.reject_records(frame.filter(cleaning.is_rejected()), name)
-                      for name, frame in tagged.items()])
+    rejects = cleaning.reject_records(tagged)
     # A repeated load replaces the rejects of its first run.
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         (rejects.withColumn("delivery", F.lit(_delivery_name(tagged))).write.mode("overwrite")

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from dockyard.plans import cleaning, quality, reports
+from dockyard.session import session_conf
 
 JOBS = {
     "clean_order_items": cleaning.clean_order_items_job,
@@ -41,3 +42,14 @@ def test_report_scans_are_pruned(spark, data_root):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("category" not in s and "currency" not in s for s in schemas), schemas
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("job", [cleaning.clean_orders_job, cleaning.clean_order_items_job])
+def test_clean_rows_are_never_joined_back_to_their_delivery(spark, data_root, job):
+    """Rules are decided on the rows themselves: joins are on business keys only,
+    and delivered values stay in the scan."""
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not any("_rid#" in line for line in joins), joins
+    assert not any("_raw#" in line for line in plan.splitlines() if "Relation" not in line), plan
