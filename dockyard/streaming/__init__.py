@@ -1,8 +1,6 @@
 """Structured Streaming jobs over the order feed.
 
 Each job reads the feed as a file stream, keeps its progress in a checkpoint
-folder and writes its tables so that re-running a micro-batch after a failure
-gives the same tables: per-batch outputs overwrite their own ``batch_id``
-partition, and key-merged state tables rewrite only the key-range buckets a batch
-touches, from the full new value of every changed key.
+folder and writes every micro-batch as a partition of its own, so running a
+batch again after a failure gives the same tables.
 """

@@ -1,16 +1,19 @@
 """Streaming jobs over the order feed.
 
+Each micro-batch is reduced to one row per order and written as a partition of
+its own; reading merges these rows. So a batch never reads earlier ones, no
+state grows in executor memory, and a batch that runs again after a crash
+replaces only what it wrote itself. Every choice between messages goes by their
+position (arrival time, then file name, then line number), never by the order in
+which files are read.
+
 ``FeedIngest``
     Quarantines malformed lines, rejects messages that fail the order rules,
-    and appends each new order once: the first counting message of an order
-    that is neither stored nor appended by an earlier batch.
-``current_order_state``
-    A streaming aggregation keeps, per order, the latest counting message
-    (by arrival time, then file name, then line number) and a message count;
-    every batch's changed keys are merged into a current-state table.
-``daily_order_counts``
-    A streaming aggregation keeps each order's first counting message; orders
-    are counted per order date, on time or late against a two-day allowance.
+    and gives each order that is not stored yet the values of its first message.
+``CurrentOrderState``
+    The latest counting message of each order, and how many there were.
+``DailyOrderCounts``
+    Orders per order date, on time or late against a two-day allowance.
 """
 
 from __future__ import annotations
@@ -22,25 +25,24 @@ from pyspark.sql import functions as F
 
 from dockyard.functions import ALLOWED_STATUSES, normalize_status, parse_decimal, parse_utc_timestamp, utc_date
 from dockyard.operators import tagging
-from dockyard.operators.dedup import keep_first_per_group
 from dockyard.operators.keys import mark_has_parent
 from dockyard.plans.specs import ORDERS
-from dockyard.sources.feed import ORDER_FIELDS, malformed_lines, parse_lines
-from dockyard.streaming.state import KeyedStateTable, earlier_batches, read_if_exists, write_batch_partition
+from dockyard.sources.feed import ORDER_FIELDS, parse_lines
+from dockyard.streaming.batches import read_batches, write_batch
 
 MESSAGE_POSITION = ["received_at", "file_name", "line_number"]
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a file stream. ``path`` is a folder of Parquet files or one file."""
-    folder, pattern = (path, None) if os.path.isdir(path) else (os.path.dirname(path), os.path.basename(path))
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The feed as a file stream. ``path`` is a folder of Parquet files or one file.
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    folder, name = os.path.split(path.rstrip("/"))
+    # A stream takes a plain path for a folder; a pattern may also match one file.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(os.path.join(folder, f"{{{name}}}")))
 
 
 def typed_messages(feed: DataFrame) -> DataFrame:
@@ -63,182 +65,130 @@ def counts_condition() -> F.Column:
                       & F.col("order_id").isNotNull() & F.col("order_ts").isNotNull(), F.lit(False))
 
 
-def _per_order(feed: DataFrame, pick, value_cols: list[str]) -> DataFrame:
-    """Per order id: ``pick`` (min or max) of the message position and values over
-    counting messages, and their count. The condition sits inside the
-    aggregate rather than in a filter, so the parsing expressions are
-    evaluated once per row instead of also inside a pushed-down filter."""
-    m = typed_messages(feed).withColumn("_counts", counts_condition())
-    chosen = pick(F.when(F.col("_counts"), F.struct(*MESSAGE_POSITION, *value_cols)))
-    return (m.groupBy("order_id").agg(chosen.alias("_m"), F.count(F.when(F.col("_counts"), 1)).alias("messages"))
-            .filter(F.col("messages") > 0))
-
-
-def _run(query, wait: bool):
-    if wait:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+def _one_per_order(messages: DataFrame, pick, columns: list[str]) -> DataFrame:
+    """Per order id: the first (``pick`` is ``F.min``) or last (``F.max``) message and their number."""
+    return messages.groupBy("order_id").agg(pick(F.struct(*MESSAGE_POSITION, *columns)).alias("message"),
+                                            F.count(F.lit(1)).alias("messages"))
 
 
-class FeedIngest:
-    """Append every new order from the feed once, surviving restarts.
+class OrderStream:
+    """A stream over the feed whose tables and checkpoint lie under ``root``.
 
-    Tables under ``root``: ``quarantine`` (malformed lines), ``rejected``
-    (messages with a reason), ``appended`` (the new orders, typed as the
-    landing orders table) and the stream checkpoint.
+    Lines that are not one strict JSON object go to the ``quarantine`` table with
+    their file and line number; ``keep`` handles the others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, customer_keys: DataFrame, stored_orders: DataFrame):
+    ROWS = "order_id bigint, message struct<received_at: timestamp, file_name: string, line_number: bigint{}>, messages bigint"
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.customer_keys = customer_keys
-        self.stored_orders = stored_orders
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def keep(self, messages: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Parse the micro-batch once; every output below reads the staged copy.
-        staged = self.path(f"staging/batch={batch_id}")
-        typed_messages(batch).write.mode("overwrite").parquet(staged)
-        m = self.spark.read.parquet(staged)
-        write_batch_partition(m.filter(~F.col("_blank") & ~F.col("_valid"))
-                              .select("file_name", "line_number", "line"), self.path("quarantine"), batch_id)
-        t = tagging.start(m.filter(F.col("_valid")).drop("_blank", "_valid"))
-        t = t.select(tagging.ROW_ID, tagging.RAW, tagging.REASON, *[F.col(f"{tagging.RAW}.{c}").alias(c)
-                                                                      for c in m.columns if c not in ("_blank", "_valid")])
-        t = tagging.tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
-        keys = self.customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
-        t = mark_has_parent(t, "customer_id", keys, "_ck", flag="_has_customer")
-        t = tagging.tag(t, "missing_customer", ~F.col("_has_customer"))
-        t = tagging.tag(t, "not_null:order_id", F.col("order_id").isNull())
-        t = tagging.tag(t, "not_null:order_ts", F.col("order_ts").isNull())
-        write_batch_partition(tagging.rejected_rows(t).select("file_name", "line_number", "line",
-                                                              F.col(tagging.REASON).alias("reason")),
-                              self.path("rejected"), batch_id)
-        clean = tagging.clean_rows(t).select("order_id", "customer_id", "order_ts", "status", "total_amount",
-                                             "currency", *MESSAGE_POSITION)
-        first = keep_first_per_group(clean, "order_id", MESSAGE_POSITION).drop("_group")
-        new = first.join(self.stored_orders.select("order_id"), "order_id", "left_anti")
-        before = earlier_batches(self.spark, self.path("appended"), batch_id)
-        if before is not None:
-            new = new.join(before.select("order_id"), "order_id", "left_anti")
-        typed = new.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in ORDERS.columns])
-        write_batch_partition(typed, self.path("appended"), batch_id)
+        messages = typed_messages(batch).persist()
+        write_batch(messages.filter(~F.col("_blank") & ~F.col("_valid")).select("file_name", "line_number", "line"),
+                    self.path("quarantine"), batch_id)
+        self.keep(messages.filter("_valid"), batch_id)
+        messages.unpersist()
 
-    def start(self, feed: DataFrame, wait: bool = True, trigger_once: bool = True):
-        writer = feed.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", self.path("checkpoint"))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        return _run(writer.start(), wait)
+    def quarantined(self) -> DataFrame:
+        return read_batches(self.spark, self.path("quarantine"), "file_name string, line_number bigint, line string")
 
-    def appended(self) -> DataFrame:
-        df = read_if_exists(self.spark, self.path("appended"))
-        if df is None:
-            return self.spark.createDataFrame([], ORDERS.schema())
-        return df.select(*ORDERS.column_names)
+    def start(self, feed: DataFrame, wait: bool = True, trigger_once: bool = True):
+        writer = feed.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.path("checkpoint"))
+        query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
+        if wait:
+            query.awaitTermination()
+        return query
 
 
-def latest_state_columns() -> list:
-    return ["order_id", "customer_id", "order_ts", "status", "total_amount", "currency",
-            "last_received_at", "messages"]
+class FeedIngest(OrderStream):
+    """Take in every new order of the feed once, surviving restarts.
 
+    Tables: ``quarantine`` (malformed lines), ``rejected`` (messages with a
+    reason) and ``first_messages`` (each batch's first clean message per order).
+    """
 
-class CurrentOrderState:
-    """Current state of each order from the feed, merged into a table by order id.
+    VALUES = ["customer_id", "order_ts", "status", "total_amount", "currency"]
 
-    Lines that are not one strict JSON object go to the ``quarantine`` folder
-    with their file and line number, through a stream of their own.
-    """
+    def __init__(self, spark: SparkSession, root: str, customer_keys: DataFrame, stored_orders: DataFrame):
+        super().__init__(spark, root)
+        self.customer_keys = customer_keys
+        self.stored_orders = stored_orders
 
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 1_000_000):
-        self.spark = spark
-        self.root = root
-        self.table = KeyedStateTable(spark, os.path.join(root, "state"), "order_id", bucket_width)
+    def keep(self, messages: DataFrame, batch_id: int) -> None:
+        t = messages.withColumn(tagging.REASON, F.lit(None).cast("string"))
+        t = tagging.tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
+        keys = self.customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
+        t = mark_has_parent(t, "customer_id", keys, "_ck", flag="_has_customer")
+        t = tagging.tag(t, "missing_customer", ~F.col("_has_customer"))
+        t = tagging.tag(t, "not_null:order_id", F.col("order_id").isNull())
+        t = tagging.tag(t, "not_null:order_ts", F.col("order_ts").isNull())
+        write_batch(tagging.rejected_rows(t).select("file_name", "line_number", "line", F.col(tagging.REASON).alias("reason")),
+                    self.path("rejected"), batch_id)
+        write_batch(_one_per_order(tagging.clean_rows(t), F.min, self.VALUES), self.path("first_messages"), batch_id)
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return _per_order(feed, F.max, ["customer_id", "order_ts", "status", "total_amount", "currency"])
+    def appended(self) -> DataFrame:
+        """The new orders, typed as the landing orders table."""
+        kept = read_batches(self.spark, self.path("first_messages"), self.ROWS.format(
+            ", customer_id: bigint, order_ts: timestamp, status: string, total_amount: decimal(12,2), currency: string"))
+        first = kept.groupBy("order_id").agg(F.min("message").alias("message")).select("order_id", "message.*")
+        return (first.join(self.stored_orders.select("order_id"), "order_id", "left_anti")
+                .select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in ORDERS.columns]))
 
-    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("order_id", "_m.customer_id", "_m.order_ts", "_m.status", "_m.total_amount",
-                              "_m.currency", F.col("_m.received_at").alias("last_received_at"), "messages")
-        self.table.merge(rows)
 
-    def quarantined(self) -> DataFrame | None:
-        return read_if_exists(self.spark, os.path.join(self.root, "quarantine"))
+class CurrentOrderState(OrderStream):
+    """Current state of each order: its latest counting message and their number."""
 
-    def start(self, feed: DataFrame, wait: bool = True, trigger_once: bool = True):
-        bad = (malformed_lines(feed).writeStream.format("parquet").option("path", os.path.join(self.root, "quarantine"))
-               .option("checkpointLocation", os.path.join(self.root, "quarantine_checkpoint")))
-        _run((bad.trigger(availableNow=True) if trigger_once else bad).start(), wait)
-        writer = (self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self.process_batch)
-                  .option("checkpointLocation", os.path.join(self.root, "checkpoint")))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        return _run(writer.start(), wait)
+    def keep(self, messages: DataFrame, batch_id: int) -> None:
+        write_batch(_one_per_order(messages.filter(counts_condition()), F.max, FeedIngest.VALUES),
+                    self.path("last_messages"), batch_id)
 
     def current(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            return self.spark.createDataFrame([], "order_id bigint, customer_id bigint, order_ts timestamp, "
-                                                  "status string, total_amount decimal(12,2), currency string, "
-                                                  "last_received_at timestamp, messages bigint")
-        return df.select(*latest_state_columns())
+        kept = read_batches(self.spark, self.path("last_messages"), self.ROWS.format(
+            ", customer_id: bigint, order_ts: timestamp, status: string, total_amount: decimal(12,2), currency: string"))
+        return (kept.groupBy("order_id").agg(F.max("message").alias("message"), F.sum("messages").alias("messages"))
+                .select("order_id", *[f"message.{c}" for c in FeedIngest.VALUES],
+                        F.col("message.received_at").alias("last_received_at"), "messages"))
 
 
-class DailyOrderCounts:
+class DailyOrderCounts(OrderStream):
     """Orders per order date from the feed, late arrivals counted apart.
 
-    An order's first counting message (earliest arrival, then file name, then
-    line number) fixes its order date and arrival. It is on time when it
-    arrived before the start of the third day after its order date (the end of
-    that date plus a two-day allowance); later messages never change it.
+    An order's first counting message fixes its order date and arrival. It is on
+    time when it arrived before the start of the third day after its order date
+    (the end of that date plus a two-day allowance); later messages never change it.
     """
 
     ALLOWANCE_DAYS = 2
 
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 1_000_000):
-        self.spark = spark
-        self.root = root
-        self.table = KeyedStateTable(spark, os.path.join(root, "first_messages"), "order_id", bucket_width)
-
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return _per_order(feed, F.min, ["order_ts", "total_amount"])
-
-    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
-        order_date = utc_date(F.col("_m.order_ts"))
-        deadline = F.timestamp_seconds(F.unix_date(F.date_add(order_date, self.ALLOWANCE_DAYS + 1))
-                                       .cast("bigint") * 86400)
-        rows = changed.select("order_id", order_date.alias("order_date"),
-                              F.col("_m.received_at").alias("received_at"),
-                              (F.col("_m.received_at") < deadline).alias("on_time"),
-                              F.col("_m.total_amount").alias("total_amount"))
-        self.table.merge(rows)
-
-    def start(self, feed: DataFrame, wait: bool = True, trigger_once: bool = True):
-        writer = (self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self.process_batch)
-                  .option("checkpointLocation", os.path.join(self.root, "checkpoint")))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        return _run(writer.start(), wait)
+    def keep(self, messages: DataFrame, batch_id: int) -> None:
+        write_batch(_one_per_order(messages.filter(counts_condition()), F.min, ["order_ts", "total_amount"]),
+                    self.path("first_messages"), batch_id)
 
     def counts(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            return self.spark.createDataFrame([], "order_date date, orders_count bigint, late_orders bigint, "
-                                                  "amount decimal(24,2)")
-        return df.groupBy("order_date").agg(
-            F.count(F.when(F.col("on_time"), 1)).alias("orders_count"),
-            F.count(F.when(~F.col("on_time"), 1)).alias("late_orders"),
-            F.coalesce(F.sum(F.when(F.col("on_time"), F.col("total_amount"))), F.lit(0))
-            .cast("decimal(24,2)").alias("amount"))
+        kept = read_batches(self.spark, self.path("first_messages"),
+                            self.ROWS.format(", order_ts: timestamp, total_amount: decimal(12,2)"))
+        first = kept.groupBy("order_id").agg(F.min("message").alias("message")).select("message.*")
+        order_date = utc_date("order_ts")
+        deadline = F.timestamp_seconds(F.unix_date(F.date_add(order_date, self.ALLOWANCE_DAYS + 1)).cast("bigint") * 86400)
+        return first.select(order_date.alias("order_date"), (F.col("received_at") < deadline).alias("on_time"), "total_amount") \
+            .groupBy("order_date").agg(
+                F.count_if("on_time").alias("orders_count"), F.count_if(~F.col("on_time")).alias("late_orders"),
+                F.coalesce(F.sum(F.when(F.col("on_time"), F.col("total_amount"))), F.lit(0)).cast("decimal(24,2)").alias("amount"))
 
 
 # Jobs over a folder of tables -------------------------------------------------------------
 
-def _feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockyard.sources.tables import table_path
-    return feed_stream(spark, table_path(tables_dir, "order_feed"), max_files_per_trigger)
+    return feed_stream(spark, table_path(tables_dir, "order_feed"))
 
 
 def stream_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_current_order_state_matches_brute_force(spark, tables_dir):
                 latest[m.order_id] = m
     want = {k: (v.customer_id, v.order_ts, v.status, v.total_amount, v.currency, v.received_at, counts[k])
             for k, v in latest.items()}
-    state = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), bucket_width=50)
+    state = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"))
     state.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     got = {r.order_id: (r.customer_id, r.order_ts, r.status, r.total_amount, r.currency, r.last_received_at,
                         r.messages) for r in state.current().collect()}
@@ -102,7 +102,7 @@ def _split_feed(spark, tables_dir, parts: int) -> str:
 def test_state_survives_restart_between_batches(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     parts = _split_feed(spark, tables_dir, 3)
-    single = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"), bucket_width=50)
+    single = streams.CurrentOrderState(spark, tempfile.mkdtemp(prefix="state-"))
     single.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     want = sorted(map(tuple, single.current().collect()))
 
@@ -112,8 +112,8 @@ def test_state_survives_restart_between_batches(spark, data_root):
     for p in range(1, 4):
         spark.read.parquet(os.path.join(parts, f"in_{p}")).write.parquet(os.path.join(landing_dir, f"part={p}"))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-        streams.CurrentOrderState(spark, root, bucket_width=50).start(stream)
-    got = sorted(map(tuple, streams.CurrentOrderState(spark, root, bucket_width=50).current().collect()))
+        streams.CurrentOrderState(spark, root).start(stream)
+    got = sorted(map(tuple, streams.CurrentOrderState(spark, root).current().collect()))
     assert got == want
 
 
@@ -136,7 +136,7 @@ def test_daily_order_counts_match_brute_force(spark, tables_dir):
             c[2] += m.total_amount or 0
         else:
             c[1] += 1
-    job = streams.DailyOrderCounts(spark, tempfile.mkdtemp(prefix="daily-"), bucket_width=50)
+    job = streams.DailyOrderCounts(spark, tempfile.mkdtemp(prefix="daily-"))
     job.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     got = {r.order_date: [r.orders_count, r.late_orders, r.amount] for r in job.counts().collect()}
     assert got == want
@@ -174,3 +174,23 @@ def test_order_state_quarantines_malformed_lines_once(spark, data_root):
         state.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
     want = malformed_lines(spark.read.parquet(os.path.join(tables_dir, "order_feed.parquet"))).collect()
     assert sorted(map(tuple, state.quarantined().collect())) == sorted(map(tuple, want)) and want
+
+
+def test_feed_ingest_does_not_depend_on_file_order(spark, data_root):
+    """Files that arrive newest first, with a restart after each, give the same orders."""
+    tables_dir = tables_folder(data_root, "sf0.001")
+    feed = read_table(spark, tables_dir, "order_feed")
+    keys = read_table(spark, tables_dir, "landed_customers").select("customer_id").distinct()
+    stored = read_table(spark, tables_dir, "landed_orders").filter("order_id % 2 = 0")
+    once = streams.FeedIngest(spark, tempfile.mkdtemp(prefix="ingest-"), keys, stored)
+    once.start(streams.feed_stream(spark, os.path.join(tables_dir, "order_feed.parquet")))
+    want = sorted(map(tuple, once.appended().collect()), key=repr)
+
+    parts, arrivals, root = _split_feed(spark, tables_dir, 3), tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="ingest-")
+    for p in (3, 1, 2):
+        spark.read.parquet(os.path.join(parts, f"in_{p}")).write.parquet(os.path.join(arrivals, f"part={p}"))
+        stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
+        streams.FeedIngest(spark, root, keys, stored).start(stream)
+    late = streams.FeedIngest(spark, root, keys, stored)
+    assert sorted(map(tuple, late.appended().collect()), key=repr) == want and want
+    assert late.quarantined().count() == once.quarantined().count() > 0
