@@ -1,6 +1,6 @@
 """Deduplication that keeps the first row of each group under a total order.
 
-The winner of each group is found with a hash aggregation (``min`` of a struct
+The winner of each group is found with an aggregation (``min`` of a struct
 of the ordering columns and the row id), which combines map-side, so a group
 holding a large share of all rows never lands whole in one task. Winners are
 then matched back to their rows by the unique row id, a join without hot keys.

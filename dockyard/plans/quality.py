@@ -31,11 +31,13 @@ def duplicate_customers_by_email(customers: DataFrame) -> DataFrame:
                             F.col("customer_id").cast("bigint").alias("_id"))
     entry = F.struct(F.col("_sd").isNull().alias("a"), F.col("_sd").alias("b"),
                      F.col("_id").isNull().alias("c"), F.col("_id").alias("d"))
-    groups = rows.groupBy("email_lower").agg(
+    # Most emails occur once; only the others are gathered into lists.
+    shared = rows.groupBy("email_lower").count().filter("count > 1").select(F.col("email_lower").alias("_shared"))
+    groups = rows.join(shared, F.col("email_lower").eqNullSafe(F.col("_shared")), "left_semi").groupBy("email_lower").agg(
         F.count(F.lit(1)).alias("duplicate_count"),
         F.min("_sd").alias("earliest_signup_date"),
         F.array_sort(F.collect_list(entry)).alias("_ids"))
-    return (groups.filter(F.col("duplicate_count") > 1)
+    return (groups
             .select("email_lower", F.col("duplicate_count").cast("int").alias("duplicate_count"),
                     "earliest_signup_date",
                     F.transform("_ids", lambda s: s["d"]).alias("customer_ids"))

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from dockyard.functions import ALLOWED_STATUSES, normalize_status, parse_decimal, parse_utc_timestamp, utc_date
 from dockyard.operators import tagging
 from dockyard.operators.keys import mark_has_parent
+from dockyard.plans.landing import LandingStore
 from dockyard.plans.specs import ORDERS
+from dockyard.session import write_and_read
 from dockyard.sources.feed import ORDER_FIELDS, parse_lines
 from dockyard.streaming.batches import read_batches, write_batch
 
@@ -142,6 +144,15 @@ class FeedIngest(OrderStream):
         return (first.join(self.stored_orders.select("order_id"), "order_id", "left_anti")
                 .select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in ORDERS.columns]))
 
+    def append_to(self, store: LandingStore) -> None:
+        """Append the new orders to the landing orders table.
+
+        Orders that it holds are left out, so a repeated call adds nothing. A
+        message that arrives later no longer changes an appended order.
+        """
+        new = self.appended().join(store.table("orders").select("order_id"), "order_id", "left_anti")
+        store.append("orders", write_and_read(new, "feed_orders"))
+
 
 class CurrentOrderState(OrderStream):
     """Current state of each order: its latest counting message and their number."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from dockyard.functions import ALLOWED_STATUSES
 from tests.conftest import tables_folder
 from dockyard.plans import cleaning
+from dockyard.plans.landing import LandingStore
 from dockyard.sources.feed import ORDER_FIELDS, malformed_lines, parse_lines
 from dockyard.sources.tables import read_table
 from dockyard.streaming import feed as streams
@@ -194,3 +196,9 @@ def test_feed_ingest_does_not_depend_on_file_order(spark, data_root):
     late = streams.FeedIngest(spark, root, keys, stored)
     assert sorted(map(tuple, late.appended().collect()), key=repr) == want and want
     assert late.quarantined().count() == once.quarantined().count() > 0
+
+    store = LandingStore(spark, landing=f"feed_{uuid.uuid4().hex[:8]}")
+    store.create()
+    for _ in range(2):
+        late.append_to(store)
+        assert sorted(map(tuple, store.table("orders").collect()), key=repr) == want
