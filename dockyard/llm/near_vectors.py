@@ -27,6 +27,8 @@ CHUNK = 8192
 BLOCK = 1024
 #: Standard errors that an estimate may be off before a pair is missed.
 CONFIDENCE = 4.0
+#: No two pivots have a cosine of this or more, so all of a dense group is near the same pivot.
+PIVOTS_APART = 0.7
 
 
 def rotation(dims: int, seed: int = 11) -> np.ndarray:
@@ -65,12 +67,27 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _thinned(pivots: np.ndarray) -> np.ndarray:
+    """The pivots that are not close to an earlier one."""
+    kept = pivots[:0]
+    for at in range(0, len(pivots), BLOCK):
+        block = pivots[at:at + BLOCK]
+        block = block[~(block @ kept.T >= PIVOTS_APART).any(axis=1)]
+        close = block @ block.T >= PIVOTS_APART
+        apart = np.ones(len(block), dtype=bool)
+        for i in range(len(block)):
+            if apart[i]:
+                apart[i + 1:] &= ~close[i, i + 1:]
+        kept = np.concatenate([kept, block[apart]])
+    return kept
+
+
 def _placed(distinct: DataFrame, dims: int, probes: int, turn: np.ndarray) -> DataFrame:
     """Vectors with their code and nearest cells."""
     count = distinct.count()
     amount = int(min(1 << 16, max(1, 2 * np.sqrt(count))))
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(amount).select("vector").collect()
-    pivots = _unit(np.array([r[0] for r in sample], dtype=np.float64)).astype(np.float32) if sample else np.zeros((1, dims), np.float32)
+    pivots = _thinned(_unit(np.array([r[0] for r in sample], dtype=np.float64)).astype(np.float32)) if sample else np.zeros((1, dims), np.float32)
     shared = distinct.sparkSession.sparkContext.broadcast((pivots, turn))
     near = min(probes, len(pivots))
 
@@ -138,12 +155,12 @@ def _links(rows: pa.Table, turn: np.ndarray, threshold: float) -> pa.RecordBatch
         real = (a < b) & (inside | (own[a] != own[b]))
         for part in np.array_split(np.flatnonzero(real), 1 + len(a) // (1 << 18)):
             x, y = a[part], b[part]
-            close = np.einsum("ij,ij->i", unit[x], unit[y]) >= threshold
-            x, y = x[close], y[close]
             # A pair that shares several cells counts in the first of them.
             both = (cells[x][:, :, None] == cells[y][:, None, :]).any(axis=2)
             first = cells[x, both.argmax(axis=1)] == cell
             x, y = x[first], y[first]
+            close = np.einsum("ij,ij->i", unit[x], unit[y]) >= threshold
+            x, y = x[close], y[close]
             np.add.at(links, x, copies[y])
             np.add.at(links, y, copies[x])
             low = _joined(low, x, y)
@@ -177,7 +194,8 @@ def near_vector_groups(rows: DataFrame, vec_id: str = "vec_id", vector: str = "e
     (whether that is its own id). No pair below the threshold is linked. Pairs
     above it are found if they share one of their ``probes`` nearest pivots;
     more probes find more. The pivots are a sample of about twice the square
-    root of the number of vectors, at most 65536.
+    root of the number of vectors, at most 65536, without those that lie close
+    to another: members of a large group of near copies then share a pivot.
 
     Link with nothing: vectors that are null, all zero or hold null or
     non-finite values, those of another length than most, and rows without an

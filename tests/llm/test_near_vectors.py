@@ -39,6 +39,21 @@ def test_matches_all_pairs(spark, monkeypatch, chunk):
     assert all(got[i].n_links <= close[i].sum() - 1 and got[i].kept == (got[i].component_id == i) for i in got)
 
 
+def test_large_group_of_near_copies(spark):
+    """A third of all vectors are near copies of one; the default number of probes finds their links."""
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((6000, 64))
+    rows[::3] = rows[0] + rng.uniform(0.1, 0.28, (2000, 1)) * rng.standard_normal((2000, 64))
+    rows = rows.astype(np.float32)
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], SCHEMA)
+    got = {r.vec_id: r for r in near_vector_groups(table).collect()}
+    assert sum(r.n_links for r in got.values()) >= 0.999 * close.sum()
+    assert all(got[i].n_links <= close[i] for i in got)
+    assert {got[i].component_id for i in range(0, 6000, 3)} == {0}
+
+
 def test_bounds_hold():
     rng = np.random.default_rng(2)
     unit = rng.standard_normal((300, 48))
