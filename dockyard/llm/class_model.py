@@ -1,9 +1,11 @@
 """Score texts with a Brown class-based n-gram model.
 
-Frequent words are put into classes by exchange clustering: a word moves to the
-class that makes the training text most likely, until no move helps. All other
-words are classed by their form. The probability of a word is that of its class
-after the class before it, times that of the word within its class.
+The most frequent words are put into classes by exchange clustering: a word moves
+to the class that makes the training text most likely, until no move helps. Every
+other word that occurs often enough to judge joins the class that fits the classes
+around it best. Only words seen less often are classed by their form. The
+probability of a word is that of its class after the class before it, times that
+of the word within its class.
 """
 
 from __future__ import annotations
@@ -22,10 +24,14 @@ from dockyard.llm.quality import held_out
 from dockyard.llm.slabs import LOWER, NOT_SPACE, slabs, span_hashes, word_spans
 from dockyard.session import write_and_read
 
-#: Words with at least this share of all tokens are clustered, so there are at most 4000 of them.
-CLUSTERED_SHARE = 2.5e-4
-#: Counts of words with at least this share travel to every task, at most a million.
+#: Words that occur this often get a learned class.
+LEARNED_COUNT = 20
+#: So many of them, the most frequent, are clustered by exchange; the others join the classes found.
+EXCHANGED = 1000
+#: Counts of words with at least this share, and of all with a learned class, travel to every task.
 COMMON_SHARE = 1e-6
+#: Counts of neighbours that a task holds before it passes them on.
+HELD = 4_000_000
 FORMS = 12
 END = np.uint64(0)
 
@@ -36,8 +42,8 @@ class ClassModel:
 
     ``hashes`` is sorted; ``counts`` and ``label`` go with it. Labels below
     ``FORMS`` are word forms, the next is the end of a text, later ones are
-    clustered words. ``group`` maps labels to classes. ``moves`` holds log10
-    probabilities of a class after a class, ``within`` those of a clustered
+    words with a learned class. ``group`` maps labels to classes. ``moves`` holds
+    log10 probabilities of a class after a class, ``within`` those of such a
     word in its class; ``room`` is the number of tokens and words of each form.
     """
 
@@ -96,6 +102,56 @@ def _pair_counts(model, size: int):
     return run
 
 
+def _neighbours(shared, width: int):
+    """Per task: how often each class stands before (``side`` below ``width``) and after each word still without one."""
+
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes, n = np.unique(np.concatenate(held), return_counts=True)
+        place, side = np.divmod(codes, 2 * width)
+        return pa.RecordBatch.from_arrays([pa.array(place), pa.array(side.astype(np.int32)), pa.array(n.astype(np.int64))], ["place", "side", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, waiting = shared.value
+        held: list[np.ndarray] = []
+        for _, data, offsets in slabs(batches, "text", 4 << 20):
+            hashes, form, _ = tokens(data, offsets)
+            label, at = _labels(model, hashes, form)
+            group = model.group[label]
+            # Every text ends with an end, so the first word of all finds one before it as well.
+            here = np.flatnonzero((at >= 0) & waiting[at])
+            held += [at[here] * 2 * width + group[here - 1], at[here] * 2 * width + width + group[here + 1]]
+            if sum(map(len, held)) >= HELD:
+                yield rows(held)
+                held = []
+        if held:
+            yield rows(held)
+
+    return run
+
+
+def _best_classes(moves: np.ndarray, sizes: np.ndarray):
+    """The learned class that makes a word and its neighbours most likely; ``sizes`` counts the tokens of each."""
+    width, first = len(moves), len(moves) - len(sizes)
+    weights = np.concatenate([moves[:, first:], moves[first:].T])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [x for x in batches if x.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        places, row = np.unique(table.column("place").to_numpy(), return_inverse=True)
+        for at in range(0, len(places), 1 << 16):
+            own = (row >= at) & (row < at + (1 << 16))
+            amount = min(1 << 16, len(places) - at)
+            around = np.bincount((row[own] - at) * 2 * width + table.column("side").to_numpy()[own], table.column("n").to_numpy()[own],
+                                 amount * 2 * width).reshape(amount, 2 * width)
+            n = around[:, :width].sum(axis=1, keepdims=True)
+            best = first + (around @ weights - n * np.log10(sizes + n)).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(places[at:at + amount]), pa.array(best.astype(np.int32))], ["place", "class"])
+
+    return run
+
+
 def _gain(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -145,29 +201,56 @@ def exchange(left: np.ndarray, right: np.ndarray, n: np.ndarray, size: int, fixe
     return group
 
 
+def _common_count(total: int) -> float:
+    """How often a word occurs at least whose count travels to every task."""
+    return max(1.0, min(total * COMMON_SHARE, LEARNED_COUNT))
+
+
+def _class_pairs(texts: DataFrame, model: ClassModel, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels that follow each other in the texts: left, right and how often."""
+    pairs = (texts.mapInArrow(_pair_counts(texts.sparkSession.sparkContext.broadcast(model), size), "pair bigint, n bigint")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
+    return *np.divmod(pairs["pair"].to_numpy(np.int64), size), pairs["n"].to_numpy(np.float64)
+
+
+def _moves(left: np.ndarray, right: np.ndarray, n: np.ndarray, width: int) -> np.ndarray:
+    table = np.bincount(left * width + right, n, width * width).reshape(width, width)
+    # Half a count for every class after every class, so nothing is impossible.
+    return np.log10((table + 0.5) / (table.sum(axis=1, keepdims=True) + 0.5 * width))
+
+
 def _fit(words: DataFrame, texts: DataFrame, total: int, classes: int) -> ClassModel:
-    """Cluster the frequent words and estimate all class probabilities."""
-    common = words.filter(F.col("n") >= max(1.0, total * COMMON_SHARE)).toPandas() if total else words.limit(0).toPandas()
+    """Find the classes of all words that occur often enough and estimate all class probabilities."""
+    common = words.filter(F.col("n") >= _common_count(total)).toPandas() if total else words.limit(0).toPandas()
     hashes = np.append(common["word"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
     order = np.argsort(hashes, kind="stable")
     counts = np.append(common["n"].to_numpy(np.int64), 0)[order]
     form = np.append(common["form"].to_numpy(np.int64), 0)[order]
-    often = (counts >= total * CLUSTERED_SHARE) & (counts > 0) & (form < FORMS)
+    often = (counts >= LEARNED_COUNT) & (form < FORMS)
+    learned = np.flatnonzero(often)
+    learned = learned[np.argsort(-counts[learned], kind="stable")]
     label = form.copy()
-    label[often] = FORMS + 1 + np.arange(often.sum())
+    label[learned[:EXCHANGED]] = FORMS + 1 + np.arange(len(learned[:EXCHANGED]))
     model = ClassModel(hashes[order], counts, label)
-    size = FORMS + 1 + int(often.sum())
-    spark = texts.sparkSession
-    pairs = (texts.mapInArrow(_pair_counts(spark.sparkContext.broadcast(model), size), "pair bigint, n bigint")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
-    left, right = np.divmod(pairs["pair"].to_numpy(np.int64), size)
-    n = pairs["n"].to_numpy(np.float64)
-    model.group = exchange(left, right, n, size, FORMS + 1, classes)
-    width = FORMS + 1 + classes
-    table = np.bincount(model.group[left] * width + model.group[right], n, width * width).reshape(width, width)
-    # Half a count for every class after every class, so nothing is impossible.
-    model.moves = np.log10((table + 0.5) / (table.sum(axis=1, keepdims=True) + 0.5 * width))
-    single = np.zeros(size)
+    first, width, size = FORMS + 1, FORMS + 1 + classes, FORMS + 1 + len(learned[:EXCHANGED])
+    left, right, n = _class_pairs(texts, model, size)
+    model.group = exchange(left, right, n, size, first, classes)
+    model.moves = _moves(model.group[left], model.group[right], n, width)
+    rest = learned[EXCHANGED:]
+    if len(rest):
+        waiting = np.zeros(len(label), dtype=bool)
+        waiting[rest] = True
+        sizes = np.bincount(model.group[first:] - first, counts[learned[:EXCHANGED]], classes)
+        found = (texts.mapInArrow(_neighbours(texts.sparkSession.sparkContext.broadcast((model, waiting)), width), "place bigint, side int, n bigint")
+                 .repartition("place").mapInArrow(_best_classes(model.moves, sizes), "place bigint, class int").toPandas())
+        joined = np.zeros(len(label), dtype=np.int64)
+        joined[found["place"].to_numpy()] = found["class"].to_numpy()
+        model.group = np.concatenate([model.group, joined[rest]])
+        label = label.copy()
+        label[rest] = size + np.arange(len(rest))
+        model.moves = _moves(*_class_pairs(texts, ClassModel(model.hashes, counts, model.group[label]), width), width)
+        model.label = label
+    single = np.zeros(len(model.group))
     single[label[often]] = counts[often]
     model.within = np.log10(np.maximum(single, 1) / np.maximum(np.bincount(model.group, single, width)[model.group], 1))
     seldom = words.groupBy("form").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
@@ -228,8 +311,9 @@ def score_by_classes(docs: DataFrame, training: Column, doc_id: str = "doc_id",
     added to every count), ``score`` (the class model) and ``perplexity`` per
     token by the class model.
 
-    Word counts cover all training texts and stay distributed; only frequent
-    words go to every task. Null and empty texts have one token, the end. Rows
+    Word counts cover all training texts and stay distributed; only words that
+    occur ``LEARNED_COUNT`` times or more, and have a learned class, go to every
+    task of a large corpus, with some 30 bytes each. Null and empty texts have one token, the end. Rows
     that repeat an id are scored one by one. Without training texts all words
     are unknown; an empty table gives an empty result.
     """
@@ -243,7 +327,7 @@ def score_by_classes(docs: DataFrame, training: Column, doc_id: str = "doc_id",
                            *T._parse_datatype_string(SCORED).fields])
     scored = write_and_read(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(_score(model, ["id"]), schema), "class_model")
     seldom = (scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-              .join(words.filter(F.col("n") < max(1.0, total * COMMON_SHARE)).select("word", "n"), "word"))
+              .join(words.filter(F.col("n") < _common_count(total)).select("word", "n"), "word"))
     more = seldom.groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
     extra = F.coalesce("more", F.lit(0.0))
     return (scored.drop("words", "times").join(more, "row", "left").select(

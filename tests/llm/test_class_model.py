@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dockyard.llm import class_model
+from dockyard.llm.slabs import flat_bytes
 from tests.llm.tables import documents, prose
 
 
@@ -51,6 +53,30 @@ def test_probabilities_add_up(spark):
         assert 0.9 < total <= 1 + 1e-9
 
 
+def test_words_beyond_the_exchange_join_learned_classes(spark, monkeypatch):
+    """Words far below one in 4000 tokens are classed by their neighbours: those of one language stay apart from the other's."""
+    monkeypatch.setattr(class_model, "EXCHANGED", 100, raising=False)
+    rng = random.Random(5)
+    texts = []
+    for i in range(3000):
+        k = "ab"[i % 2]
+        own = [f"{k}{rng.randrange(50)}x" for _ in range(60)]
+        own[rng.randrange(1, 59)] = f"{k}{1000 + i // 2 % 50}x"
+        texts.append(" ".join(own))
+    texts = documents(spark, texts).select("text")
+    words = texts.mapInArrow(class_model._word_counts, "word bigint, form int, n bigint").groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n"))
+    model = class_model._fit(words, texts, words.agg(F.sum("n")).first()[0], 2)
+
+    def classes(names):
+        hashes, form, _ = class_model.tokens(*flat_bytes(pa.array([" ".join(names)])))
+        return set(model.group[class_model._labels(model, hashes, form)[0][:-1]].tolist())
+
+    a, b = (classes([f"{k}{1000 + i}x" for i in range(50)]) for k in "ab")
+    assert min(a | b) > class_model.FORMS
+    assert len(a) == len(b) == 1 and a != b
+    assert a == classes([f"a{i}x" for i in range(50)])
+
+
 def test_exchange_finds_groups():
     rng = np.random.default_rng(1)
     true = rng.integers(0, 3, 30)
