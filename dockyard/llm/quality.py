@@ -154,7 +154,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """Train the network on labelled documents.
 
     Training happens in one place on at most ``sample_docs`` whole texts of
-    together at most ``sample_bytes``, chosen by a hash of their id. ``label``
+    together at most ``sample_bytes``, chosen by a hash of their id; a text that
+    no longer fits is passed over, and smaller ones after it still count. ``label``
     is 1 for good and 0 for bad texts; null labels are passed over, and of
     several labels for one id the largest counts. Without labelled texts every
     text later scores 0.5.
@@ -162,11 +163,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     known = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label")).filter("id is not null and label is not null")
     sizes = (docs.select(F.col(doc_id).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).alias("size")).join(known, "id")
              .orderBy(F.xxhash64("id"), "id", "size").limit(sample_docs).collect())
-    total, chosen = 0, {}
+    needed: dict = {}
     for row in sizes:
-        total += row["size"]
-        if total <= sample_bytes:
-            chosen[row["id"]] = float(row["label"])
+        needed[row["id"]] = (needed.get(row["id"], (0,))[0] + row["size"], float(row["label"]))
+    total, chosen = 0, {}
+    for key, (size, mark) in needed.items():
+        if total + size <= sample_bytes:
+            total += size
+            chosen[key] = mark
     texts = docs.filter(F.col(doc_id).isin(list(chosen))).select(doc_id, text).collect() if chosen else []
     texts.sort(key=lambda r: (r[0], r[1] or ""))
     return train([r[1] for r in texts], np.array([chosen[r[0]] for r in texts]))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from dockyard.llm import quality
 from dockyard.llm.slabs import flat_bytes
@@ -33,6 +34,15 @@ def test_tells_unseen_texts_apart(spark):
     assert np.mean(right) > 0.95
 
 
+def test_text_over_the_budget_is_passed_over_alone(spark, monkeypatch):
+    texts, labels = _sample(60, 3)
+    first = documents(spark, texts).orderBy(F.xxhash64("doc_id")).first().doc_id
+    texts[first] = "long " * 20_000
+    marks = spark.createDataFrame([(i, int(x)) for i, x in enumerate(labels)], "doc_id bigint, quality int")
+    monkeypatch.setattr(quality, "train", lambda chosen, _: chosen)
+    assert quality.fit_quality(documents(spark, texts), marks, sample_bytes=90_000) == [x for i, x in enumerate(texts) if i != first]
+
+
 def test_pieces_give_the_same_scores(monkeypatch):
     texts, _ = _sample(40, 2)
     flat = flat_bytes(pa.array([*texts, None, "", " ".join(texts)]))
