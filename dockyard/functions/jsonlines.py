@@ -13,8 +13,6 @@ complete object followed by nothing yields exactly these two elements.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ from dockyard.functions.text import strip_whitespace
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _END = "digest of the line"
-_NUMBER_LITERAL = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Everything up to the next number outside of strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame
 
     A JSON string gives its content, a number its text as written, a nested
     value its JSON text; JSON null and absent keys give NULL. Columns of lines
-    that are not valid are NULL. Each line is parsed once.
+    that are not valid are NULL.
     """
     text, digest = F.col("_line_text"), F.md5("_line_text")
     fields = "".join(f", `{k}`: variant" for k in keys)
@@ -38,18 +37,18 @@ def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame
               .withColumn("_parsed", F.from_json(
                   F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]')),
                   f"array<struct<`{_END}`: string{fields}>>", _STRICT)))
+    if keys:
+        # Parsing a number drops how it was written, so numbers are also read as strings.
+        parsed = parsed.withColumn("_quoted", F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'),
+                                                          ", ".join(f"`{k}` string" for k in keys), _STRICT))
     first, second = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
     valid = F.coalesce((F.size("_parsed") == 2) & first.isNotNull() & (second[_END] == digest), F.lit(False))
     flagged = parsed.withColumn("_blank", F.coalesce(text == "", F.lit(True))).withColumn("_valid", valid)
-    columns = [F.when(F.col("_valid"), _field_text(text, first[k], k)).alias(k) for k in keys]
+    columns = [F.when(F.col("_valid"), _field_text(first[k], F.col("_quoted")[k])).alias(k) for k in keys]
     return flagged.select(*[F.col(c) for c in df.columns], "_blank", "_valid", *columns)
 
 
-def _field_text(line: Column, value: Column, key: str) -> Column:
-    as_text = F.try_variant_get(value, "$", "string")
+def _field_text(value: Column, spelled: Column) -> Column:
+    """The text of a value; ``spelled`` is the same value from the line whose numbers are quoted."""
     is_number = F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.lit(False))
-    # The parser drops trailing zeros of numbers, so the spelling comes from the
-    # line: that of the last number after such a key with exactly this value.
-    spelled = F.regexp_extract_all(line, F.lit(rf'"{re.escape(key)}"\s*:\s*({_NUMBER_LITERAL})\s*[,}}]'), 1)
-    exact = F.filter(spelled, lambda x: x.try_cast("decimal(38,10)") == as_text.try_cast("decimal(38,10)"))
-    return F.when(is_number, F.coalesce(F.try_element_at(exact, F.lit(-1)), as_text)).otherwise(as_text)
+    return F.when(is_number, spelled).otherwise(F.try_variant_get(value, "$", "string"))

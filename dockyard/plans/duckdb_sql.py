@@ -249,27 +249,26 @@ SELECT email, customer_id, signup_date, full_name, group_rows FROM r WHERE rn =
 # Reports ----------------------------------------------------------------------------------
 
 SKU_REVENUE_SQL = """
-SELECT oi.sku, CAST(sum(oi.quantity) AS BIGINT) AS total_units_sold,
-       CAST(sum(oi.quantity * oi.unit_price) AS DECIMAL(38,2)) AS total_revenue
-FROM landed_order_items oi JOIN landed_orders o ON oi.order_id = o.order_id
-WHERE o.status <> 'cancelled'
-GROUP BY oi.sku"""
+WITH lines AS (
+  SELECT sku, quantity AS units, quantity * unit_price AS amount FROM landed_order_items
+  WHERE order_id NOT IN (SELECT order_id FROM landed_orders WHERE status = 'cancelled'))
+SELECT sku, CAST(sum(units) AS BIGINT) AS total_units_sold, CAST(sum(amount) AS DECIMAL(38,2)) AS total_revenue
+FROM lines GROUP BY sku"""
 
 TOP_10_SKUS_SQL = """
-SELECT oi.sku, CAST(sum(oi.quantity) AS INTEGER) AS units_sold,
-       CAST(sum(oi.quantity * oi.unit_price) AS DECIMAL(14,2)) AS revenue
-FROM landed_order_items oi JOIN landed_orders o ON o.order_id = oi.order_id
-WHERE o.status IN ('placed', 'shipped')
-GROUP BY oi.sku
-ORDER BY sum(oi.quantity * oi.unit_price) DESC, sum(oi.quantity) DESC, oi.sku
-LIMIT 10"""
-
-_ORDER_REVENUE_CTE = """
-order_rev AS (
-  SELECT o.order_id, o.customer_id, o.order_ts, o.currency, sum(oi.quantity * oi.unit_price) AS order_revenue
-  FROM landed_orders o JOIN landed_order_items oi ON oi.order_id = o.order_id
-  WHERE o.status IN ('placed', 'shipped')
-  GROUP BY o.order_id, o.customer_id, o.order_ts, o.currency)"""
+WITH ranked AS (
+  SELECT sku, sum(quantity) AS units, sum(quantity * unit_price) AS amount,
+         row_number() OVER (ORDER BY sum(quantity * unit_price) DESC, sum(quantity) DESC, sku) AS place
+  FROM landed_order_items SEMI JOIN (FROM landed_orders WHERE status = 'placed' OR status = 'shipped') USING (order_id)
+  GROUP BY sku)
+SELECT sku, CAST(units AS INTEGER) AS units_sold, CAST(amount AS DECIMAL(14,2)) AS revenue
+FROM ranked WHERE place <= 10 ORDER BY place"""
+
+# Orders that count as sales, each with the ``amount`` of its lines.
+_SOLD_ORDERS = """
+sold AS (
+  SELECT * FROM (FROM landed_orders WHERE status = 'placed' OR status = 'shipped')
+  JOIN (SELECT order_id, sum(quantity * unit_price) AS amount FROM landed_order_items GROUP BY order_id) USING (order_id))"""
 
 CUSTOMER_LIFETIME_SPEND_SQL = """
 WITH line_totals AS (
@@ -286,39 +285,38 @@ TOP_10_CUSTOMERS_LIFETIME_SPEND_SQL = f"""
 SELECT * FROM ({CUSTOMER_LIFETIME_SPEND_SQL}) ORDER BY lifetime_spend DESC, customer_id LIMIT 10"""
 
 DAILY_METRICS_SQL = f"""
-WITH {_ORDER_REVENUE_CTE}
+WITH {_SOLD_ORDERS}
 SELECT CAST(timezone('UTC', order_ts) AS DATE) AS date, count(*) AS orders_count,
-       CAST(sum(order_revenue) AS DECIMAL(14,2)) AS total_revenue,
-       CAST(CAST((CAST(sum(order_revenue) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
+       CAST(sum(amount) AS DECIMAL(14,2)) AS total_revenue,
+       CAST(CAST((CAST(sum(amount) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
             / 100 AS DECIMAL(14,2)) AS average_order_value
-FROM order_rev GROUP BY 1"""
+FROM sold GROUP BY 1"""
 
 MONTHLY_REVENUE_SQL = f"""
-WITH {_ORDER_REVENUE_CTE}
+WITH {_SOLD_ORDERS}
 SELECT CAST(date_trunc('month', CAST(timezone('UTC', order_ts) AS DATE)) AS DATE) AS month, count(*) AS orders_count,
-       CAST(sum(order_revenue) AS DECIMAL(24,2)) AS total_revenue,
-       CAST(CAST((CAST(sum(order_revenue) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
+       CAST(sum(amount) AS DECIMAL(24,2)) AS total_revenue,
+       CAST(CAST((CAST(sum(amount) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
             / 100 AS DECIMAL(24,2)) AS average_order_value
-FROM order_rev GROUP BY 1"""
+FROM sold GROUP BY 1"""
 
-CATEGORY_REVENUE_SQL = """
-SELECT oi.category, CAST(sum(oi.quantity) AS BIGINT) AS units, count(DISTINCT oi.order_id) AS orders_count,
-       CAST(sum(oi.quantity * oi.unit_price) AS DECIMAL(24,2)) AS revenue
-FROM landed_order_items oi JOIN landed_orders o ON o.order_id = oi.order_id
-WHERE o.status IN ('placed', 'shipped')
-GROUP BY oi.category"""
+CATEGORY_REVENUE_SQL = f"""
+WITH {_SOLD_ORDERS}
+SELECT category, CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS orders_count,
+       CAST(sum(quantity * unit_price) AS DECIMAL(24,2)) AS revenue
+FROM landed_order_items SEMI JOIN sold USING (order_id) GROUP BY category"""
 
 REVENUE_BY_COUNTRY_SQL = f"""
-WITH {_ORDER_REVENUE_CTE}
-SELECT c.country_code, count(DISTINCT c.customer_id) AS customers_count, count(*) AS orders_count,
-       CAST(sum(r.order_revenue) AS DECIMAL(24,2)) AS revenue
-FROM order_rev r JOIN landed_customers c ON c.customer_id = r.customer_id
+WITH {_SOLD_ORDERS}
+SELECT c.country_code, count(DISTINCT customer_id) AS customers_count, count(*) AS orders_count,
+       CAST(sum(amount) AS DECIMAL(24,2)) AS revenue
+FROM sold JOIN landed_customers c USING (customer_id)
 GROUP BY c.country_code"""
 
 REVENUE_BY_CURRENCY_SQL = f"""
-WITH {_ORDER_REVENUE_CTE}
-SELECT currency, count(*) AS orders_count, CAST(sum(order_revenue) AS DECIMAL(24,2)) AS revenue
-FROM order_rev GROUP BY currency"""
+WITH {_SOLD_ORDERS}
+SELECT currency, count(*) AS orders_count, CAST(sum(amount) AS DECIMAL(24,2)) AS revenue
+FROM sold GROUP BY currency"""
 
 CUSTOMER_ORDER_SUMMARY_SQL = """
 WITH lines AS (SELECT order_id, sum(quantity * unit_price) AS rev FROM landed_order_items GROUP BY order_id)

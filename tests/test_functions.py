@@ -102,6 +102,8 @@ JSON_CASES = {
     '{"a": {"c":1}}': ('{"c":1}', None), '{"a": "1.50"}': ("1.50", None), '{"a": NaN}': None, '"x"': None,
     '{"a": 01}': None, '  {"a": 12345678.90}\t': ("12345678.90", None), '{"a":1}]': None,
     '{"a":1},{"b":2}': None, '{"b": {"a": 5}, "a": 7}': ("7", '{"a":5}'), '{"a": -0.10}': ("-0.10", None),
+    '{"a":1.50,"x":{"a":1.5}}': ("1.50", None), '{"a":1e40,"b":-0.10E+2}': ("1e40", "-0.10E+2"),
+    '{"a":' + "9" * 44 + '}': ("9" * 44, None), '{"\\u0061":1.50,"b":"a\\"1"}': ("1.50", 'a"1'), '{"a":[1.50],"b":0}': ("[1.5]", "0"),
     '{"a":1,"a":2}': ("2", None), '{"a": "dockyard:end-of-line"}': ("dockyard:end-of-line", None),
     '{"x":{"a":9007199254740992},"a":9007199254740993}': ("9007199254740993", None), '{"x":{"a":12},"a":"12.0"}': ("12.0", None),
 }
