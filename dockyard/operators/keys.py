@@ -23,6 +23,17 @@ def distinct_keys(frames: list[DataFrame], cols: list[str], as_names: list[str]
     return union.filter(cond).distinct()
 
 
+def mentioned_keys(stored: DataFrame, cols: list[str], delivered: DataFrame) -> DataFrame:
+    """Distinct keys of ``stored`` that rows of ``delivered`` mention.
+
+    Only the delivered keys are grouped. Stored rows are passed by once: they stay
+    where they are when the delivered keys fit a broadcast, or when the stored
+    table is bucketed by the key. Keys are compared in the stored type.
+    """
+    wanted = delivered.select(*[F.col(c).try_cast(stored.schema[c].dataType).alias(c) for c in cols]).dropna().distinct()
+    return stored.select(*cols).join(wanted, cols, "left_semi").distinct()
+
+
 def mark_has_parent(child: DataFrame, child_col: str, parent_keys: DataFrame,
                     parent_col: str, flag: str = "has_parent") -> DataFrame:
     """Add boolean ``flag``: the child's key equals a parent key (NULL never does).
@@ -39,7 +50,7 @@ def mark_key_conflicts(df: DataFrame, key_cols: list[str], eligible: Column,
                        repeated_flag: str = "_repeated", stored_flag: str = "_stored") -> DataFrame:
     """Flag keys that occur on two or more ``eligible`` rows, and keys present in
     ``stored_keys`` (a frame with ``key_cols``). Rows with a NULL key part get
-    neither flag. One aggregation and one join on the key.
+    neither flag. Of the stored keys only those that ``df`` mentions are used.
     """
     not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
     repeated = (df.filter(eligible & not_null).groupBy(*key_cols)
@@ -47,7 +58,7 @@ def mark_key_conflicts(df: DataFrame, key_cols: list[str], eligible: Column,
                 .select(*key_cols, F.lit(True).alias(repeated_flag), F.lit(None).cast("boolean").alias(stored_flag)))
     flags = repeated
     if stored_keys is not None:
-        stored = (stored_keys.select(*key_cols).filter(not_null).distinct()
+        stored = (mentioned_keys(stored_keys, key_cols, df)
                   .select(*key_cols, F.lit(None).cast("boolean").alias(repeated_flag), F.lit(True).alias(stored_flag)))
         flags = (repeated.unionByName(stored).groupBy(*key_cols)
                  .agg(F.max(repeated_flag).alias(repeated_flag), F.max(stored_flag).alias(stored_flag)))

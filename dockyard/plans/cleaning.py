@@ -32,7 +32,7 @@ from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email,
                                 parse_utc_timestamp, parse_whole_int)
 from dockyard.operators import tagging
 from dockyard.operators.dedup import group_winner_ids
-from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts
+from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts, mentioned_keys
 from dockyard.operators.tagging import RAW, REASON, ROW_ID, tag
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 
@@ -107,7 +107,7 @@ def judge_customers(t: DataFrame, stored: DataFrame | None = None, stored_key_ac
     stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
     n = _key_rule(n, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
     if stored is not None:
-        owners = stored.filter("email is not null").groupBy("email").agg(
+        owners = stored.join(n.select("email").dropna().distinct(), "email", "left_semi").groupBy("email").agg(
             F.min("customer_id").alias("_first_owner"), F.max("customer_id").alias("_last_owner"))
         n = n.join(owners, "email", "left")
         n = tag(n, "duplicate_key:email", (F.col("_first_owner") != F.col("customer_id")) | (F.col("_last_owner") != F.col("customer_id")))
@@ -247,10 +247,14 @@ class TaggedSet:
         return self.delivered(name).join(failed, ROW_ID)
 
 
-def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Distinct keys of a parent: its clean rows plus the stored rows."""
+def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str, children: DataFrame | None = None) -> DataFrame:
+    """Distinct keys of a parent: its clean rows plus the stored rows.
+
+    With ``children``, only stored keys that these rows mention in ``key`` count.
+    """
     frames = [tagging.clean_rows(tagged).select(F.col(key).cast("bigint").alias(key))]
     if stored is not None:
+        stored = stored if children is None else mentioned_keys(stored, [key], children)
         frames.append(stored.select(F.col(key).cast("bigint").alias(key)))
     return distinct_keys(frames, [key])
 
@@ -271,21 +275,24 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
     keep = materialize or work_copies(raw_customers.sparkSession)
     tagged: TaggedSet
 
-    def build(name: str, typed: DataFrame, judge, *known):
-        typed = keep(typed, f"{name}_typed")
-        judged = judge(typed, *known, stored_key_action)
-        return typed, keep(judged.drop(RAW), name) if keep_tagged else judged
+    def judged(name: str, typed: DataFrame, judge, *known):
+        out = judge(typed, *known, stored_key_action)
+        return typed, keep(out.drop(RAW), name) if keep_tagged else out
 
     def customers():
-        return build("customers", typed_customers(raw_customers), judge_customers, stored_customers)
+        typed = keep(typed_customers(raw_customers), "customers_typed")
+        return judged("customers", typed, judge_customers, stored_customers)
 
     def orders():
-        keys = keep(parent_keys(tagged.customers, stored_customers, "customer_id"), "customer_keys")
-        return build("orders", typed_orders(raw_orders), judge_orders, keys, stored_orders)
+        typed = keep(typed_orders(raw_orders), "orders_typed")
+        buyers = typed.select(F.col("_customer_id").alias("customer_id"))
+        keys = keep(parent_keys(tagged.customers, stored_customers, "customer_id", buyers), "customer_keys")
+        return judged("orders", typed, judge_orders, keys, stored_orders)
 
     def order_items():
-        keys = keep(parent_keys(tagged.orders, stored_orders, "order_id"), "order_keys")
-        return build("order_items", typed_order_items(raw_order_items), judge_order_items, keys, stored_order_items)
+        typed = keep(typed_order_items(raw_order_items), "order_items_typed")
+        keys = keep(parent_keys(tagged.orders, stored_orders, "order_id", typed), "order_keys")
+        return judged("order_items", typed, judge_order_items, keys, stored_order_items)
 
     tagged = TaggedSet(customers=customers, orders=orders, order_items=order_items)
     return tagged

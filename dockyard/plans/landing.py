@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dockyard.functions import utc_date
 from dockyard.operators import tagging
+from dockyard.operators.keys import mentioned_keys
 from dockyard.plans import cleaning, reports
 from dockyard.plans.specs import LANDING_TABLES, SPECS
 from dockyard.session import ensure_checkpoint_dir, fresh_dir, session_conf, work_dir
@@ -37,13 +38,19 @@ class LandingStore:
 
     ``location`` is the folder that holds the namespaces' data; by default a
     ``warehouse`` folder under the shared work folder.
+
+    Landing tables are bucketed by the first column of their key, so that joins on it
+    leave stored rows where they are. ``buckets`` belongs to the stored files: a
+    location must always be opened with the number it was made with. Take as
+    many as a join of the largest table needs tasks.
     """
 
     def __init__(self, spark: SparkSession, landing: str = "landing", reporting: str = "structured",
-                 location: str | None = None):
+                 location: str | None = None, buckets: int = 8):
         self.spark = spark
         self.landing = landing
         self.reporting = reporting
+        self.buckets = buckets
         self.location = location or os.path.join(work_dir(spark), "warehouse")
 
     def name(self, table: str) -> str:
@@ -67,6 +74,7 @@ class LandingStore:
                            f"LOCATION '{os.path.join(self.location, ns + '.db')}'")
         for spec in LANDING_TABLES:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) USING parquet "
+                           f"CLUSTERED BY ({spec.primary_key[0]}) INTO {self.buckets} BUCKETS "
                            f"LOCATION '{self.path(self.landing, spec.name)}'")
         # An empty write makes the folder, so its partitions can be looked up.
         rejects = self.path(self.landing, REJECTS_TABLE)
@@ -92,11 +100,16 @@ class LandingStore:
                                                 "nullable boolean")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows, bound to the table's columns by name."""
-        spec = SPECS.get(table)
-        if spec is not None:
-            rows = rows.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
-        rows.write.mode("append").saveAsTable(self.name(table))
+        """Append rows, bound to the table's columns by name, as one file per bucket."""
+        spec = SPECS[table]
+        rows = rows.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
+        rows.repartition(self.buckets, spec.primary_key[0]).write.insertInto(self.name(table))
+
+    def replace_rejects(self, delivery: str, rejects: DataFrame) -> None:
+        """Make ``rejects``, which may be empty, all that the rejects table holds of one delivery."""
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(REJECTS_TABLE)} PARTITION (delivery = '{delivery}') "
+                           "SELECT table_name, reason, raw_json FROM {rejects}", rejects=rejects)
 
 
 def materializer(spark: SparkSession, purpose: str):
@@ -118,9 +131,14 @@ def materializer(spark: SparkSession, purpose: str):
 
 def _clashes(new: DataFrame, stored: DataFrame, columns: list[str]) -> int:
     """How many values of ``columns`` the new rows repeat, among themselves or from the stored rows."""
-    both = (new.select(*columns, F.lit(1).alias("_new")).unionByName(stored.select(*columns, F.lit(0).alias("_new")))
-            .dropna(subset=columns))
-    return both.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), F.sum("_new").alias("_new")).filter("_n > 1 AND _new > 0").count()
+    repeated = new.select(*columns).dropna().groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return repeated.unionByName(mentioned_keys(stored, columns, new)).distinct().count()
+
+
+def _without_parent(rows: DataFrame, column: str, parents: DataFrame, stored: DataFrame, key: str) -> int:
+    """How many values of ``column`` are neither among the new parents nor stored."""
+    open_ = rows.select(F.col(column).alias(key)).dropna().distinct().join(parents.select(key), key, "left_anti")
+    return open_.join(mentioned_keys(stored, [key], open_), key, "left_anti").count()
 
 
 def assert_landing_constraints(rows: dict[str, DataFrame], store: LandingStore) -> None:
@@ -139,17 +157,15 @@ def assert_landing_constraints(rows: dict[str, DataFrame], store: LandingStore)
         for columns in (list(spec.primary_key), *([c] for c in spec.unique)):
             counts[f"unique:{','.join(columns)}"] = _clashes(df, stored, columns)
         for column, (parent, key) in spec.foreign_keys.items():
-            known = rows[parent].select(key).unionByName(store.table(parent).select(key)).withColumnRenamed(key, column)
-            counts[f"reference:{column}"] = df.filter(F.col(column).isNotNull()).join(known, column, "left_anti").count()
+            counts[f"reference:{column}"] = _without_parent(df, column, rows[parent], store.table(parent), key)
         problems += [f"{spec.name} {k}: {v}" for k, v in counts.items() if v]
     if problems:
         raise ConstraintViolation("; ".join(problems))
 
 
-def _delivery_name(tagged: cleaning.TaggedSet) -> str:
-    """A name that the same delivered rows always get, in any order."""
-    parts = [tagged.delivered(spec.name).agg(F.coalesce(F.sum(F.xxhash64(tagging.RAW).cast("decimal(38,0)")), F.lit(0))
-                                             .cast("string")).first()[0] for spec in LANDING_TABLES]
+def delivery_name(delivered: list[DataFrame]) -> str:
+    """A name that the same delivered rows, in ``_raw``, always get in any order."""
+    parts = [rows.agg(F.coalesce(F.sum(F.xxhash64(tagging.RAW).cast("decimal(38,0)")), F.lit(0)).cast("string")).first()[0] for rows in delivered]
     return hashlib.sha256(",".join(parts).encode()).hexdigest()[:16]
 
 
@@ -200,9 +216,7 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     assert_landing_constraints(loaded, store)
     rejects = cleaning.reject_records(tagged)
     # A repeated load replaces the rejects of its first run.
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        (rejects.withColumn("delivery", F.lit(_delivery_name(tagged))).write.mode("overwrite")
-         .insertInto(store.name(REJECTS_TABLE)))
+    store.replace_rejects(delivery_name([tagged.delivered(spec.name) for spec in LANDING_TABLES]), rejects)
     for spec in LANDING_TABLES:
         store.append(spec.name, loaded[spec.name])
     if publish:

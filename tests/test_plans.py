@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 import pytest
 
-from dockyard.plans import cleaning, quality, reports
+from dockyard.operators.keys import mentioned_keys
+from dockyard.plans import cleaning, landing, quality, reports
 from dockyard.session import session_conf
+from dockyard.sources.tables import read_table
 
 JOBS = {
     "clean_order_items": cleaning.clean_order_items_job,
@@ -53,3 +56,22 @@ def test_clean_rows_are_never_joined_back_to_their_delivery(spark, data_root, jo
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert joins and not any("_rid#" in line for line in joins), joins
     assert not any("_raw#" in line for line in plan.splitlines() if "Relation" not in line), plan
+
+
+def test_stored_keys_stay_in_place(spark, data_root):
+    """Checking a delivery against landing tables never moves or groups the stored rows."""
+    name = uuid.uuid4().hex[:8]
+    store = landing.LandingStore(spark, landing=f"landing_{name}", reporting=f"structured_{name}")
+    store.create()
+    tables_dir = os.path.join(data_root, "sf0.001")
+    for table in ("customers", "orders", "order_items"):
+        store.append(table, read_table(spark, tables_dir, f"landed_{table}"))
+    orders = cleaning.typed_orders(read_table(spark, tables_dir, "raw_orders"))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), session_conf(spark, "spark.sql.adaptive.enabled", "false"):
+        for delivered, column, table in ((orders, "order_id", "orders"), (orders.withColumnRenamed("_customer_id", "customer_id"), "customer_id", "customers")):
+            plan = _plan(mentioned_keys(store.table(table), [column], delivered))
+            stored_side = plan[:plan.index(f"landing_{name}")].splitlines()
+            depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in stored_side]
+            above = [line for i, line in enumerate(stored_side) if depth[i] < min(depth[i + 1:] or [999])]
+            assert any("SortMergeJoin" in line for line in above) and not any("Exchange" in line for line in above), plan
+            assert "Bucketed: true" in plan
