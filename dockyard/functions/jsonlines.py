@@ -34,13 +34,13 @@ def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame
     text, digest = F.col("_line_text"), F.md5("_line_text")
     fields = "".join(f", `{k}`: variant" for k in keys)
     parsed = (df.withColumn("_line_text", strip_whitespace(line_col))
-              .withColumn("_parsed", F.from_json(
+              .withColumn("_parsed", _once(F.from_json(
                   F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]')),
-                  f"array<struct<`{_END}`: string{fields}>>", _STRICT)))
+                  f"array<struct<`{_END}`: string{fields}>>", _STRICT))))
     if keys:
         # Parsing a number drops how it was written, so numbers are also read as strings.
-        parsed = parsed.withColumn("_quoted", F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'),
-                                                          ", ".join(f"`{k}` string" for k in keys), _STRICT))
+        parsed = parsed.withColumn("_quoted", _once(F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'),
+                                                                ", ".join(f"`{k}` string" for k in keys), _STRICT)))
     first, second = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
     valid = F.coalesce((F.size("_parsed") == 2) & first.isNotNull() & (second[_END] == digest), F.lit(False))
     flagged = parsed.withColumn("_blank", F.coalesce(text == "", F.lit(True))).withColumn("_valid", valid)
@@ -48,6 +48,12 @@ def parse_json_lines(df: DataFrame, line_col: str, keys: list[str]) -> DataFrame
     return flagged.select(*[F.col(c) for c in df.columns], "_blank", "_valid", *columns)
 
 
+def _once(value: Column) -> Column:
+    """``value``, computed once per row: an expression with a random part is never
+    copied into the filters and columns that use it."""
+    return F.when(F.rand() >= 0, value)
+
+
 def _field_text(value: Column, spelled: Column) -> Column:
     """The text of a value; ``spelled`` is the same value from the line whose numbers are quoted."""
     is_number = F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.lit(False))

@@ -5,54 +5,63 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle,
+                                                      TimerValues)
 
-from dockyard.session import fresh_dir
+from dockyard.session import fresh_dir, session_conf
 from dockyard.sources.tables import table_path
 from dockyard.streaming.batches import read_batches, write_batch
 from dockyard.streaming.feed import MESSAGE_POSITION, counts_condition, feed_stream, typed_messages
 
+#: Timers need a state store on disk.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALERT = "order_id bigint, since bigint, customer_id bigint"
 #: What is kept per order: its status, since when, the customer named then, and whether an alert was raised.
 PERIOD = "status string, since bigint, customer_id bigint, alerted boolean"
 
 
-def _watch(status: str, wait: int):
-    """Follow one order's status; ``wait`` is in microseconds.
+class StatusWatch(StatefulProcessor):
+    """Follow each order's status; ``wait`` is in microseconds.
 
     A timer wakes the order when the feed's time has passed the end of the wait, even
     if no message about it comes any more.
     """
 
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        alerts = []
-        period = list(state.get) if state.exists else None
-
-        def end_wait(now: int) -> None:
-            if period and period[0] == status and not period[3] and now > period[1] + wait:
-                alerts.append((key[0], period[1], period[2]))
-                period[3] = True
-
-        if state.hasTimedOut:
-            end_wait(period[1] + wait + 1)
-        else:
-            messages = pd.concat(list(chunks)).sort_values([*MESSAGE_POSITION, "status"], kind="stable")
-            for at, new, customer in zip(messages["received_at"], messages["status"], messages["customer_id"], strict=True):
-                end_wait(int(at))
-                if period is None or new != period[0]:
-                    period = [new, int(at), None if pd.isna(customer) else int(customer), False]
-        state.update(tuple(period))
-        if period[0] == status and not period[3]:
+    def __init__(self, status: str, wait: int):
+        self.status = status
+        self.wait = wait
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.period = handle.getValueState("period", PERIOD)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        period = self.period.get() if self.period.exists() else None
+        for message in sorted(rows, key=lambda r: (*(r[c] for c in MESSAGE_POSITION), r["status"])):
+            if self._overdue(period, message["received_at"]):
+                yield Row(order_id=key[0], since=period[1], customer_id=period[2])
+                period = (*period[:3], True)
+            if period is None or message["status"] != period[0]:
+                period = (message["status"], message["received_at"], message["customer_id"], False)
+        self.period.update(tuple(period))
+        if period[0] == self.status and not period[3]:
             # The stream's clock runs one millisecond behind the newest message.
-            due = (period[1] + wait) // 1000 - 1
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"order_id": pd.array([a[0] for a in alerts], "Int64"), "since": pd.array([a[1] for a in alerts], "Int64"),
-                            "customer_id": pd.array([a[2] for a in alerts], "Int64")})
+            self.handle.registerTimer(max((period[1] + self.wait) // 1000 - 1, timerValues.getCurrentWatermarkInMs()))
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        # The timer of an earlier period may still run; the state tells whether this one is over.
+        period = self.period.get()
+        if self._overdue(period, (timerValues.getCurrentWatermarkInMs() + 1) * 1000):
+            self.period.update((*period[:3], True))
+            yield Row(order_id=key[0], since=period[1], customer_id=period[2])
+
+    def _overdue(self, period: tuple | None, now: int) -> bool:
+        return period is not None and period[0] == self.status and not period[3] and now > period[1] + self.wait
 
-    return step
+    def close(self) -> None:
+        pass
 
 
 class StuckOrders:
@@ -73,17 +82,16 @@ class StuckOrders:
     def start(self, feed: DataFrame) -> None:
         """Work off all files that are there."""
         heard = typed_messages(feed.withWatermark("received_at", "1 millisecond"))
-        # Malformed lines move the clock too. The condition reads the time, which keeps
-        # the filter from being moved ahead of the clock.
-        counting = heard.filter(F.when(F.col("received_at").isNotNull(), counts_condition()))
+        # Malformed lines are dropped after the clock has seen them.
+        counting = heard.filter(counts_condition())
         # ``heard_at`` is the stream's clock, which timers need.
         messages = counting.select("order_id", F.col("received_at").alias("heard_at"), F.unix_micros("received_at").alias("received_at"),
                                    "file_name", "line_number", "status", "customer_id")
-        alerts = messages.groupBy("order_id").applyInPandasWithState(
-            _watch(self.status, self.wait), ALERT, PERIOD, "append", GroupStateTimeout.EventTimeTimeout)
-        (alerts.writeStream.outputMode("append").option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-         .foreachBatch(lambda rows, batch_id: write_batch(rows, os.path.join(self.root, "alerts"), batch_id))
-         .trigger(availableNow=True).start().awaitTermination())
+        alerts = messages.groupBy("order_id").transformWithState(StatusWatch(self.status, self.wait), ALERT, "Append", "EventTime")
+        with session_conf(self.spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+            (alerts.writeStream.outputMode("append").option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+             .foreachBatch(lambda rows, batch_id: write_batch(rows, os.path.join(self.root, "alerts"), batch_id))
+             .trigger(availableNow=True).start().awaitTermination())
 
     def alerts(self) -> DataFrame:
         """One row per order and period: since when it has had the status, and when the wait was over."""
