@@ -221,7 +221,8 @@ def _moves(left: np.ndarray, right: np.ndarray, n: np.ndarray, width: int) -> np
 
 def _fit(words: DataFrame, texts: DataFrame, total: int, classes: int) -> ClassModel:
     """Find the classes of all words that occur often enough and estimate all class probabilities."""
-    common = words.filter(F.col("n") >= _common_count(total)).toPandas() if total else words.limit(0).toPandas()
+    # The end of a text is always common, however few texts there are.
+    common = words.filter((F.col("n") >= _common_count(total)) | (F.col("form") == FORMS)).toPandas() if total else words.limit(0).toPandas()
     hashes = np.append(common["word"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
     order = np.argsort(hashes, kind="stable")
     counts = np.append(common["n"].to_numpy(np.int64), 0)[order]

@@ -12,6 +12,7 @@ does not grow with the square of the table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -198,8 +199,9 @@ def near_vector_groups(rows: DataFrame, vec_id: str = "vec_id", vector: str = "e
     to another: members of a large group of near copies then share a pivot.
 
     Link with nothing: vectors that are null, all zero or hold null or
-    non-finite values, those of another length than most, and rows without an
-    id, whose ``component_id`` is null. Rows that repeat an id share their
+    non-finite values, and rows without an id, whose ``component_id`` is null.
+    Vectors are compared with those of their own length, one length after the
+    other; a table should hold few lengths. Rows that repeat an id share their
     group. An empty table gives an empty result.
     """
     given = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -209,11 +211,11 @@ def near_vector_groups(rows: DataFrame, vec_id: str = "vec_id", vector: str = "e
     keyed = write_and_read(given.select("id", F.when(usable, F.col("vector")).alias("vector"))
                            .withColumn("h1", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
                            .withColumn("h2", F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit("copy"), "vector"))), "vectors")
-    common = keyed.filter("vector is not null").groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = common["dims"] if common else 1
-    distinct = write_and_read(keyed.filter(F.size("vector") == dims).groupBy("h1", "h2").agg(
+    distinct = write_and_read(keyed.filter("vector is not null").groupBy("h1", "h2").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
-    links = write_and_read(close_vectors(distinct, dims, threshold, probes), "vectors")
+    lengths = [r["dims"] for r in distinct.groupBy(F.size("vector").alias("dims")).count().filter("count > 1").orderBy("dims").collect()]
+    links = write_and_read(reduce(DataFrame.unionByName, [
+        close_vectors(distinct.filter(F.size("vector") == dims), dims, threshold, probes) for dims in lengths or [1]]), "vectors")
     groups = components(links.filter("other is not null"), "node", "other").withColumnRenamed("component", "lowest")
     counts = links.filter("other is null").groupBy("node").agg(F.sum("links").alias("links"))
     known = write_and_read(distinct.drop("vector").join(groups, "node", "left").join(counts, "node", "left").select(

@@ -39,6 +39,13 @@ def test_scores(spark, monkeypatch, common):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.1 * sum(r.n_tokens for r in unseen)
 
 
+def test_end_of_text_counts_among_few_texts(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "COMMON_SHARE", 0.5)
+    got = class_model.score_by_classes(documents(spark, ["a b a", "b c", "a"]), F.lit(True), classes=2).collect()
+    assert {r.doc_id: (r.n_tokens, r.n_known) for r in got} == {0: (4, 4), 1: (3, 3), 2: (2, 2)}
+    assert {r.doc_id: r.base_score for r in got}[2] == pytest.approx(2 * math.log10(4 / 14))
+
+
 def test_probabilities_add_up(spark):
     """After any class, all known words, the end and one unseen word per form make at most one."""
     docs = documents(spark, _tongues(200))

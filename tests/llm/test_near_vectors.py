@@ -69,7 +69,8 @@ def test_bounds_hold():
 def test_odd_tables(spark):
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, None, 1), (2, [0.0, 0.0], 1), (3, [1.0, None], 1), (4, [float("nan"), 1.0], 1), (5, [1.0, 2.0], 1), (5, [1.0, 2.0], None),
-            (None, [1.0, 2.0], 1), (7, [2.0, 4.0], 1), (8, [1.0, 2.0, 3.0], 1), (9, [float("inf"), 1.0], 1), (10, [], 1)]
+            (None, [1.0, 2.0], 1), (7, [2.0, 4.0], 1), (8, [1.0, 2.0, 3.0], 1), (9, [float("inf"), 1.0], 1), (10, [], 1),
+            (11, [2.0, 4.0, 6.1], 1), (12, [1.0, 2.0, 3.0, 4.0], 1), (13, [1.0, 2.0, 3.0, 4.0], 1)]
     got = sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in near_vector_groups(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(0, 0, None, True), (1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 0, 4, True), (5, 2, 5, True), (5, 2, 5, True),
-                   (7, 2, 5, False), (8, 0, 8, True), (9, 0, 9, True), (10, 0, 10, True)]
+                   (7, 2, 5, False), (8, 1, 8, True), (9, 0, 9, True), (10, 0, 10, True), (11, 1, 8, False), (12, 1, 12, True), (13, 1, 12, False)]
