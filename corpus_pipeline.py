@@ -6,6 +6,9 @@ of them; a stage can also be run alone on any table with the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,21 @@ from dockyard.llm.quality import fit_quality, held_out, score_quality
 from dockyard.session import write_and_read
 
 LEAST_QUALITY = 0.3
+OWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def other_columns_kept(stage: Callable) -> Callable:
+    """Hand further columns of the documents through ``stage`` unchanged, whatever they are called."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"_given_{i}" for i, c in enumerate(docs.columns) if c not in OWN}
+        return stage(spark, docs.withColumnsRenamed(others), sf_dir).withColumnsRenamed({new: c for c, new in others.items()})
+
+    return run
 
 
+@other_columns_kept
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality network scores at 0.3 or more."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out("doc_id", 5, 0))
@@ -26,11 +42,13 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return scored.filter(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
+@other_columns_kept
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take long lines that five or more documents share out of all but one."""
     return dedup_lines(spark, docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
+@other_columns_kept
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near-duplicates.
 
@@ -41,6 +59,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+@other_columns_kept
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten or more consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")

@@ -25,3 +25,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert 101 in got and not {102, 103, 105} & set(got)
     assert len({i for i in got if i % 4 == 0}) <= 3 and len(got) >= 290
     assert got[1].size == 60 and got[57].size == 72
+
+
+def test_columns_named_like_results_stay(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [None, "", *(prose(rng, 40) for _ in range(4))]
+    documents(spark, texts).limit(0).selectExpr("'i' AS item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, texts).selectExpr("*", "'w' AS n_words", "'h' AS n_hit", "'l' AS n_lines", "'d' AS n_dropped", "'q' AS _quality")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_test_passages):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert [tuple(r)[5:] for r in got.collect()] == [("w", "h", "l", "d", "q")] * len(texts)
