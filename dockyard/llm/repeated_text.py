@@ -10,6 +10,10 @@ that may repeat are sorted here, bucket by bucket:
   bytes, and long ties are resolved by ranks of sample positions that are
   computed before: from any suffix the next sample is less than ``STEP`` bytes
   away, and its rank stands for all bytes but ``STEP`` of the string.
+* The strings around a very frequent anchor are dealt out by a hash of their own
+  bytes, so a passage that many documents share does not meet in one task. A
+  bucket that is still large is read in parts, and what is left of these is
+  compared one distance from the anchor at a time.
 """
 
 from __future__ import annotations
@@ -22,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockyard.llm.seen_twice import maybe_in, seen_twice
-from dockyard.llm.slabs import flat_bytes, mix64, rolling_hashes, slabs, whole_runs
+from dockyard.llm.seen_twice import maybe_in, seen_twice_and_often
+from dockyard.llm.slabs import flat_bytes, mix64, rolling_hashes, slabs, span_hashes
 
 GRAM = 32
 STEP = 16
 #: Suffix groups that are sorted at a time.
 ROWS = 20_000
+#: Single strings that are passed on at a time.
+STRINGS = 50_000
 FOUND = "key bigint, id bigint, sign bigint, start bigint, anchor int, body binary, cut bigint"
 
 
@@ -107,8 +113,36 @@ def _several(keys: np.ndarray) -> np.ndarray:
     return count[at] > 1
 
 
-def _sorted_out(table: pa.Table, length: int, keep: bool) -> Iterator[pa.RecordBatch]:
-    """Cut what has an earlier copy among these rows; with ``keep``, pass on rows that still have first copies."""
+def _strings(rows: dict[str, np.ndarray], body: np.ndarray, begin: np.ndarray, row: np.ndarray, step: np.ndarray, length: int,
+             keys: np.ndarray) -> pa.RecordBatch:
+    """One row for each chosen string: the one that starts ``step`` bytes into its row's."""
+    bytes_ = np.lib.stride_tricks.sliding_window_view(body, length)[begin[row] + step].ravel()
+    ends = np.arange(len(row) + 1, dtype=np.int32) * length
+    bodies = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(bytes_)])
+    return _found(keys, rows["id"][row], rows["sign"][row], rows["start"][row] + step, (rows["anchor"][row] - step).astype(np.int32),
+                  bodies, np.zeros(len(row), np.int64))
+
+
+def _by_distance(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Cut copies within one bucket of any size: equal strings lie equally far from their anchor."""
+    table = table.combine_chunks()
+    rows = {k: table.column(k).to_numpy() for k in ("id", "sign", "start", "anchor")}
+    body, begin = flat_bytes(table.column("body").combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+    many = np.diff(begin) - length + 1
+    for distance in range(length - GRAM + 1):
+        step = rows["anchor"].astype(np.int64) - distance
+        own = np.flatnonzero((step >= 0) & (step < many))
+        if len(own) > 1:
+            strings = _strings(rows, body, begin, own, step[own], length, np.zeros(len(own), np.int64))
+            yield from _sorted_out(pa.Table.from_batches([strings]), length, keep=False)
+
+
+def _sorted_out(table: pa.Table, length: int, keep: bool, often: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut what has an earlier copy among these rows; with ``keep``, pass on rows that still have first copies.
+
+    Of rows whose anchor is in the filter ``often``, each first copy is passed on
+    by itself, under a key of its own bytes.
+    """
     if not table.num_rows:
         return
     table = table.combine_chunks()
@@ -138,6 +172,16 @@ def _sorted_out(table: pa.Table, length: int, keep: bool) -> Iterator[pa.RecordB
                      pa.nulls(len(own), pa.binary()), runs + length - 1)
     if keep:
         left = np.flatnonzero(np.bincount(row, ~apart, len(many)) > 0)
+        if often is not None:
+            spread = maybe_in(often, rows["key"].view(np.uint64))
+            left = left[~spread[left]]
+            single = np.flatnonzero(~apart & spread[row])
+            if len(single):
+                at = begin[row[single]] + step[single]
+                keys = span_hashes(body, at, at + length).view(np.int64)
+            for i in range(0, len(single), STRINGS):
+                own = single[i:i + STRINGS]
+                yield _strings(rows, body, begin, row[own], step[own], length, keys[i:i + STRINGS])
         yield _found(*(rows[k][left] for k in ("key", "id", "sign", "start", "anchor")), bodies.take(pa.array(left)), np.zeros(len(left), np.int64))
 
 
@@ -146,19 +190,23 @@ def _found(*columns) -> pa.RecordBatch:
 
 
 def _candidates(known, length: int):
-    """Per task: strings around repeated anchors, after sorting out copies within the task."""
+    """Per task: strings around repeated anchors, after sorting out copies within the task.
+
+    ``known`` broadcasts two filters: repeated anchors and very frequent ones.
+    """
 
     def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
-        several = _several(table.column("key").to_numpy())
-        yield from table.filter(pa.array(~several)).to_batches()
-        yield from _sorted_out(table.filter(pa.array(several)), length, keep=True)
+        keys = table.column("key").to_numpy()
+        compared = _several(keys) | maybe_in(known.value[1], keys.view(np.uint64))
+        yield from table.filter(pa.array(~compared)).to_batches()
+        yield from _sorted_out(table.filter(pa.array(compared)), length, keep=True, often=known.value[1])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for rows, data, offsets in slabs(batches, "text", 1 << 20):
             first, many, place, hashes = anchors(data, offsets, length)
-            maybe = np.flatnonzero(maybe_in(known.value, hashes))
+            maybe = np.flatnonzero(maybe_in(known.value[0], hashes))
             first, many, place, hashes = first[maybe], many[maybe], place[maybe], hashes[maybe]
             text = np.searchsorted(offsets, first, "right") - 1
             sizes = many + length - 1
@@ -176,19 +224,69 @@ def _candidates(known, length: int):
     return run
 
 
+def _tables(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """Join batches to tables of ``least`` rows or more, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= least:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def _compare(length: int):
+    """Compare whole buckets of rows that come sorted by key.
+
+    The last bucket of each table may go on in the next one. It is held back;
+    copies within a long part of it are sorted out first.
+    """
+    rows = ROWS
+
+    def finish(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(x.num_rows for x in held) > 1:
+            table = pa.Table.from_batches(held)
+            yield from _sorted_out(table, length, keep=False) if table.num_rows <= rows else _by_distance(table, length)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "key", ROWS):
-            cut = table.column("cut").to_numpy()
-            if (cut > 0).any():
-                yield from table.filter(pa.array(cut > 0)).to_batches()
-            table = table.filter(pa.array(cut == 0))
-            yield from _sorted_out(table.filter(pa.array(_several(table.column("key").to_numpy()))), length, keep=False)
+        held: list[pa.RecordBatch] = []
+        last = None
+        for table in _tables(batches, rows):
+            cut = table.column("cut").to_numpy() > 0
+            if cut.any():
+                yield from table.filter(pa.array(cut)).to_batches()
+                table = table.filter(pa.array(~cut))
+            if not table.num_rows:
+                continue
+            keys = table.column("key").to_numpy()
+            if held and keys[0] != last:
+                yield from finish(held)
+                held = []
+            begin, end = np.searchsorted(keys, last, "right") if held else 0, np.searchsorted(keys, keys[-1])
+            if begin and end:
+                yield from finish([*held, *table.slice(0, begin).to_batches()])
+                held = []
+            if begin < end:
+                inner = table.slice(begin, end - begin)
+                yield from _sorted_out(inner.filter(pa.array(_several(keys[begin:end]))), length, keep=False)
+            part, last = table.slice(end), keys[-1]
+            if part.num_rows <= rows // 4:
+                held += part.to_batches()
+                continue
+            for found in _sorted_out(part, length, keep=True):
+                if found.num_rows and found.column("cut")[0].as_py():
+                    yield found
+                else:
+                    held.append(found)
+        yield from finish(held)
 
     return run
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, filter_bits: int = 1 << 28) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, filter_bits: int = 1 << 28,
+                   spread_from: int = 200_000) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id or further ahead in the same
@@ -198,7 +296,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``filter_bits`` fixes the size of the filter of repeated anchors, 32 MB by
     default. There is an anchor for about every 35 bytes of text; a fuller filter
-    only lets more strings through to the exact comparison.
+    only lets more strings through to the exact comparison. The strings around
+    an anchor that occurs ``spread_from`` times or more are spread over all tasks.
 
     Ids are whole numbers. Documents without one come last. Documents that
     repeat an id are ordered by a hash of their text, and equal ones among them
@@ -212,7 +311,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for _, data, offsets in slabs(batches, "text", 1 << 20):
             yield anchors(data, offsets, length)[3]
 
-    known = docs.sparkSession.sparkContext.broadcast(seen_twice(placed.select("text"), anchor_hashes, filter_bits))
+    known = docs.sparkSession.sparkContext.broadcast(seen_twice_and_often(placed.select("text"), anchor_hashes, filter_bits, spread_from))
     cuts = (placed.mapInArrow(_candidates(known, length), FOUND).repartition("key").sortWithinPartitions("key")
             .mapInArrow(_compare(length), FOUND).groupBy("id", "sign")
             .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("cut")).alias("end"))).alias("cuts")))
