@@ -20,6 +20,7 @@ from dockyard.llm.quality import fit_quality, held_out, score_quality
 from dockyard.session import write_and_read
 
 LEAST_QUALITY = 0.3
+MIXED = ("doc_id", "size", "source_size", "target", "taken")
 OWN = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -36,7 +37,11 @@ def other_columns_kept(stage: Callable) -> Callable:
 
 @other_columns_kept
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality network scores at 0.3 or more."""
+    """Keep documents that the quality network scores at 0.3 or more.
+
+    Null texts are scored like empty ones. Rows that repeat an id are scored each
+    by its own text. An empty table stays empty.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out("doc_id", 5, 0))
     scored = score_quality(docs, fit_quality(docs, labels), score="_quality")
     return scored.filter(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
@@ -44,7 +49,11 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 @other_columns_kept
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take long lines that five or more documents share out of all but one."""
+    """Take long lines that five or more documents share out of all but one.
+
+    All documents stay, also those with a null or empty text. An empty table
+    stays empty.
+    """
     return dedup_lines(spark, docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -61,14 +70,24 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 @other_columns_kept
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten or more consecutive words of a benchmark item."""
+    """Drop documents that hold ten or more consecutive words of a benchmark item.
+
+    Null and empty texts hold none and stay; rows that repeat an id are judged
+    each by its own text. An empty table stays empty.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return mark_passages(spark, docs, benchmark).filter(F.col("n_hit") == 0).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each remaining document a 3:1:2 mix of the sources takes."""
-    return mix_sources(docs)
+    """The remaining documents, each with the words that a 3:1:2 mix of the sources takes from it.
+
+    Adds ``size``, ``source_size``, ``target`` and ``taken``; they replace columns
+    of the documents with these names. Null and empty texts stay with size 0,
+    documents without a source form one of their own, rows that repeat an id are
+    taken or left together, and an empty table stays empty.
+    """
+    return mix_sources(docs, keep=tuple(c for c in docs.columns if c not in MIXED))
 
 
 STAGES = [

@@ -60,22 +60,25 @@ def _threshold(rows: DataFrame, budgets: DataFrame, level: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
-                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, limit: float = 2.0, levels: int = 3) -> DataFrame:
+                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, limit: float = 2.0, levels: int = 3,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes.
 
     Returns ``doc_id``, ``size`` (words of the text), ``source_size``,
     ``target`` (words that the mix wants from the source) and ``taken``. A
     source whose target exceeds its size is repeated: all its documents are
     taken once, and those below the threshold once more. ``levels`` histograms
-    of 4096 buckets each narrow the threshold down.
+    of 4096 buckets each narrow the threshold down. Columns of ``docs`` named in
+    ``keep`` follow; they are read from it again and take no part in a shuffle.
 
     Null and empty texts have size 0. Documents without a source form a source
     of their own, the last. Rows that repeat an id are taken or left together.
     Every run takes the same documents. An empty table gives an empty result.
     """
-    rows = write_and_read(docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"),
-                                      F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
-                                      F.xxhash64(F.lit("mix"), F.col(doc_id)).alias("mark")), "mixing")
+    measured = [F.col(doc_id).alias("id"), F.col(source).alias("source"),
+                F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
+                F.xxhash64(F.lit("mix"), F.col(doc_id)).alias("mark")]
+    rows = write_and_read(docs.select(*measured), "mixing")
     sources = write_and_read(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, limit)
                              .withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)),
                              "mixing")
@@ -94,9 +97,13 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     limits = (sources.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left")
               .select(F.col("source").alias("_source"), "source_size", "target", "rounds", F.coalesce("_end", F.lit(0)).alias("_end")))
     again = (F.shiftrightunsigned("mark", 64 - STEP_BITS * levels) < F.col("_end")).cast("bigint")
-    return (rows.join(limits, F.col("source").eqNullSafe(F.col("_source")))
+    kept = [F.col(c).alias(f"_kept_{i}") for i, c in enumerate(keep)]
+    # The list of sources is small, so the documents stay where they are.
+    taken = docs.select(*measured, *kept) if keep else rows
+    return (taken.join(limits, F.col("source").eqNullSafe(F.col("_source")))
             .select(F.col("id").alias(doc_id), "size", "source_size", "target",
-                    (F.col("size") * (F.col("rounds") + again)).cast("bigint").alias("taken")))
+                    (F.col("size") * (F.col("rounds") + again)).cast("bigint").alias("taken"),
+                    *[F.col(f"_kept_{i}").alias(c) for i, c in enumerate(keep)]))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,19 @@ def test_stages_take_effect(spark, tmp_path):
     assert 101 in got and not {102, 103, 105} & set(got)
     assert len({i for i in got if i % 4 == 0}) <= 3 and len(got) >= 290
     assert got[1].size == 60 and got[57].size == 72
+    assert got[1].text == texts[1].split("\n")[0] and got[57].text == texts[57] and got[57].source == "b"
+
+
+def test_mix_of_odd_documents(spark, tmp_path):
+    texts = [None, "", "a b c", "a b c", "d e"]
+    docs = documents(spark, texts, ids=[1, 2, 3, 3, None], sources=[None, "x", "x", "x", "y"]).selectExpr("*", "'old' AS taken", "'s' AS _source", "'m' AS mark")
+    got = corpus_pipeline.mix_by_source(spark, docs, str(tmp_path))
+    assert got.columns == ["doc_id", "size", "source_size", "target", "taken", *[c for c in docs.columns if c not in ("doc_id", "taken")]]
+    rows = got.collect()
+    assert sorted((r.doc_id or 0, r.text, r.size) for r in rows if r.text) == [(0, "d e", 2), (3, "a b c", 3), (3, "a b c", 3)]
+    assert len(rows) == 5 and {r["_source"] + r.mark for r in rows} == {"sm"}
+    assert len({r.taken for r in rows if r.doc_id == 3}) == 1
+    assert corpus_pipeline.mix_by_source(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
 def test_columns_named_like_results_stay(spark, tmp_path):
