@@ -16,7 +16,7 @@ from dockyard.functions.text import strip_whitespace
 
 TIMESTAMP_PATTERN = (r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2})"
                      r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d{1,6})?"
-                     r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?$")
+                     r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$")
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from dockyard.functions import ALLOWED_STATUSES, normalize_status, parse_decimal, parse_utc_timestamp, utc_date
 from dockyard.operators import tagging
 from dockyard.operators.keys import mark_has_parent
-from dockyard.plans.landing import LandingStore
+from dockyard.plans import cleaning
+from dockyard.plans.landing import LandingStore, materializer
 from dockyard.plans.specs import ORDERS
 from dockyard.session import write_and_read
 from dockyard.sources.feed import ORDER_FIELDS, parse_lines
@@ -144,14 +145,16 @@ class FeedIngest(OrderStream):
         return (first.join(self.stored_orders.select("order_id"), "order_id", "left_anti")
                 .select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in ORDERS.columns]))
 
-    def append_to(self, store: LandingStore) -> None:
-        """Append the new orders to the landing orders table.
+    def append_to(self, store: LandingStore) -> DataFrame:
+        """Append the new orders to the landing orders table, and return them.
 
         Orders that it holds are left out, so a repeated call adds nothing. A
         message that arrives later no longer changes an appended order.
         """
         new = self.appended().join(store.table("orders").select("order_id"), "order_id", "left_anti")
-        store.append("orders", write_and_read(new, "feed_orders"))
+        new = write_and_read(new, "feed_orders")
+        store.append("orders", new)
+        return new
 
 
 class CurrentOrderState(OrderStream):
@@ -195,38 +198,38 @@ class DailyOrderCounts(OrderStream):
                 F.coalesce(F.sum(F.when(F.col("on_time"), F.col("total_amount"))), F.lit(0)).cast("decimal(24,2)").alias("amount"))
 
 
+def ingest_feed(store: LandingStore, feed: DataFrame, customers: DataFrame, root: str) -> DataFrame:
+    """Stream the feed into the landing orders table and return the orders it gained.
+
+    Parents are the stored customers and the clean ones of the delivery
+    ``customers``. The stream's tables and checkpoint lie under ``root``; a call
+    with the same ``root`` goes on where the last one stopped.
+    """
+    keep = materializer(store.spark, "feed_ingest_inputs")
+    stored = store.table("customers")
+    keys = keep(cleaning.parent_keys(cleaning.tag_customers(customers, stored, materialize=keep), stored, "customer_id"), "customer_keys")
+    ingest = FeedIngest(store.spark, root, keys, store.table("orders"))
+    ingest.start(feed)
+    return ingest.append_to(store)
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order feed of a folder of tables, as a stream."""
     from dockyard.sources.tables import table_path
     return feed_stream(spark, table_path(tables_dir, "order_feed"))
 
 
-def stream_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed into the orders: parents are stored customers plus the
-    clean customers of the delivery; stored orders are never appended again."""
-    from dockyard.plans import cleaning
-    from dockyard.plans.landing import materializer
-    from dockyard.session import fresh_dir
-    from dockyard.sources.tables import read_table
-    keep = materializer(spark, "feed_ingest_inputs")
-    landed = read_table(spark, tables_dir, "landed_customers")
-    tagged = cleaning.tag_customers(read_table(spark, tables_dir, "raw_customers"), landed, materialize=keep)
-    keys = keep(cleaning.parent_keys(tagged, landed, "customer_id"), "customer_keys")
-    ingest = FeedIngest(spark, fresh_dir(spark, "feed_ingest"), keys, read_table(spark, tables_dir, "landed_orders"))
-    ingest.start(_feed(spark, tables_dir))
-    return ingest.appended()
-
-
 def feed_current_order_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockyard.session import fresh_dir
     state = CurrentOrderState(spark, fresh_dir(spark, "order_state"))
-    state.start(_feed(spark, tables_dir))
+    state.start(stored_feed(spark, tables_dir))
     return state.current()
 
 
 def stream_daily_order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockyard.session import fresh_dir
     counts = DailyOrderCounts(spark, fresh_dir(spark, "daily_order_counts"))
-    counts.start(_feed(spark, tables_dir))
+    counts.start(stored_feed(spark, tables_dir))
     return counts.counts()

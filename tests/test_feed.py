@@ -199,6 +199,17 @@ def test_feed_ingest_does_not_depend_on_file_order(spark, data_root):
 
     store = LandingStore(spark, landing=f"feed_{uuid.uuid4().hex[:8]}")
     store.create()
-    for _ in range(2):
-        late.append_to(store)
+    for gained in (want, []):
+        assert sorted(map(tuple, late.append_to(store).collect()), key=repr) == gained
         assert sorted(map(tuple, store.table("orders").collect()), key=repr) == want
+
+
+def test_feed_adds_its_orders_to_the_landing_table_once(spark, data_root):
+    tables_dir = tables_folder(data_root, "sf0.001")
+    store = LandingStore(spark, landing=f"feed_{uuid.uuid4().hex[:8]}")
+    store.create()
+    customers, root = read_table(spark, tables_dir, "raw_customers"), tempfile.mkdtemp(prefix="ingest-")
+    gained = [sorted(map(tuple, streams.ingest_feed(store, streams.stored_feed(spark, tables_dir), customers, root).collect()), key=repr)
+              for _ in range(2)]
+    assert gained[0] == sorted(map(tuple, store.table("orders").collect()), key=repr) and gained[0]
+    assert gained[1] == []

@@ -28,6 +28,8 @@ TIMESTAMP_CASES = {
     "2024/03/04 12:00:00": dt.datetime(2024, 3, 4, 12, 0),
     "2024/03/04": dt.datetime(2024, 3, 4),
     " 2024-03-04\t": dt.datetime(2024, 3, 4),
+    "2024-03-01T08:12:00-23:30": dt.datetime(2024, 3, 2, 7, 42),
+    "2024-03-01T08:12:00+24:00": None,
     "2024-03-01T08:12:00.123+05:30": dt.datetime(2024, 3, 1, 2, 42, 0, 123000),
     "2024-11-04T18:29:58-05:00": dt.datetime(2024, 11, 4, 23, 29, 58),
     "2024-02-30": None, "2023-02-29": None, "12:00:00": None, "2024-13-01": None, "1709280000": None,
