@@ -69,7 +69,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     source whose target exceeds its size is repeated: all its documents are
     taken once, and those below the threshold once more. ``levels`` histograms
     of 4096 buckets each narrow the threshold down. Columns of ``docs`` named in
-    ``keep`` follow; they are read from it again and take no part in a shuffle.
+    ``keep`` follow; they are read from it again, without a shuffle if the list of
+    sources is small enough to be broadcast.
 
     Null and empty texts have size 0. Documents without a source form a source
     of their own, the last. Rows that repeat an id are taken or left together.
@@ -98,8 +99,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
               .select(F.col("source").alias("_source"), "source_size", "target", "rounds", F.coalesce("_end", F.lit(0)).alias("_end")))
     again = (F.shiftrightunsigned("mark", 64 - STEP_BITS * levels) < F.col("_end")).cast("bigint")
     kept = [F.col(c).alias(f"_kept_{i}") for i, c in enumerate(keep)]
-    # The list of sources is small, so the documents stay where they are.
-    taken = docs.select(*measured, *kept) if keep else rows
+    taken = rows
+    if keep:
+        # Spark knows the size of a written table before it plans the join, so it
+        # moves the short list of sources and not the documents.
+        taken, limits = docs.select(*measured, *kept), write_and_read(limits, "mixing")
     return (taken.join(limits, F.col("source").eqNullSafe(F.col("_source")))
             .select(F.col("id").alias(doc_id), "size", "source_size", "target",
                     (F.col("size") * (F.col("rounds") + again)).cast("bigint").alias("taken"),
