@@ -78,17 +78,18 @@ def misspelt_emails(customers: list[DataFrame]) -> DataFrame:
     order, whether each is valid, and how many customers use each.
     """
     emails = write_and_read(_customer_rows(*customers).filter("email <> ''").groupBy("email").agg(
-        F.count_distinct("customer_id").alias("customers")).withColumn("valid", is_valid_email("email")), "emails")
+        F.count_distinct("customer_id").alias("customers")), "emails")
     left = F.transform(F.sequence(F.lit(1), F.length("email")),
                        lambda i: F.concat(F.substring("email", F.lit(1), i - 1), F.substring(F.col("email"), i + 1, F.length("email"))))
     # The hash stands for the text, so what is shuffled doesn't grow with the square of the length.
     keys = F.array_distinct(F.transform(F.concat(F.array("email"), left), lambda x: F.xxhash64(x)))
-    filed = emails.select("email", F.explode(keys).alias("key"))
-    pairs = (filed.withColumnRenamed("email", "email_1").join(filed.withColumnRenamed("email", "email_2"), "key")
-             .filter((F.col("email_1") < F.col("email_2")) & (F.levenshtein("email_1", "email_2", 1) == 1)).select("email_1", "email_2").distinct())
-    for side in ("1", "2"):
-        pairs = pairs.join(emails.toDF(f"email_{side}", f"customers_{side}", f"valid_{side}"), f"email_{side}")
-    return pairs.select("email_1", "email_2", "valid_1", "valid_2", "customers_1", "customers_2")
+    filed = emails.select("email", "customers", F.explode(keys).alias("key"))
+    one, other = [filed.toDF(f"email_{side}", f"customers_{side}", "key") for side in ("1", "2")]
+    # Size estimates don't count the rows that explode adds, so without the hint this could become a broadcast far too large for it.
+    pairs = (one.hint("merge").join(other, "key")
+             .filter((F.col("email_1") < F.col("email_2")) & (F.levenshtein("email_1", "email_2", 1) == 1)).drop("key").distinct())
+    return pairs.select("email_1", "email_2", is_valid_email("email_1").alias("valid_1"), is_valid_email("email_2").alias("valid_2"),
+                        "customers_1", "customers_2")
 
 
 def _customer_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:

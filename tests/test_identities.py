@@ -72,6 +72,13 @@ def test_all_misspelt_pairs(spark):
     assert all(r.valid_1 == ("@x.io" in r.email_1 and r.email_1.isascii()) for r in got)
 
 
+def test_filed_emails_are_never_broadcast(spark):
+    """Each email is filed under as many texts as it has characters, which no size estimate counts."""
+    pairs = identities.misspelt_emails([spark.createDataFrame([(1, "ab@x.io", None), (2, "ac@x.io", None)], CUSTOMER)])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
 def test_jobs_on_odd_tables(spark, data_root):
     tables_dir = tables_folder(data_root, "odd")
     merged = identities.merge_duplicate_customers_job(spark, tables_dir).collect()
