@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from dockyard.operators.asof import join_last_earlier
 from dockyard.plans import baskets, buyers, cleaning, prices
@@ -71,6 +72,17 @@ def test_sku_sets(spark):
         assert r.lift == pytest.approx(r.baskets / len(sold) / chance)
 
 
+def test_sku_sets_are_sought_in_more_tasks_the_more_baskets_there_are(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(baskets, "BASKETS_PER_TASK", 10)
+    monkeypatch.setattr(baskets, "FPGrowth", lambda **how: asked.append(how["numPartitions"]) or FPGrowth(**how))
+    orders = spark.range(200).selectExpr("id AS order_id", "'placed' AS status")
+    lines = orders.selectExpr("order_id", "explode(array('a', 'b', concat('c', order_id % 50))) AS sku")
+    found = {tuple(r.skus): r.baskets for r in baskets.skus_bought_together(orders, lines).collect()}
+    assert asked == [20]
+    assert found[("a", "b")] == 200 and len(found) == 1 + 50 * 3 and found[("a", "b", "c7")] == 4
+
+
 def test_price_job_has_one_row_per_new_line(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     rows = prices.price_against_last_sale_job(spark, tables_dir).collect()
