@@ -8,10 +8,14 @@ at the stored table; foreign keys look for child keys with no parent.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Distinct keys are held in memory while they are counted, so a task gets no more than about this many.
+KEYS_PER_TASK = 500_000
+
 
 def count_nulls(df: DataFrame, columns: list[str], label) -> DataFrame:
     """One row per column: ``label(column)`` columns plus ``violations``, the NULL count.
@@ -44,11 +48,14 @@ def repeated_or_stored_keys(batch: DataFrame, key_cols: list[str], stored: DataF
     Columns: the key columns, ``batch_rows`` and ``stored``.
     """
     not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
-    counts = batch.filter(not_null).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("batch_rows"))
+    # Keys pack so well that the bytes of a shuffle say little about the memory they take, so tasks are cut by rows.
+    rows = max(df.count() for df in (batch, stored) if df is not None)
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, ceil(rows / KEYS_PER_TASK))
+    counts = batch.select(*key_cols).filter(not_null).repartition(tasks, *key_cols).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("batch_rows"))
     if stored is None:
         flagged = counts.withColumn("stored", F.lit(False))
     else:
-        stored_keys = stored.select(*key_cols).filter(not_null).distinct().withColumn("_s", F.lit(True))
+        stored_keys = stored.select(*key_cols).filter(not_null).repartition(tasks, *key_cols).distinct().withColumn("_s", F.lit(True))
         flagged = (counts.join(stored_keys, key_cols, "left")
                    .withColumn("stored", F.coalesce(F.col("_s"), F.lit(False))).drop("_s"))
     return flagged.filter((F.col("batch_rows") > 1) | F.col("stored"))

@@ -9,6 +9,7 @@ import uuid
 
 import pytest
 
+from dockyard.operators import checks
 from dockyard.operators.keys import mentioned_keys
 from dockyard.plans import cleaning, landing, quality, reports
 from dockyard.session import session_conf
@@ -75,3 +76,12 @@ def test_stored_keys_stay_in_place(spark, data_root):
             above = [line for i, line in enumerate(stored_side) if depth[i] < min(depth[i + 1:] or [999])]
             assert any("SortMergeJoin" in line for line in above) and not any("Exchange" in line for line in above), plan
             assert "Bucketed: true" in plan
+
+
+def test_key_checks_use_more_tasks_the_more_keys_there_are(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 10)
+    batch = spark.createDataFrame([(i % 150, None if i == 7 else 1) for i in range(200)], "order_id bigint, line_no int")
+    stored = spark.createDataFrame([(140, 1), (140, 1), (999, 1)], batch.schema)
+    found = checks.repeated_or_stored_keys(batch, ["order_id", "line_no"], stored)
+    assert _plan(found).count(", 20), REPARTITION_BY_NUM") == 2
+    assert {(r.order_id, r.batch_rows, r.stored) for r in found.collect()} == {(i, 2, False) for i in range(50) if i != 7} | {(140, 1, True)}
