@@ -23,15 +23,20 @@ def distinct_keys(frames: list[DataFrame], cols: list[str], as_names: list[str]
     return union.filter(cond).distinct()
 
 
-def mentioned_keys(stored: DataFrame, cols: list[str], delivered: DataFrame) -> DataFrame:
-    """Distinct keys of ``stored`` that rows of ``delivered`` mention.
+def mentioned_rows(stored: DataFrame, cols: list[str], delivered: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose key ``cols`` some row of ``delivered`` mentions.
 
     Only the delivered keys are grouped. Stored rows are passed by once: they stay
     where they are when the delivered keys fit a broadcast, or when the stored
     table is bucketed by the key. Keys are compared in the stored type.
     """
     wanted = delivered.select(*[F.col(c).try_cast(stored.schema[c].dataType).alias(c) for c in cols]).dropna().distinct()
-    return stored.select(*cols).join(wanted, cols, "left_semi").distinct()
+    return stored.join(wanted, cols, "left_semi")
+
+
+def mentioned_keys(stored: DataFrame, cols: list[str], delivered: DataFrame) -> DataFrame:
+    """Distinct keys of ``stored`` that rows of ``delivered`` mention (see :func:`mentioned_rows`)."""
+    return mentioned_rows(stored.select(*cols), cols, delivered).distinct()
 
 
 def mark_has_parent(child: DataFrame, child_col: str, parent_keys: DataFrame,

@@ -43,6 +43,11 @@ def tag(df: DataFrame, reason: str, failed: Column) -> DataFrame:
     return df.withColumn(REASON, F.when(hit, F.lit(reason)).otherwise(F.col(REASON)))
 
 
+def first_failure(rules: dict[str, Column]) -> Column:
+    """The reason of the first rule whose condition is true, NULL when there is none."""
+    return F.coalesce(*[F.when(failed, F.lit(reason)) for reason, failed in rules.items()])
+
+
 def is_clean() -> Column:
     return F.col(REASON).isNull()
 

@@ -22,9 +22,10 @@ order_items
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email, normalize_email,
@@ -32,12 +33,15 @@ from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email,
                                 parse_utc_timestamp, parse_whole_int)
 from dockyard.operators import tagging
 from dockyard.operators.dedup import group_winner_ids
-from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts, mentioned_keys
+from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts, mentioned_keys, mentioned_rows
 from dockyard.operators.tagging import RAW, REASON, ROW_ID, tag
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 
 _KEEP = [ROW_ID, RAW, REASON]
 
+# Tables whose clean rows decide about those of another one.
+PARENTS = ("customers", "orders")
+
 # Rows whose key is already stored are skipped, not rejected, when a load is
 # re-runnable; their reason starts with this prefix.
 SKIPPED = "skipped:stored_key"
@@ -56,12 +60,22 @@ def _key_rule(t: DataFrame, keys: list[str], stored_keys: DataFrame | None, reas
     """Keys repeated among rows still clean reject all of them. A key already
     stored rejects the row too, unless such rows are to be skipped: then
     ``_in_store`` marks them for :func:`_skip_stored`, after all other rules."""
+    t = mark_key_conflicts(t, keys, tagging.is_clean(), stored_keys, "_dup", "_in_store")
+    return _tag_conflicts(t, reason, stored_key_action)
+
+
+def _tag_conflicts(t: DataFrame, reason: str, stored_key_action: str) -> DataFrame:
     if stored_key_action not in ("reject", "skip"):
         raise ValueError("stored_key_action must be 'reject' or 'skip'")
-    t = mark_key_conflicts(t, keys, tagging.is_clean(), stored_keys, "_dup", "_in_store")
     return tag(t, reason, F.col("_dup") if stored_key_action == "skip" else F.col("_dup") | F.col("_in_store"))
 
 
+def _tag_keys(t: DataFrame, reason: str, stored_key_action: str) -> DataFrame:
+    """Tag rows with their missing value ``_gap``, else with a repeated or stored key."""
+    t = t.withColumn(REASON, F.coalesce(REASON, "_gap"))
+    return _skip_stored(_tag_conflicts(t, reason, stored_key_action), stored_key_action)
+
+
 def _skip_stored(t: DataFrame, stored_key_action: str) -> DataFrame:
     """Skip rows whose only fault is that their key is already stored."""
     return tag(t, SKIPPED, F.col("_in_store")) if stored_key_action == "skip" else t
@@ -137,18 +151,36 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def _order_faults(orders: DataFrame, customer_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What is wrong with each order id and customer id (``_order``, ``_buyer``), found on
+    these ids alone: the customer is unknown, or the order id is repeated or stored.
+
+    ``orders`` has both ids and ``_whole``, whether the row passes all rules of its own.
+    """
+    known = mark_has_parent(orders, "_customer_id", customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck")), "_ck", "_known")
+    ids = known.select(F.col("order_id").alias("_order"), F.col("_customer_id").alias("_buyer"), (~F.col("_known")).alias("_orphan"),
+                       (F.col("_whole") & F.col("_known")).alias("_counts"), F.lit(False).alias("_old"))
+    if stored is not None:
+        ids = ids.unionByName(mentioned_keys(stored, ["order_id"], orders).select(
+            F.col("order_id").alias("_order"), F.lit(None).cast("bigint").alias("_buyer"), F.lit(False).alias("_orphan"),
+            F.lit(False).alias("_counts"), F.lit(True).alias("_old")))
+    same_id = Window.partitionBy("_order")
+    ids = ids.withColumns({"_dup": F.col("_order").isNotNull() & (F.count_if("_counts").over(same_id) > 1),
+                           "_in_store": F.max("_old").over(same_id)})
+    return (ids.filter(~F.col("_old") & (F.col("_orphan") | F.col("_dup") | F.col("_in_store")))
+            .select("_order", "_buyer", "_orphan", "_dup", "_in_store").distinct())
+
+
 def judge_orders(t: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
                  stored_key_action: str = "reject") -> DataFrame:
-    """Apply the order rules to :func:`typed_orders`."""
+    """Apply the order rules to :func:`typed_orders`. Whole rows are moved once, to meet their faults."""
     n = tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
-    keys = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
-    n = mark_has_parent(n, "_customer_id", keys, "_ck", flag="_has_customer")
-    n = tag(n, "missing_customer", ~F.col("_has_customer"))
-    n = tag(n, "not_null:order_id", F.col("order_id").isNull())
-    n = tag(n, "not_null:order_ts", F.col("order_ts").isNull())
-    stored_ids = stored.select("order_id") if stored is not None else None
-    n = _key_rule(n, ["order_id"], stored_ids, "duplicate_key:order_id", stored_key_action)
-    n = _skip_stored(n, stored_key_action).withColumn("customer_id", F.col("_customer_id").try_cast("int"))
+    n = n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("order_id", "order_ts")}))
+    ids = n.select("order_id", "_customer_id", (tagging.is_clean() & F.col("_gap").isNull()).alias("_whole"))
+    n = n.join(_order_faults(ids, customer_keys, stored),
+               F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("_customer_id") == F.col("_buyer")), "left")
+    n = tag(n, "missing_customer", F.col("_customer_id").isNull() | F.col("_orphan"))
+    n = _tag_keys(n, "duplicate_key:order_id", stored_key_action).withColumn("customer_id", F.col("_customer_id").try_cast("int"))
     return n.select(*_KEEP, *ORDERS.column_names)
 
 
@@ -171,19 +203,35 @@ def typed_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
+def _line_faults(lines: DataFrame, order_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What is wrong with each line key (``_order``, ``_line``), found on the keys alone:
+    the order is unknown, or the key is repeated or stored.
+
+    ``lines`` has the key and ``_whole``, whether the row passes all rules of its own.
+    Everything is brought together by order id, so the keys are moved once.
+    """
+    keys = lines.dropna(subset=["order_id"]).withColumn("_old", F.lit(False))
+    if stored is not None:
+        keys = keys.unionByName(mentioned_rows(stored.select("order_id", "line_no"), ["order_id"], lines).select(
+            "order_id", "line_no", F.lit(False).alias("_whole"), F.lit(True).alias("_old")))
+    keys = mark_has_parent(keys, "order_id", order_keys.select(F.col("order_id").cast("bigint").alias("_ok")), "_ok", "_known")
+    # An order is known for all of its lines or for none, so repeats can be counted before that is looked at.
+    return keys.groupBy(F.col("order_id").alias("_order"), F.col("line_no").alias("_line")).agg(
+        (~F.max("_known")).alias("_orphan"), (F.count_if("_whole") > 1).alias("_dup"), F.max("_old").alias("_in_store"),
+        F.min("_old").alias("_only_old")
+    ).filter(~F.col("_only_old") & (F.col("_orphan") | F.col("_dup") | F.col("_in_store"))).drop("_only_old")
+
+
 def judge_order_items(t: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
                       stored_key_action: str = "reject") -> DataFrame:
-    """Apply the order-line rules to :func:`typed_order_items`."""
+    """Apply the order-line rules to :func:`typed_order_items`. Whole rows are moved once, to meet their faults."""
     n = tag(t, "nonpositive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0))
-    keys = order_keys.select(F.col("order_id").cast("bigint").alias("_ok"))
-    n = mark_has_parent(n, "order_id", keys, "_ok", flag="_has_order")
-    n = tag(n, "missing_order", ~F.col("_has_order"))
-    n = tag(n, "not_null:line_no", F.col("line_no").isNull())
-    n = tag(n, "not_null:sku", F.col("sku").isNull())
-    n = tag(n, "not_null:unit_price", F.col("unit_price").isNull())
-    stored_keys = stored.select("order_id", "line_no") if stored is not None else None
-    n = _key_rule(n, ["order_id", "line_no"], stored_keys, "duplicate_key:order_id,line_no", stored_key_action)
-    return _skip_stored(n, stored_key_action).select(*_KEEP, *ORDER_ITEMS.column_names)
+    n = n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("line_no", "sku", "unit_price")}))
+    keys = n.select("order_id", "line_no", (tagging.is_clean() & F.col("_gap").isNull()).alias("_whole"))
+    n = n.join(_line_faults(keys, order_keys, stored),
+               (F.col("order_id") == F.col("_order")) & F.col("line_no").eqNullSafe(F.col("_line")), "left")
+    n = tag(n, "missing_order", F.col("order_id").isNull() | F.col("_orphan"))
+    return _tag_keys(n, "duplicate_key:order_id,line_no", stored_key_action).select(*_KEEP, *ORDER_ITEMS.column_names)
 
 
 def tag_order_items(raw: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
@@ -234,17 +282,19 @@ class TaggedSet:
         return self._get("order_items")[1]
 
     def items(self):
-        return [("customers", self.customers), ("orders", self.orders), ("order_items", self.order_items)]
+        return [(name, self._get(name)[1]) for name in ("customers", "orders", "order_items")]
 
     def delivered(self, name: str) -> DataFrame:
         """The rows of a table as delivered, in ``_raw``, with their row ids."""
         return self._get(name)[0].select(ROW_ID, RAW)
 
     def rejected(self, name: str) -> DataFrame:
-        """Rejected rows as delivered, with their reason. Only here do delivered
-        values meet decisions; clean rows never carry them through a shuffle."""
-        failed = self._get(name)[1].filter(is_rejected()).select(ROW_ID, REASON)
-        return self.delivered(name).join(failed, ROW_ID)
+        """Rejected rows as delivered, with their reason."""
+        tagged = self._get(name)[1]
+        failed = tagged.filter(is_rejected())
+        if RAW in tagged.columns:
+            return failed.select(ROW_ID, RAW, REASON)
+        return self.delivered(name).join(failed.select(ROW_ID, REASON), ROW_ID)
 
 
 def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str, children: DataFrame | None = None) -> DataFrame:
@@ -262,22 +312,33 @@ def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str, children:
 def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: DataFrame,
             stored_customers: DataFrame | None = None, stored_orders: DataFrame | None = None,
             stored_order_items: DataFrame | None = None, materialize=None,
-            stored_key_action: str = "reject", keep_tagged: bool = False) -> TaggedSet:
+            stored_key_action: str = "reject", keep_tagged: Collection[str] = (), keep_rejects: bool = True) -> TaggedSet:
     """Tag a whole delivery set parents first, cascading rejections to children.
 
     ``materialize(df, name)`` stores a frame once and returns a scan of the
     copy; by default copies go to the shared work folder. It is applied to each
     typed delivery (parsing happens once and row ids become stable) and to each
     parent's key set (a child reads a small key table instead of recomputing
-    the parent). With ``keep_tagged`` the decisions and landing columns are
-    stored too, without the delivered values, as a load needs before it writes.
+    the parent). The decisions and landing columns of the tables named in
+    ``keep_tagged`` are stored too: all of them for a load, which needs them before it
+    writes; the parents for a job that also reports on these. With ``keep_rejects``
+    the delivered values of rejected orders and lines lie beside them.
     """
     keep = materialize or work_copies(raw_customers.sparkSession)
     tagged: TaggedSet
 
     def judged(name: str, typed: DataFrame, judge, *known):
         out = judge(typed, *known, stored_key_action)
-        return typed, keep(out.drop(RAW), name) if keep_tagged else out
+        # Customers meet other rows more than once; their delivered values are fetched for the rejects alone.
+        if name == "customers" or not keep_rejects:
+            out = out.drop(RAW)
+        if name not in keep_tagged:
+            return typed, out
+        if RAW in out.columns:
+            # Text that lands as delivered is taken from there, so it is moved once.
+            same = {c: _raw(c).cast("string") for c in ("sku", "category", "currency") if c in out.columns}
+            out = out.withColumns({**same, RAW: F.when(is_rejected(), F.col(RAW))})
+        return typed, keep(out, name)
 
     def customers():
         typed = keep(typed_customers(raw_customers), "customers_typed")
@@ -311,13 +372,13 @@ def work_copies(spark):
     return materializer(spark, "cleaning")
 
 
-def tag_delivery_set(spark, tables_dir: str, materialize=None) -> TaggedSet:
-    """Tag the three raw deliveries of a folder against its landed tables."""
+def tag_delivery_set(spark, tables_dir: str, materialize=None, keep_tagged: Collection[str] = (), keep_rejects: bool = True) -> TaggedSet:
+    """Tag the three raw deliveries of a folder against its landed tables (see :func:`tag_all`)."""
     materialize = materialize or work_copies(spark)
     return tag_all(_read(spark, tables_dir, "raw_customers"), _read(spark, tables_dir, "raw_orders"),
                    _read(spark, tables_dir, "raw_order_items"), _read(spark, tables_dir, "landed_customers"),
                    _read(spark, tables_dir, "landed_orders"), _read(spark, tables_dir, "landed_order_items"),
-                   materialize=materialize)
+                   materialize=materialize, keep_tagged=keep_tagged, keep_rejects=keep_rejects)
 
 
 def clean_customers_job(spark, tables_dir: str) -> DataFrame:
@@ -405,11 +466,11 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 def store_rejects_job(spark, tables_dir: str) -> DataFrame:
     from dockyard.session import fresh_dir
     import os
-    return store_rejects(spark, tag_delivery_set(spark, tables_dir), os.path.join(fresh_dir(spark, "rejects"), "rejects"))
+    return store_rejects(spark, tag_delivery_set(spark, tables_dir, keep_tagged=PARENTS), os.path.join(fresh_dir(spark, "rejects"), "rejects"))
 
 
 def reject_summary_job(spark, tables_dir: str) -> DataFrame:
-    tagged = tag_delivery_set(spark, tables_dir)
+    tagged = tag_delivery_set(spark, tables_dir, keep_tagged=PARENTS, keep_rejects=False)
     parts = [frame.filter(is_rejected()).select(F.lit(name).alias("table_name"), F.col(REASON).alias("reason"))
              for name, frame in tagged.items()]
     return reject_summary(reduce(DataFrame.unionByName, parts))

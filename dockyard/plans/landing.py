@@ -211,7 +211,7 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     # check sees the stored rows as they were when the load started.
     tagged = cleaning.tag_all(raw_customers, raw_orders, raw_order_items, stored["customers"], stored["orders"],
                               stored["order_items"], materialize=keep, stored_key_action=stored_key_action,
-                              keep_tagged=True)
+                              keep_tagged=[spec.name for spec in LANDING_TABLES])
     loaded = {name: cleaning.landing_rows(frame, SPECS[name]) for name, frame in tagged.items()}
     assert_landing_constraints(loaded, store)
     rejects = cleaning.reject_records(tagged)

@@ -59,6 +59,16 @@ def test_clean_rows_are_never_joined_back_to_their_delivery(spark, data_root, jo
     assert not any("_raw#" in line for line in plan.splitlines() if "Relation" not in line), plan
 
 
+def test_rejected_rows_are_never_joined_back_to_their_delivery(spark, data_root):
+    """Delivered orders and lines meet what is wrong with their keys in one join."""
+    tagged = cleaning.tag_delivery_set(spark, os.path.join(data_root, "sf0.001"))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for name in ("orders", "order_items"):
+            plan = tagged.rejected(name)._jdf.queryExecution().optimizedPlan().toString()
+            joins = [line for line in plan.splitlines() if "Join " in line]
+            assert joins and not any("_rid#" in line for line in joins), joins
+
+
 def test_stored_keys_stay_in_place(spark, data_root):
     """Checking a delivery against landing tables never moves or groups the stored rows."""
     name = uuid.uuid4().hex[:8]
