@@ -18,15 +18,17 @@ from dockyard.streaming.feed import MESSAGE_POSITION, counts_condition, feed_str
 #: Timers need a state store on disk.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALERT = "order_id bigint, since bigint, customer_id bigint"
-#: What is kept per order: its status, since when, the customer named then, and whether an alert was raised.
-PERIOD = "status string, since bigint, customer_id bigint, alerted boolean"
+#: Orders are watched in groups of up to 2 ** GROUP_BITS neighbouring ids: a call to the state store costs more than an order.
+GROUP_BITS = 8
+#: What is kept per group, of orders that have the watched status: since when, the customer named then, and whether an alert was raised.
+WATCHED = "orders array<struct<order_id: bigint, since: bigint, customer_id: bigint, alerted: boolean>>"
 
 
 class StatusWatch(StatefulProcessor):
-    """Follow each order's status; ``wait`` is in microseconds.
+    """Follow the status of each order of a group; ``wait`` is in microseconds.
 
-    A timer wakes the order when the feed's time has passed the end of the wait, even
-    if no message about it comes any more.
+    A timer wakes the group when the feed's time has passed the end of the next wait,
+    even if no message about its orders comes any more.
     """
 
     def __init__(self, status: str, wait: int):
@@ -35,30 +37,44 @@ class StatusWatch(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.period = handle.getValueState("period", PERIOD)
+        self.watched = handle.getValueState("watched", WATCHED)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        period = self.period.get() if self.period.exists() else None
+        before = self._load()
+        watched = dict(before)
         for message in sorted(rows, key=lambda r: (*(r[c] for c in MESSAGE_POSITION), r["status"])):
-            if self._overdue(period, message["received_at"]):
-                yield Row(order_id=key[0], since=period[1], customer_id=period[2])
-                period = (*period[:3], True)
-            if period is None or message["status"] != period[0]:
-                period = (message["status"], message["received_at"], message["customer_id"], False)
-        self.period.update(tuple(period))
-        if period[0] == self.status and not period[3]:
-            # The stream's clock runs one millisecond behind the newest message.
-            self.handle.registerTimer(max((period[1] + self.wait) // 1000 - 1, timerValues.getCurrentWatermarkInMs()))
+            order = message["order_id"]
+            yield from self._alert(watched, [order], message["received_at"])
+            if message["status"] != self.status:
+                watched.pop(order, None)
+            elif order not in watched:
+                watched[order] = (message["received_at"], message["customer_id"], False)
+        if watched != before:
+            self._save(watched, timerValues)
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        # The timer of an earlier period may still run; the state tells whether this one is over.
-        period = self.period.get()
-        if self._overdue(period, (timerValues.getCurrentWatermarkInMs() + 1) * 1000):
-            self.period.update((*period[:3], True))
-            yield Row(order_id=key[0], since=period[1], customer_id=period[2])
-
-    def _overdue(self, period: tuple | None, now: int) -> bool:
-        return period is not None and period[0] == self.status and not period[3] and now > period[1] + self.wait
+        # The order this timer was set for may have moved on; the state tells which waits are over.
+        watched = self._load()
+        yield from self._alert(watched, list(watched), (timerValues.getCurrentWatermarkInMs() + 1) * 1000)
+        self._save(watched, timerValues)
+
+    def _alert(self, watched: dict, orders: list, now: int) -> Iterator[Row]:
+        for order in orders:
+            since, customer, alerted = watched.get(order, (now, None, True))
+            if not alerted and now > since + self.wait:
+                watched[order] = (since, customer, True)
+                yield Row(order_id=order, since=since, customer_id=customer)
+
+    def _load(self) -> dict:
+        found = self.watched.get()
+        return {order: (since, customer, alerted) for order, since, customer, alerted in found[0]} if found else {}
+
+    def _save(self, watched: dict, timerValues: TimerValues) -> None:
+        self.watched.update(([(order, *period) for order, period in watched.items()],))
+        waiting = [since for since, _, alerted in watched.values() if not alerted]
+        if waiting:
+            # The stream's clock runs one millisecond behind the newest message.
+            self.handle.registerTimer(max((min(waiting) + self.wait) // 1000 - 1, timerValues.getCurrentWatermarkInMs()))
 
     def close(self) -> None:
         pass
@@ -85,9 +101,9 @@ class StuckOrders:
         # Malformed lines are dropped after the clock has seen them.
         counting = heard.filter(counts_condition())
         # ``heard_at`` is the stream's clock, which timers need.
-        messages = counting.select("order_id", F.col("received_at").alias("heard_at"), F.unix_micros("received_at").alias("received_at"),
+        messages = counting.select(F.shiftright("order_id", GROUP_BITS).alias("orders"), "order_id", F.col("received_at").alias("heard_at"), F.unix_micros("received_at").alias("received_at"),
                                    "file_name", "line_number", "status", "customer_id")
-        alerts = messages.groupBy("order_id").transformWithState(StatusWatch(self.status, self.wait), ALERT, "Append", "EventTime")
+        alerts = messages.groupBy("orders").transformWithState(StatusWatch(self.status, self.wait), ALERT, "Append", "EventTime")
         with session_conf(self.spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
             (alerts.writeStream.outputMode("append").option("checkpointLocation", os.path.join(self.root, "checkpoint"))
              .foreachBatch(lambda rows, batch_id: write_batch(rows, os.path.join(self.root, "alerts"), batch_id))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockyard.plans.feed_reports import order_status_history
 from dockyard.session import fresh_dir
-from dockyard.streaming.alerts import StuckOrders
+from dockyard.streaming.alerts import StatusWatch, StuckOrders
 from dockyard.streaming.feed import feed_stream
 
 START = dt.datetime(2024, 5, 1)
@@ -50,3 +50,38 @@ def test_alerts_for_any_batch_borders(spark):
         found = StuckOrders(spark, root).alerts()
         assert sorted((r.order_id, r.placed_since, r.alert_at) for r in found.collect()) == want, borders
     assert {r.customer_id for r in found.collect()} == {None, 5, 7}
+
+
+class _State:
+    """Stands in for the state store and counts the calls."""
+
+    def __init__(self):
+        self.value, self.calls, self.timers = None, 0, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+    def registerTimer(self, at):
+        self.calls += 1
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self):
+        return 0
+
+
+def test_a_group_of_orders_shares_its_calls_to_the_state_store():
+    state, watch = _State(), StatusWatch("placed", 1_000_000)
+    watch.init(state)
+    rows = [{"order_id": k, "received_at": 5_000_000 + k, "file_name": "f", "line_number": k, "status": "placed", "customer_id": 1} for k in range(200)]
+    assert not list(watch.handleInputRows((0,), iter(rows), state))
+    assert state.calls == 3 and state.timers == [5999]
+    late = {**rows[0], "order_id": 7, "received_at": 7_000_000}
+    assert [r.order_id for r in watch.handleInputRows((0,), iter([late]), state)] == [7]
