@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockyard.functions import parse_decimal, parse_whole_int
 from dockyard.operators.tagging import RAW, REASON
-from dockyard.plans.cleaning import tag_delivery_set
+from dockyard.plans.cleaning import PARENTS, tag_delivery_set
 from dockyard.session import write_and_read
 
 
@@ -53,5 +53,5 @@ def reject_root_causes(customers: DataFrame, orders: DataFrame, order_items: Dat
 
 
 def reject_root_causes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tag_delivery_set(spark, tables_dir)
+    tagged = tag_delivery_set(spark, tables_dir, keep_tagged=PARENTS)
     return reject_root_causes(*[tagged.rejected(t) for t in ("customers", "orders", "order_items")])
