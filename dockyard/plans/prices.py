@@ -28,7 +28,7 @@ def price_against_last_sale(new_items: DataFrame, items: DataFrame, orders: Data
 
 def price_against_last_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean lines of a delivery against the stored sales and each other."""
-    tagged = cleaning.tag_delivery_set(spark, tables_dir)
+    tagged = cleaning.tag_delivery_set(spark, tables_dir, keep_tagged=["orders"], keep_rejects=False)
     items = write_and_read(cleaning.landing_rows(tagged.order_items, ORDER_ITEMS), "new_lines")
     stored = [read_table(spark, tables_dir, f"landed_{t}") for t in ("order_items", "orders")]
     return price_against_last_sale(items, stored[0].select(items.columns).unionByName(items),
