@@ -45,20 +45,20 @@ def retry_waiting_lines(store: LandingStore) -> DataFrame:
     spark = store.spark
     waiting = store.table(REJECTS_TABLE).filter((F.col("table_name") == "order_items") & (F.col("reason") == WAITING))
     fields = F.from_json("raw_json", ", ".join(f"`{c}` string" for c in ORDER_ITEMS.column_names))
-    typed = write_and_read(cleaning.typed_order_items(waiting.select(fields.alias("line"), "raw_json", "delivery").select("line.*", "raw_json", "delivery")),
-                           "retried_lines")
+    lines = cleaning.typed_order_items(waiting.select(fields.alias("line"), "raw_json", "delivery").select("line.*", "raw_json", "delivery"))
+    typed = write_and_read(lines.withColumn(RAW, F.struct(f"{RAW}.raw_json", f"{RAW}.delivery")), "retried_lines")
     orders = mentioned_keys(store.table("orders"), ["order_id"], typed)
     tagged = write_and_read(cleaning.judge_order_items(typed, orders, store.table("order_items")), "retried_lines")
     new = cleaning.landing_rows(tagged, ORDER_ITEMS)
     store.append("order_items", new)
 
     still = tagging.rejected_rows(tagged).select(F.lit("order_items").alias("table_name"), F.col(REASON).alias("reason"), f"{RAW}.raw_json", f"{RAW}.delivery")
-    changed = tagged.filter(~F.coalesce(F.col(REASON) == WAITING, F.lit(False))).select(f"{RAW}.delivery").distinct()
-    others = store.table(REJECTS_TABLE).filter((F.col("table_name") != "order_items") | (F.col("reason") != WAITING))
-    kept = write_and_read(others.select(still.columns).unionByName(still).join(changed, "delivery", "left_semi"), "rejects")
     # One name per delivery that had waiting lines.
-    for row in changed.collect():
-        store.replace_rejects(row["delivery"], kept.filter(F.col("delivery") == row["delivery"]))
+    changed = [row["delivery"] for row in tagged.filter(~F.coalesce(F.col(REASON) == WAITING, F.lit(False))).select(f"{RAW}.delivery").distinct().collect()]
+    others = store.table(REJECTS_TABLE).filter((F.col("table_name") != "order_items") | (F.col("reason") != WAITING))
+    kept = write_and_read(others.select(still.columns).unionByName(still).filter(F.col("delivery").isin(changed)), "rejects")
+    for delivery in changed:
+        store.replace_rejects(delivery, kept.filter(F.col("delivery") == delivery))
     return new
 
 
