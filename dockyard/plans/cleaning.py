@@ -329,11 +329,11 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
 
     def judged(name: str, typed: DataFrame, judge, *known):
         out = judge(typed, *known, stored_key_action)
+        if name not in keep_tagged:
+            return typed, out
         # Customers meet other rows more than once; their delivered values are fetched for the rejects alone.
         if name == "customers" or not keep_rejects:
             out = out.drop(RAW)
-        if name not in keep_tagged:
-            return typed, out
         if RAW in out.columns:
             # Text that lands as delivered is taken from there, so it is moved once.
             same = {c: _raw(c).cast("string") for c in ("sku", "category", "currency") if c in out.columns}
