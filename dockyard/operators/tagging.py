@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 REASON = "_reason"
 RAW = "_raw"
 ROW_ID = "_rid"
+# Rows that must be judged together lie together by this column; it is no part of the delivered row.
+PLACE = "_place"
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
@@ -32,9 +34,9 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 def start(df: DataFrame) -> DataFrame:
     """Begin tagging a delivery: row id, raw copy of every column, no reason yet."""
-    raw_cols = [c for c in df.columns if c != ROW_ID]
+    raw_cols = [c for c in df.columns if c not in (ROW_ID, PLACE)]
     return with_row_id(df).select(F.col(ROW_ID), F.struct(*[F.col(c) for c in raw_cols]).alias(RAW),
-                     *[F.col(c) for c in raw_cols], F.lit(None).cast("string").alias(REASON))
+                     *[F.col(c) for c in df.columns if c != ROW_ID], F.lit(None).cast("string").alias(REASON))
 
 
 def tag(df: DataFrame, reason: str, failed: Column) -> DataFrame:

@@ -33,8 +33,8 @@ from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email,
                                 parse_utc_timestamp, parse_whole_int)
 from dockyard.operators import tagging
 from dockyard.operators.dedup import group_winner_ids
-from dockyard.operators.keys import distinct_keys, mark_has_parent, mark_key_conflicts, mentioned_keys, mentioned_rows
-from dockyard.operators.tagging import RAW, REASON, ROW_ID, tag
+from dockyard.operators.keys import distinct_keys, mark_key_conflicts, mentioned_keys, mentioned_rows
+from dockyard.operators.tagging import PLACE, RAW, REASON, ROW_ID, tag
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 
 _KEEP = [ROW_ID, RAW, REASON]
@@ -138,10 +138,27 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
     return judge_customers(keep(typed_customers(raw), "customers_typed"), stored, stored_key_action)
 
 
+def _with_place(raw: DataFrame, other: str) -> DataFrame:
+    """Add where a delivered row lies: with its order, or by ``other`` when it names none, so that such rows are spread."""
+    if PLACE in raw.columns:
+        return raw
+    return raw.withColumn(PLACE, F.coalesce(F.col("order_id").try_cast("bigint"), F.xxhash64(F.col(other).cast("string"))))
+
+
+def orders_by_place(raw: DataFrame) -> DataFrame:
+    """Delivered orders, those of an id together."""
+    return _with_place(raw, "customer_id").repartition(PLACE)
+
+
+def order_items_by_place(raw: DataFrame) -> DataFrame:
+    """Delivered order lines, those of an order together."""
+    return _with_place(raw, "sku").repartition(PLACE)
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
     """An order delivery with its columns parsed, next to the delivered row."""
-    return tagging.start(raw).select(
-        *_KEEP,
+    return tagging.start(_with_place(raw, "customer_id")).select(
+        *_KEEP, PLACE,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("customer_id").try_cast("bigint").alias("_customer_id"),
         parse_utc_timestamp(_raw("order_ts")).alias("order_ts"),
@@ -152,34 +169,34 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
 
 def _order_faults(orders: DataFrame, customer_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """What is wrong with each order id and customer id (``_order``, ``_buyer``), found on
-    these ids alone: the customer is unknown, or the order id is repeated or stored.
-
-    ``orders`` has both ids and ``_whole``, whether the row passes all rules of its own.
-    """
-    known = mark_has_parent(orders, "_customer_id", customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck")), "_ck", "_known")
-    ids = known.select(F.col("order_id").alias("_order"), F.col("_customer_id").alias("_buyer"), (~F.col("_known")).alias("_orphan"),
-                       (F.col("_whole") & F.col("_known")).alias("_counts"), F.lit(False).alias("_old"))
+    """Per place ``_key`` of orders (see :func:`_with_place`), their unknown customers (``_strangers``)
+    and whether the order is stored (``_in_store``). Places without either have no row."""
+    known = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
+    faults = (orders.filter(F.col("_customer_id").isNotNull()).join(known, F.col("_customer_id") == F.col("_ck"), "left_anti")
+              .select(F.col(PLACE).alias("_key"), F.col("_customer_id").alias("_stranger"), F.lit(False).alias("_old")))
     if stored is not None:
-        ids = ids.unionByName(mentioned_keys(stored, ["order_id"], orders).select(
-            F.col("order_id").alias("_order"), F.lit(None).cast("bigint").alias("_buyer"), F.lit(False).alias("_orphan"),
-            F.lit(False).alias("_counts"), F.lit(True).alias("_old")))
-    same_id = Window.partitionBy("_order")
-    ids = ids.withColumns({"_dup": F.col("_order").isNotNull() & (F.count_if("_counts").over(same_id) > 1),
-                           "_in_store": F.max("_old").over(same_id)})
-    return (ids.filter(~F.col("_old") & (F.col("_orphan") | F.col("_dup") | F.col("_in_store")))
-            .select("_order", "_buyer", "_orphan", "_dup", "_in_store").distinct())
+        faults = faults.unionByName(mentioned_rows(stored.select("order_id"), ["order_id"], orders).select(
+            F.col("order_id").cast("bigint").alias("_key"), F.lit(None).cast("bigint").alias("_stranger"), F.lit(True).alias("_old")))
+    return faults.groupBy("_key").agg(F.collect_set("_stranger").alias("_strangers"), F.max("_old").alias("_in_store"))
 
 
-def judge_orders(t: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
-                 stored_key_action: str = "reject") -> DataFrame:
-    """Apply the order rules to :func:`typed_orders`. Whole rows are moved once, to meet their faults."""
+def _own_order_faults(t: DataFrame) -> DataFrame:
     n = tag(t, "invalid_status", ~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)))
-    n = n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("order_id", "order_ts")}))
-    ids = n.select("order_id", "_customer_id", (tagging.is_clean() & F.col("_gap").isNull()).alias("_whole"))
-    n = n.join(_order_faults(ids, customer_keys, stored),
-               F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("_customer_id") == F.col("_buyer")), "left")
-    n = tag(n, "missing_customer", F.col("_customer_id").isNull() | F.col("_orphan"))
+    return n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("order_id", "order_ts")}))
+
+
+def judge_orders(t: DataFrame, customer_keys: DataFrame, stored: DataFrame | None = None,
+                 stored_key_action: str = "reject", placed: DataFrame | None = None) -> DataFrame:
+    """Apply the order rules to :func:`typed_orders`. Whole rows are moved once, to lie with others of their id.
+
+    ``placed`` is the same delivery made from :func:`orders_by_place`. It moves less when delivered
+    values are kept, as the typed ones are made from these afterwards.
+    """
+    n = _own_order_faults(t).repartition(PLACE) if placed is None else _own_order_faults(placed)
+    faults = _order_faults(t.select(PLACE, "order_id", "_customer_id"), customer_keys, stored)
+    n = n.join(faults, F.col(PLACE) == F.col("_key"), "left")
+    n = tag(n, "missing_customer", F.col("_customer_id").isNull() | F.array_contains("_strangers", F.col("_customer_id")))
+    n = n.withColumn("_dup", F.count_if(tagging.is_clean() & F.col("_gap").isNull()).over(Window.partitionBy(PLACE)) > 1)
     n = _tag_keys(n, "duplicate_key:order_id", stored_key_action).withColumn("customer_id", F.col("_customer_id").try_cast("int"))
     return n.select(*_KEEP, *ORDERS.column_names)
 
@@ -192,8 +209,8 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
 
 def typed_order_items(raw: DataFrame) -> DataFrame:
     """An order-line delivery with its columns parsed, next to the delivered row."""
-    return tagging.start(raw).select(
-        *_KEEP,
+    return tagging.start(_with_place(raw, "sku")).select(
+        *_KEEP, PLACE,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("line_no").try_cast("int").alias("line_no"),
         _raw("sku").cast("string").alias("sku"),
@@ -203,34 +220,33 @@ def typed_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def _line_faults(lines: DataFrame, order_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """What is wrong with each line key (``_order``, ``_line``), found on the keys alone:
-    the order is unknown, or the key is repeated or stored.
-
-    ``lines`` has the key and ``_whole``, whether the row passes all rules of its own.
-    Everything is brought together by order id, so the keys are moved once.
-    """
-    keys = lines.dropna(subset=["order_id"]).withColumn("_old", F.lit(False))
+def _orders_of_lines(lines: DataFrame, order_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Per order ``_key``, whether it is known (``_known``) and the line numbers stored for it (``_taken``)."""
+    orders = order_keys.select(F.col("order_id").cast("bigint").alias("_key"), F.lit(True).alias("_known"), F.lit(None).cast("int").alias("_line"))
     if stored is not None:
-        keys = keys.unionByName(mentioned_rows(stored.select("order_id", "line_no"), ["order_id"], lines).select(
-            "order_id", "line_no", F.lit(False).alias("_whole"), F.lit(True).alias("_old")))
-    keys = mark_has_parent(keys, "order_id", order_keys.select(F.col("order_id").cast("bigint").alias("_ok")), "_ok", "_known")
-    # An order is known for all of its lines or for none, so repeats can be counted before that is looked at.
-    return keys.groupBy(F.col("order_id").alias("_order"), F.col("line_no").alias("_line")).agg(
-        (~F.max("_known")).alias("_orphan"), (F.count_if("_whole") > 1).alias("_dup"), F.max("_old").alias("_in_store"),
-        F.min("_old").alias("_only_old")
-    ).filter(~F.col("_only_old") & (F.col("_orphan") | F.col("_dup") | F.col("_in_store"))).drop("_only_old")
+        orders = orders.unionByName(mentioned_rows(stored.select("order_id", "line_no"), ["order_id"], lines).select(
+            F.col("order_id").cast("bigint").alias("_key"), F.lit(False).alias("_known"), F.col("line_no").cast("int").alias("_line")))
+    return orders.groupBy("_key").agg(F.max("_known").alias("_known"), F.collect_set("_line").alias("_taken"))
 
 
-def judge_order_items(t: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
-                      stored_key_action: str = "reject") -> DataFrame:
-    """Apply the order-line rules to :func:`typed_order_items`. Whole rows are moved once, to meet their faults."""
+def _own_line_faults(t: DataFrame) -> DataFrame:
     n = tag(t, "nonpositive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0))
-    n = n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("line_no", "sku", "unit_price")}))
-    keys = n.select("order_id", "line_no", (tagging.is_clean() & F.col("_gap").isNull()).alias("_whole"))
-    n = n.join(_line_faults(keys, order_keys, stored),
-               (F.col("order_id") == F.col("_order")) & F.col("line_no").eqNullSafe(F.col("_line")), "left")
-    n = tag(n, "missing_order", F.col("order_id").isNull() | F.col("_orphan"))
+    return n.withColumn("_gap", tagging.first_failure({f"not_null:{c}": F.col(c).isNull() for c in ("line_no", "sku", "unit_price")}))
+
+
+def judge_order_items(t: DataFrame, order_keys: DataFrame, stored: DataFrame | None = None,
+                      stored_key_action: str = "reject", placed: DataFrame | None = None) -> DataFrame:
+    """Apply the order-line rules to :func:`typed_order_items`. Whole rows are moved once, to lie with their order.
+
+    ``placed`` is the same delivery made from :func:`order_items_by_place` (see :func:`judge_orders`).
+    """
+    n = _own_line_faults(t).repartition(PLACE) if placed is None else _own_line_faults(placed)
+    # An order is known for all of its lines or for none, so repeats can be counted before that is looked at.
+    whole = tagging.is_clean() & F.col("_gap").isNull() & F.col("order_id").isNotNull()
+    n = n.withColumn("_dup", F.count_if(whole).over(Window.partitionBy(PLACE, "line_no")) > 1)
+    n = n.join(_orders_of_lines(t.select("order_id"), order_keys, stored), F.col(PLACE) == F.col("_key"), "left")
+    n = tag(n, "missing_order", F.col("order_id").isNull() | ~F.coalesce("_known", F.lit(False)))
+    n = n.withColumn("_in_store", F.array_contains("_taken", F.col("line_no")))
     return _tag_keys(n, "duplicate_key:order_id,line_no", stored_key_action).select(*_KEEP, *ORDER_ITEMS.column_names)
 
 
@@ -293,8 +309,8 @@ class TaggedSet:
         tagged = self._get(name)[1]
         failed = tagged.filter(is_rejected())
         if RAW in tagged.columns:
-            return failed.select(ROW_ID, RAW, REASON)
-        return self.delivered(name).join(failed.select(ROW_ID, REASON), ROW_ID)
+            return failed.select(RAW, REASON)
+        return self.delivered(name).join(failed.select(ROW_ID, REASON), ROW_ID).drop(ROW_ID)
 
 
 def parent_keys(tagged: DataFrame, stored: DataFrame | None, key: str, children: DataFrame | None = None) -> DataFrame:
@@ -316,10 +332,11 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
     """Tag a whole delivery set parents first, cascading rejections to children.
 
     ``materialize(df, name)`` stores a frame once and returns a scan of the
-    copy; by default copies go to the shared work folder. It is applied to each
-    typed delivery (parsing happens once and row ids become stable) and to each
+    copy; by default copies go to the shared work folder. It is applied to the
+    typed customers (they meet other rows by row id, which becomes stable) and to each
     parent's key set (a child reads a small key table instead of recomputing
-    the parent). The decisions and landing columns of the tables named in
+    the parent). Orders and lines are read from the delivery itself: once whole, else
+    only their keys. The decisions and landing columns of the tables named in
     ``keep_tagged`` are stored too: all of them for a load, which needs them before it
     writes; the parents for a job that also reports on these. With ``keep_rejects``
     the delivered values of rejected orders and lines lie beside them.
@@ -327,17 +344,17 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
     keep = materialize or work_copies(raw_customers.sparkSession)
     tagged: TaggedSet
 
-    def judged(name: str, typed: DataFrame, judge, *known):
-        out = judge(typed, *known, stored_key_action)
+    def judged(name: str, typed: DataFrame, judge, *known, placed=None):
         if name not in keep_tagged:
-            return typed, out
+            return typed, judge(typed, *known, stored_key_action)
+        out = judge(typed, *known, stored_key_action, **({"placed": placed()} if placed and keep_rejects else {}))
         # Customers meet other rows more than once; their delivered values are fetched for the rejects alone.
         if name == "customers" or not keep_rejects:
             out = out.drop(RAW)
         if RAW in out.columns:
             # Text that lands as delivered is taken from there, so it is moved once.
             same = {c: _raw(c).cast("string") for c in ("sku", "category", "currency") if c in out.columns}
-            out = out.withColumns({**same, RAW: F.when(is_rejected(), F.col(RAW))})
+            out = out.withColumns({**same, RAW: F.when(is_rejected(), F.col(RAW))}).drop(ROW_ID)
         return typed, keep(out, name)
 
     def customers():
@@ -345,15 +362,16 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
         return judged("customers", typed, judge_customers, stored_customers)
 
     def orders():
-        typed = keep(typed_orders(raw_orders), "orders_typed")
+        typed = typed_orders(raw_orders)
         buyers = typed.select(F.col("_customer_id").alias("customer_id"))
         keys = keep(parent_keys(tagged.customers, stored_customers, "customer_id", buyers), "customer_keys")
-        return judged("orders", typed, judge_orders, keys, stored_orders)
+        return judged("orders", typed, judge_orders, keys, stored_orders, placed=lambda: typed_orders(orders_by_place(raw_orders)))
 
     def order_items():
-        typed = keep(typed_order_items(raw_order_items), "order_items_typed")
+        typed = typed_order_items(raw_order_items)
         keys = keep(parent_keys(tagged.orders, stored_orders, "order_id", typed), "order_keys")
-        return judged("order_items", typed, judge_order_items, keys, stored_order_items)
+        return judged("order_items", typed, judge_order_items, keys, stored_order_items,
+                      placed=lambda: typed_order_items(order_items_by_place(raw_order_items)))
 
     tagged = TaggedSet(customers=customers, orders=orders, order_items=order_items)
     return tagged

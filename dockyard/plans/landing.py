@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -105,6 +106,19 @@ class LandingStore:
         rows = rows.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
         rows.repartition(self.buckets, spec.primary_key[0]).write.insertInto(self.name(table))
 
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store rows meant for a landing table outside of it, bucketed alike, and return them.
+
+        Such rows meet stored ones, and are appended, without being moved again.
+        """
+        staged = self.name(f"staged_{uuid.uuid4().hex}")
+        (rows.write.bucketBy(self.buckets, SPECS[table].primary_key[0])
+         .option("path", fresh_dir(self.spark, "staged")).saveAsTable(staged))
+        copy = self.spark.table(staged)
+        # Only the name goes: the files lie outside the catalog's folder, and the frame knows them.
+        self.spark.sql(f"DROP TABLE {staged}")
+        return copy
+
     def replace_rejects(self, delivery: str, rejects: DataFrame) -> None:
         """Make ``rejects``, which may be empty, all that the rejects table holds of one delivery."""
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
@@ -205,14 +219,24 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     """
     spark = store.spark
     store.create()
-    keep = materializer(spark, "loads")
+    copy = materializer(spark, "loads")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        if name not in SPECS:
+            return copy(df, name)
+        # Orders and lines come out of their checks lying by order.
+        return store.stage(name, df.repartition(store.buckets, "customer_id") if name == "customers" else df)
+
     stored = {spec.name: store.table(spec.name) for spec in LANDING_TABLES}
     # Each tagged table is materialised before anything is appended, so every
     # check sees the stored rows as they were when the load started.
     tagged = cleaning.tag_all(raw_customers, raw_orders, raw_order_items, stored["customers"], stored["orders"],
                               stored["order_items"], materialize=keep, stored_key_action=stored_key_action,
                               keep_tagged=[spec.name for spec in LANDING_TABLES])
-    loaded = {name: cleaning.landing_rows(frame, SPECS[name]) for name, frame in tagged.items()}
+    # With a multiple of the buckets as the number of parts, the rows of a part all go to one bucket.
+    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // store.buckets) * store.buckets
+    with session_conf(spark, "spark.sql.shuffle.partitions", str(parts)):
+        loaded = {name: cleaning.landing_rows(frame, SPECS[name]) for name, frame in tagged.items()}
     assert_landing_constraints(loaded, store)
     rejects = cleaning.reject_records(tagged)
     # A repeated load replaces the rejects of its first run.
@@ -221,7 +245,7 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
         store.append(spec.name, loaded[spec.name])
     if publish:
         publish_report_views(store)
-    summary = keep(_deliveries_summary(spark, tagged, stored_key_action == "skip"), "summary")
+    summary = copy(_deliveries_summary(spark, tagged, stored_key_action == "skip"), "summary")
     return LoadResult(summary, loaded, rejects)
 
 

@@ -95,3 +95,25 @@ def test_key_checks_use_more_tasks_the_more_keys_there_are(spark, monkeypatch):
     found = checks.repeated_or_stored_keys(batch, ["order_id", "line_no"], stored)
     assert _plan(found).count(", 20), REPARTITION_BY_NUM") == 2
     assert {(r.order_id, r.batch_rows, r.stored) for r in found.collect()} == {(i, 2, False) for i in range(50) if i != 7} | {(140, 1, True)}
+
+
+def test_staged_rows_meet_stored_rows_in_place(spark):
+    name = uuid.uuid4().hex[:8]
+    store = landing.LandingStore(spark, landing=f"landing_{name}", reporting=f"structured_{name}")
+    store.create()
+    staged = store.stage("orders", spark.range(20).withColumnRenamed("id", "order_id"))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "Exchange" not in _plan(staged.join(store.table("orders"), "order_id", "left_anti"))
+    assert staged.count() == 20
+    assert [t.name for t in spark.catalog.listTables(f"landing_{name}") if t.name.startswith("staged")] == []
+
+
+def test_orders_and_lines_are_judged_without_a_copy_of_the_delivery(spark, data_root):
+    stored, keep = [], cleaning.work_copies(spark)
+
+    def noted(df, name):
+        stored.append(name)
+        return keep(df, name)
+    tagged = cleaning.tag_delivery_set(spark, os.path.join(data_root, "sf0.001"), noted, cleaning.PARENTS, keep_rejects=False)
+    assert len(tagged.items()) == 3
+    assert stored == ["customers_typed", "customers", "customer_keys", "orders", "order_keys"]
