@@ -35,7 +35,7 @@ from dockyard.operators import tagging
 from dockyard.operators.dedup import group_winner_ids
 from dockyard.operators.keys import distinct_keys, mark_key_conflicts, mentioned_keys, mentioned_rows
 from dockyard.operators.tagging import PLACE, RAW, REASON, ROW_ID, tag
-from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
+from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, SPECS, TableSpec
 
 _KEEP = [ROW_ID, RAW, REASON]
 
@@ -488,7 +488,12 @@ def store_rejects_job(spark, tables_dir: str) -> DataFrame:
 
 
 def reject_summary_job(spark, tables_dir: str) -> DataFrame:
-    tagged = tag_delivery_set(spark, tables_dir, keep_tagged=PARENTS, keep_rejects=False)
+    copy = work_copies(spark)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        # Of a judged table only the keys and reasons are looked at.
+        return copy(df.select(SPECS[name].primary_key[0], REASON) if name in SPECS else df, name)
+    tagged = tag_delivery_set(spark, tables_dir, keep, keep_tagged=PARENTS, keep_rejects=False)
     parts = [frame.filter(is_rejected()).select(F.lit(name).alias("table_name"), F.col(REASON).alias("reason"))
              for name, frame in tagged.items()]
     return reject_summary(reduce(DataFrame.unionByName, parts))
