@@ -330,9 +330,10 @@ def refresh_daily_metrics(store: LandingStore, new_orders: DataFrame, new_items:
     spark = store.spark
     keep = materializer(spark, "metrics")
     orders, items = store.table("orders"), store.table("order_items")
-    touched_orders = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
-    touched_dates = (orders.join(touched_orders, "order_id", "left_semi")
-                     .select(utc_date("order_ts").alias("date")).distinct())
+    # Orders and lines look their order up apart, as both lie in the same buckets as the stored orders.
+    dates = [orders.join(new.select("order_id"), "order_id", "left_semi").select(utc_date("order_ts").alias("date")).distinct()
+             for new in (new_orders, new_items)]
+    touched_dates = keep(dates[0].unionByName(dates[1]).distinct(), "dates")
     on_dates = orders.join(touched_dates, utc_date(orders["order_ts"]) == touched_dates["date"], "left_semi")
     lines = items.join(on_dates.select("order_id"), "order_id", "left_semi")
     fresh = keep(reports.daily_metrics(on_dates, lines), "recomputed")
