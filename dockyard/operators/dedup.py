@@ -20,10 +20,9 @@ def nulls_last_key(c: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def group_winner_ids(df: DataFrame, group: Column | str, order: list[Column | str],
-                     flag: str = "_first") -> DataFrame:
-    """Row ids of the first row of each non-NULL ``group`` value by ``order``
-    (ascending, NULLs last, row id last), as ``(row id, flag=True)``."""
+def group_winners(df: DataFrame, group: Column | str, order: list[Column | str]) -> DataFrame:
+    """The first row of each non-NULL ``group`` value by ``order`` (ascending, NULLs
+    last, row id last): the value as ``_group``, the row id, and what it was ordered by as ``_v0``, ``_v1``, ..."""
     group = F.col(group) if isinstance(group, str) else group
     fields = []
     for i, c in enumerate(order):
@@ -33,7 +32,7 @@ def group_winner_ids(df: DataFrame, group: Column | str, order: list[Column | st
     return (df.filter(group.isNotNull())
             .groupBy(group.alias("_group"))
             .agg(F.min(F.struct(*fields)).alias("_w"))
-            .select(F.col("_w.rid").alias(ROW_ID), F.lit(True).alias(flag)))
+            .select("_group", F.col("_w.rid").alias(ROW_ID), *[F.col(f"_w.v{i}").alias(f"_v{i}") for i in range(len(order))]))
 
 
 def keep_first_per_group(df: DataFrame, group: Column | str, order: list[Column | str],

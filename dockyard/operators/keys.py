@@ -1,4 +1,4 @@
-"""Key and reference checks: parent lookups, repeated keys and orphans.
+"""Key and reference checks: parent lookups and orphans.
 
 Parent key sets are reduced to distinct values first (a map-side combined
 aggregation), so a child row is never multiplied by repeated parents. Joins are
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,28 +50,6 @@ def mark_has_parent(child: DataFrame, child_col: str, parent_keys: DataFrame,
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_pk", "_hit")
 
 
-def mark_key_conflicts(df: DataFrame, key_cols: list[str], eligible: Column,
-                       stored_keys: DataFrame | None = None,
-                       repeated_flag: str = "_repeated", stored_flag: str = "_stored") -> DataFrame:
-    """Flag keys that occur on two or more ``eligible`` rows, and keys present in
-    ``stored_keys`` (a frame with ``key_cols``). Rows with a NULL key part get
-    neither flag. Of the stored keys only those that ``df`` mentions are used.
-    """
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
-    repeated = (df.filter(eligible & not_null).groupBy(*key_cols)
-                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                .select(*key_cols, F.lit(True).alias(repeated_flag), F.lit(None).cast("boolean").alias(stored_flag)))
-    flags = repeated
-    if stored_keys is not None:
-        stored = (mentioned_keys(stored_keys, key_cols, df)
-                  .select(*key_cols, F.lit(None).cast("boolean").alias(repeated_flag), F.lit(True).alias(stored_flag)))
-        flags = (repeated.unionByName(stored).groupBy(*key_cols)
-                 .agg(F.max(repeated_flag).alias(repeated_flag), F.max(stored_flag).alias(stored_flag)))
-    out = df.join(flags, key_cols, "left")
-    return (out.withColumn(repeated_flag, F.coalesce(F.col(repeated_flag), F.lit(False)))
-            .withColumn(stored_flag, F.coalesce(F.col(stored_flag), F.lit(False))))
-
-
 def orphans(child: DataFrame, child_col: str, parent_keys: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose key matches no parent key; NULL keys are orphans too."""
     keys = parent_keys.select(F.col(parent_col).alias("_pk"))

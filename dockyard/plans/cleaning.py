@@ -32,8 +32,8 @@ from dockyard.functions import (ALLOWED_STATUSES, empty_to_null, is_valid_email,
                                 normalize_status, parse_boolean, parse_decimal, parse_utc_date,
                                 parse_utc_timestamp, parse_whole_int)
 from dockyard.operators import tagging
-from dockyard.operators.dedup import group_winner_ids
-from dockyard.operators.keys import distinct_keys, mark_key_conflicts, mentioned_keys, mentioned_rows
+from dockyard.operators.dedup import group_winners
+from dockyard.operators.keys import distinct_keys, mentioned_keys, mentioned_rows
 from dockyard.operators.tagging import PLACE, RAW, REASON, ROW_ID, tag
 from dockyard.plans.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, SPECS, TableSpec
 
@@ -55,16 +55,9 @@ def is_skipped():
     return F.coalesce(F.col(REASON).startswith("skipped:"), F.lit(False))
 
 
-def _key_rule(t: DataFrame, keys: list[str], stored_keys: DataFrame | None, reason: str,
-              stored_key_action: str) -> DataFrame:
-    """Keys repeated among rows still clean reject all of them. A key already
-    stored rejects the row too, unless such rows are to be skipped: then
-    ``_in_store`` marks them for :func:`_skip_stored`, after all other rules."""
-    t = mark_key_conflicts(t, keys, tagging.is_clean(), stored_keys, "_dup", "_in_store")
-    return _tag_conflicts(t, reason, stored_key_action)
-
-
 def _tag_conflicts(t: DataFrame, reason: str, stored_key_action: str) -> DataFrame:
+    """Tag rows whose key is repeated among rows still clean (``_dup``) or stored (``_in_store``), unless
+    the latter are to be skipped: then :func:`_skip_stored` does it, after all other rules."""
     if stored_key_action not in ("reject", "skip"):
         raise ValueError("stored_key_action must be 'reject' or 'skip'")
     return tag(t, reason, F.col("_dup") if stored_key_action == "skip" else F.col("_dup") | F.col("_in_store"))
@@ -91,10 +84,9 @@ def landing_rows(tagged: DataFrame, spec: TableSpec) -> DataFrame:
         *[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
 
 
-def typed_customers(raw: DataFrame) -> DataFrame:
-    """A customer delivery with its columns parsed, next to the delivered row."""
-    t = tagging.start(raw).select(
-        *_KEEP,
+def _with_customer_columns(t: DataFrame) -> DataFrame:
+    t = t.select(
+        "*",
         _raw("customer_id").try_cast("bigint").alias("_customer_id"),
         normalize_email(_raw("email")).alias("email"),
         _raw("full_name").cast("string").alias("full_name"),
@@ -105,26 +97,54 @@ def typed_customers(raw: DataFrame) -> DataFrame:
     return t.withColumn("customer_id", F.col("_customer_id").try_cast("int"))
 
 
-def judge_customers(t: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject") -> DataFrame:
-    """Apply the customer rules to :func:`typed_customers`, read from a stored copy
-    so that a row's id is the same in every branch."""
+def typed_customers(raw: DataFrame) -> DataFrame:
+    """A customer delivery with its columns parsed, next to the delivered row."""
+    return _with_customer_columns(tagging.start(raw).select(*_KEEP))
+
+
+def _customer_place():
+    """Where a customer lies: with others of its id, or anywhere when it has none."""
+    return F.coalesce(F.col("customer_id"), F.hash(ROW_ID)).alias(PLACE)
+
+
+def _customer_marks(t: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What other rows say about customers, by place: which row is the ``first`` of its email, which of these
+    has an email ``owned`` by another stored customer, and which ids are ``stored`` (these name no row)."""
     order = [F.col("signup_date"), F.col("_customer_id"), F.col("full_name"),
              _raw("country_code"), _raw("is_active"), _raw("signup_date"), _raw("email")]
-    n = t.join(group_winner_ids(t, "email", order, flag="_first"), ROW_ID, "left")
-    n = tag(n, "duplicate_email", F.col("email").isNotNull() & F.col("_first").isNull())
+    first = group_winners(t, "email", order).select(F.col("_group").alias("email"), ROW_ID, F.col("_v1").try_cast("int").alias("customer_id"))
+    marks = first.select(_customer_place(), ROW_ID, F.lit("first").alias("_mark"))
+    if stored is None:
+        return marks
+    owners = stored.select("email", F.col("customer_id").alias("_owner"))
+    owned = first.join(owners, "email").filter(F.col("_owner") != F.col("customer_id"))
+    known = mentioned_rows(stored.select(F.col("customer_id").cast("int").alias("customer_id")), ["customer_id"], t)
+    return (marks.unionByName(owned.select(_customer_place(), ROW_ID, F.lit("owned").alias("_mark")))
+            .unionByName(known.select(F.col("customer_id").alias(PLACE), F.lit(None).cast("bigint").alias(ROW_ID), F.lit("stored").alias("_mark"))))
+
+
+def judge_customers(t: DataFrame, stored: DataFrame | None = None, stored_key_action: str = "reject") -> DataFrame:
+    """Apply the customer rules to :func:`typed_customers`, read from a stored copy
+    so that a row's id is the same in every branch.
+
+    Whole rows are moved once, as delivered, to lie with others of their id and with the marks that are about them.
+    """
+    n = t.select(*_KEEP, _customer_place()).unionByName(_customer_marks(t, stored), allowMissingColumns=True)
+    n = _with_customer_columns(n.repartition(PLACE))
+
+    def marked(mark: str, *by: str):
+        return F.count_if(F.col("_mark") == mark).over(Window.partitionBy(*by)) > 0
+    n = n.withColumns({"_first": marked("first", PLACE, ROW_ID), "_owned": marked("owned", PLACE, ROW_ID),
+                       "_in_store": marked("stored", PLACE)}).filter(F.col("_mark").isNull())
+    n = tag(n, "duplicate_email", F.col("email").isNotNull() & ~F.col("_first"))
     n = tag(n, "invalid_email", ~is_valid_email("email"))
     n = tag(n, "bad_type:country_code", F.length("country_code") != 2)
     n = tag(n, "bad_type:is_active", F.col("_is_active_text").isNotNull() & F.col("is_active").isNull())
     n = tag(n, "not_null:customer_id", F.col("customer_id").isNull())
     n = tag(n, "not_null:signup_date", F.col("signup_date").isNull())
-
-    stored_ids = stored.select(F.col("customer_id").cast("int").alias("customer_id")) if stored is not None else None
-    n = _key_rule(n, ["customer_id"], stored_ids, "duplicate_key:customer_id", stored_key_action)
-    if stored is not None:
-        owners = stored.join(n.select("email").dropna().distinct(), "email", "left_semi").groupBy("email").agg(
-            F.min("customer_id").alias("_first_owner"), F.max("customer_id").alias("_last_owner"))
-        n = n.join(owners, "email", "left")
-        n = tag(n, "duplicate_key:email", (F.col("_first_owner") != F.col("customer_id")) | (F.col("_last_owner") != F.col("customer_id")))
+    n = n.withColumn("_dup", F.count_if(tagging.is_clean()).over(Window.partitionBy(PLACE)) > 1)
+    n = _tag_conflicts(n, "duplicate_key:customer_id", stored_key_action)
+    n = tag(n, "duplicate_key:email", F.col("_owned"))
     return _skip_stored(n, stored_key_action).select(*_KEEP, *CUSTOMERS.column_names)
 
 
@@ -138,26 +158,24 @@ def tag_customers(raw: DataFrame, stored: DataFrame | None = None, stored_key_ac
     return judge_customers(keep(typed_customers(raw), "customers_typed"), stored, stored_key_action)
 
 
-def _with_place(raw: DataFrame, other: str) -> DataFrame:
-    """Add where a delivered row lies: with its order, or by ``other`` when it names none, so that such rows are spread."""
-    if PLACE in raw.columns:
-        return raw
-    return raw.withColumn(PLACE, F.coalesce(F.col("order_id").try_cast("bigint"), F.xxhash64(F.col(other).cast("string"))))
+def _place(other: str):
+    """Where a delivered row lies: with its order, or by ``other`` when it names none, so that such rows are spread."""
+    return F.coalesce(F.col("order_id").try_cast("bigint"), F.xxhash64(F.col(other).cast("string")))
 
 
 def orders_by_place(raw: DataFrame) -> DataFrame:
     """Delivered orders, those of an id together."""
-    return _with_place(raw, "customer_id").repartition(PLACE)
+    return raw.repartition(_place("customer_id"))
 
 
 def order_items_by_place(raw: DataFrame) -> DataFrame:
     """Delivered order lines, those of an order together."""
-    return _with_place(raw, "sku").repartition(PLACE)
+    return raw.repartition(_place("sku"))
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """An order delivery with its columns parsed, next to the delivered row."""
-    return tagging.start(_with_place(raw, "customer_id")).select(
+    return tagging.start(raw.withColumn(PLACE, _place("customer_id"))).select(
         *_KEEP, PLACE,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("customer_id").try_cast("bigint").alias("_customer_id"),
@@ -169,7 +187,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
 
 def _order_faults(orders: DataFrame, customer_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Per place ``_key`` of orders (see :func:`_with_place`), their unknown customers (``_strangers``)
+    """Per place ``_key`` of orders (see :func:`_place`), their unknown customers (``_strangers``)
     and whether the order is stored (``_in_store``). Places without either have no row."""
     known = customer_keys.select(F.col("customer_id").cast("bigint").alias("_ck"))
     faults = (orders.filter(F.col("_customer_id").isNotNull()).join(known, F.col("_customer_id") == F.col("_ck"), "left_anti")
@@ -209,7 +227,7 @@ def tag_orders(raw: DataFrame, customer_keys: DataFrame, stored: DataFrame | Non
 
 def typed_order_items(raw: DataFrame) -> DataFrame:
     """An order-line delivery with its columns parsed, next to the delivered row."""
-    return tagging.start(_with_place(raw, "sku")).select(
+    return tagging.start(raw.withColumn(PLACE, _place("sku"))).select(
         *_KEEP, PLACE,
         _raw("order_id").try_cast("bigint").alias("order_id"),
         _raw("line_no").try_cast("int").alias("line_no"),
@@ -220,13 +238,13 @@ def typed_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def _orders_of_lines(lines: DataFrame, order_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Per order ``_key``, whether it is known (``_known``) and the line numbers stored for it (``_taken``)."""
-    orders = order_keys.select(F.col("order_id").cast("bigint").alias("_key"), F.lit(True).alias("_known"), F.lit(None).cast("int").alias("_line"))
+def _orders_of_lines(order_keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Per known order ``_key``, the line numbers stored for it (``_taken``)."""
+    orders = order_keys.select(F.col("order_id").cast("bigint").alias("_key"), F.lit(None).cast("int").alias("_line"))
     if stored is not None:
-        orders = orders.unionByName(mentioned_rows(stored.select("order_id", "line_no"), ["order_id"], lines).select(
-            F.col("order_id").cast("bigint").alias("_key"), F.lit(False).alias("_known"), F.col("line_no").cast("int").alias("_line")))
-    return orders.groupBy("_key").agg(F.max("_known").alias("_known"), F.collect_set("_line").alias("_taken"))
+        orders = orders.unionByName(mentioned_rows(stored.select("order_id", "line_no"), ["order_id"], order_keys).select(
+            F.col("order_id").cast("bigint").alias("_key"), F.col("line_no").cast("int").alias("_line")))
+    return orders.groupBy("_key").agg(F.collect_set("_line").alias("_taken"))
 
 
 def _own_line_faults(t: DataFrame) -> DataFrame:
@@ -244,8 +262,8 @@ def judge_order_items(t: DataFrame, order_keys: DataFrame, stored: DataFrame | N
     # An order is known for all of its lines or for none, so repeats can be counted before that is looked at.
     whole = tagging.is_clean() & F.col("_gap").isNull() & F.col("order_id").isNotNull()
     n = n.withColumn("_dup", F.count_if(whole).over(Window.partitionBy(PLACE, "line_no")) > 1)
-    n = n.join(_orders_of_lines(t.select("order_id"), order_keys, stored), F.col(PLACE) == F.col("_key"), "left")
-    n = tag(n, "missing_order", F.col("order_id").isNull() | ~F.coalesce("_known", F.lit(False)))
+    n = n.join(_orders_of_lines(order_keys, stored), F.col(PLACE) == F.col("_key"), "left")
+    n = tag(n, "missing_order", F.col("order_id").isNull() | F.col("_key").isNull())
     n = n.withColumn("_in_store", F.array_contains("_taken", F.col("line_no")))
     return _tag_keys(n, "duplicate_key:order_id,line_no", stored_key_action).select(*_KEEP, *ORDER_ITEMS.column_names)
 
@@ -339,7 +357,7 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
     only their keys. The decisions and landing columns of the tables named in
     ``keep_tagged`` are stored too: all of them for a load, which needs them before it
     writes; the parents for a job that also reports on these. With ``keep_rejects``
-    the delivered values of rejected orders and lines lie beside them.
+    the delivered values of rejected rows lie beside them.
     """
     keep = materialize or work_copies(raw_customers.sparkSession)
     tagged: TaggedSet
@@ -348,8 +366,7 @@ def tag_all(raw_customers: DataFrame, raw_orders: DataFrame, raw_order_items: Da
         if name not in keep_tagged:
             return typed, judge(typed, *known, stored_key_action)
         out = judge(typed, *known, stored_key_action, **({"placed": placed()} if placed and keep_rejects else {}))
-        # Customers meet other rows more than once; their delivered values are fetched for the rejects alone.
-        if name == "customers" or not keep_rejects:
+        if not keep_rejects:
             out = out.drop(RAW)
         if RAW in out.columns:
             # Text that lands as delivered is taken from there, so it is moved once.

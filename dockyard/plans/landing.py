@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from dockyard.functions import utc_date
 from dockyard.operators import tagging
-from dockyard.operators.keys import mentioned_keys
+from dockyard.operators.keys import mentioned_keys, mentioned_rows
 from dockyard.plans import cleaning, reports
 from dockyard.plans.specs import LANDING_TABLES, SPECS
 from dockyard.session import ensure_checkpoint_dir, fresh_dir, session_conf, work_dir
 
 REJECTS_TABLE = "rejects"
 METRICS_TABLE = "daily_metrics"
+# Delivered text and ascending keys take about a third less room this way than with Spark's default.
+COMPRESSION = "zstd"
 
 
 class ConstraintViolation(RuntimeError):
@@ -75,7 +77,7 @@ class LandingStore:
                            f"LOCATION '{os.path.join(self.location, ns + '.db')}'")
         for spec in LANDING_TABLES:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) USING parquet "
-                           f"CLUSTERED BY ({spec.primary_key[0]}) INTO {self.buckets} BUCKETS "
+                           f"OPTIONS (compression '{COMPRESSION}') CLUSTERED BY ({spec.primary_key[0]}) INTO {self.buckets} BUCKETS "
                            f"LOCATION '{self.path(self.landing, spec.name)}'")
         # An empty write makes the folder, so its partitions can be looked up.
         rejects = self.path(self.landing, REJECTS_TABLE)
@@ -83,6 +85,7 @@ class LandingStore:
          .write.mode("append").partitionBy("delivery").parquet(rejects))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(REJECTS_TABLE)} "
                        f"(table_name STRING, reason STRING, raw_json STRING, delivery STRING) USING parquet "
+                       f"OPTIONS (compression '{COMPRESSION}') "
                        f"PARTITIONED BY (delivery) LOCATION '{rejects}'")
         self.spark.sql(f"MSCK REPAIR TABLE {self.name(REJECTS_TABLE)}")
 
@@ -113,7 +116,7 @@ class LandingStore:
         """
         staged = self.name(f"staged_{uuid.uuid4().hex}")
         (rows.write.bucketBy(self.buckets, SPECS[table].primary_key[0])
-         .option("path", fresh_dir(self.spark, "staged")).saveAsTable(staged))
+         .option("compression", COMPRESSION).option("path", fresh_dir(self.spark, "staged")).saveAsTable(staged))
         copy = self.spark.table(staged)
         # Only the name goes: the files lie outside the catalog's folder, and the frame knows them.
         self.spark.sql(f"DROP TABLE {staged}")
@@ -138,15 +141,19 @@ def materializer(spark: SparkSession, purpose: str):
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(root, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return spark.read.parquet(path)
     return keep
 
 
-def _clashes(new: DataFrame, stored: DataFrame, columns: list[str]) -> int:
-    """How many values of ``columns`` the new rows repeat, among themselves or from the stored rows."""
-    repeated = new.select(*columns).dropna().groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    return repeated.unionByName(mentioned_keys(stored, columns, new)).distinct().count()
+def clashing_keys(new: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The values of ``columns`` that the new rows repeat, among themselves or from the stored rows.
+
+    Stored rows are looked up by the first column alone: landing tables lie by it, so they stay in place.
+    """
+    old = mentioned_rows(stored.select(*columns), columns[:1], new)
+    rows = new.select(*columns, F.lit(True).alias("_new")).unionByName(old.withColumn("_new", F.lit(False)))
+    return rows.dropna().groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new")).filter("_n > 1 AND _new").select(*columns)
 
 
 def _without_parent(rows: DataFrame, column: str, parents: DataFrame, stored: DataFrame, key: str) -> int:
@@ -169,7 +176,7 @@ def assert_landing_constraints(rows: dict[str, DataFrame], store: LandingStore)
                    for name, expr in spec.checks.items()]
         counts = df.agg(*checks).first().asDict()
         for columns in (list(spec.primary_key), *([c] for c in spec.unique)):
-            counts[f"unique:{','.join(columns)}"] = _clashes(df, stored, columns)
+            counts[f"unique:{','.join(columns)}"] = clashing_keys(df, stored, columns).count()
         for column, (parent, key) in spec.foreign_keys.items():
             counts[f"reference:{column}"] = _without_parent(df, column, rows[parent], store.table(parent), key)
         problems += [f"{spec.name} {k}: {v}" for k, v in counts.items() if v]
@@ -222,10 +229,9 @@ def load_deliveries(store: LandingStore, raw_customers: DataFrame, raw_orders: D
     copy = materializer(spark, "loads")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        if name not in SPECS:
-            return copy(df, name)
-        # Orders and lines come out of their checks lying by order.
-        return store.stage(name, df.repartition(store.buckets, "customer_id") if name == "customers" else df)
+        # Judged rows come out of their checks lying by the key of their table, and known orders by theirs.
+        table = "orders" if name == "order_keys" else name
+        return store.stage(table, df) if table in SPECS else copy(df, name)
 
     stored = {spec.name: store.table(spec.name) for spec in LANDING_TABLES}
     # Each tagged table is materialised before anything is appended, so every

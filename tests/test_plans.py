@@ -108,6 +108,32 @@ def test_staged_rows_meet_stored_rows_in_place(spark):
     assert [t.name for t in spark.catalog.listTables(f"landing_{name}") if t.name.startswith("staged")] == []
 
 
+def test_new_line_keys_are_checked_in_place(spark):
+    name = uuid.uuid4().hex[:8]
+    store = landing.LandingStore(spark, landing=f"landing_{name}", reporting=f"structured_{name}")
+    store.create()
+
+    def lines(keys):
+        return spark.createDataFrame([(*key, "A-1", 1, None, None, None) for key in keys],
+                                     f"{cleaning.ORDER_ITEMS.ddl_columns().replace(' NOT NULL', '')}, _reason string")
+    store.append("order_items", lines([(1, 1), (2, 1), (3, 3)]))
+    judged = store.stage("order_items", lines([(1, 1), (1, 2), (2, 2), (4, 1), (4, 1), (4, 2), (None, 1), (None, 1)]))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = landing.clashing_keys(cleaning.landing_rows(judged, cleaning.ORDER_ITEMS), store.table("order_items"), ["order_id", "line_no"])
+        assert "Exchange" not in _plan(found)
+        assert sorted(map(tuple, found.collect())) == [(1, 1), (4, 1)]
+
+
+def test_customers_are_moved_once(spark, data_root):
+    """Delivered customers go to their number; nothing is joined to them by row id."""
+    tables_dir = os.path.join(data_root, "sf0.001")
+    typed = cleaning.work_copies(spark)(cleaning.typed_customers(read_table(spark, tables_dir, "raw_customers")), "customers_typed")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), session_conf(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = _plan(cleaning.judge_customers(typed, read_table(spark, tables_dir, "landed_customers")))
+    assert len(re.findall(r"Exchange hashpartitioning\(_place", plan)) == 1
+    assert not re.search(r"(Exchange hashpartitioning|Join) ?[\[(]+_rid", plan), plan
+
+
 def test_orders_and_lines_are_judged_without_a_copy_of_the_delivery(spark, data_root):
     stored, keep = [], cleaning.work_copies(spark)
 
